@@ -220,7 +220,20 @@ def booking_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(spark, data_dir)[1]
 
 
+def load_bucketed_reservations(
+    spark: SparkSession, data_dir: str, database: str | None = None, n_buckets: int = 4
+) -> str:
+    """Writes the typed reservations bucketed on ``client_id`` into a new catalog table,
+    as the warehouse load does, and returns the table name."""
+    db = database or fresh_name("bookings")
+    warehouse.create_database(spark, db, fresh_path(spark, db))
+    table = f"{db}.reservations_bucketed"
+    typed = typed_reservations(read_table(spark, data_dir, "reservations"))
+    warehouse.bucketed_overwrite(typed, table, "client_id", n_buckets)
+    return table
+
+
 def bucketed_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations per client, read through the table bucketed on ``client_id``."""
-    db, _ = load_warehouse(spark, data_dir)
-    return ops.bucketed_client_counts(spark.table(f"{db}.reservations_bucketed"))
+    table = load_bucketed_reservations(spark, data_dir)
+    return ops.bucketed_client_counts(spark.table(table))
