@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import lenient_amount
+from tessera.session import reliable_checkpoint
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -139,8 +140,8 @@ def number_rows(df: DataFrame, order: Sequence[str], width: int = 10, name: str
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    placed = reliable_checkpoint(placed)
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

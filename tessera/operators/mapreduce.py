@@ -2,9 +2,11 @@
 
 This is the general form of a streaming map/reduce job: the mapper turns each input value
 into ``(key, value)`` pairs, an optional combiner merges the pairs of one key early, and
-the reducer turns all values of a key into output pairs. The functions are plain Python;
-they run in Arrow-batched pandas tasks (``mapInPandas`` and grouped ``applyInPandas``),
-and Spark shuffles the pairs by key between them.
+the reducer turns all values of a key into output pairs. The functions are plain Python
+and run inside Arrow-batched ``mapInPandas`` tasks. Between the stages Spark shuffles the
+pairs by key and sorts each partition, so a reducing task meets each key's values as one
+run of consecutive rows, as a classic streaming reducer does, and walks many keys per
+batch without building a DataFrame per key.
 
 A combiner must be associative (merging merged values gives the same result). When one is
 given it runs three times: within each map batch, then per key across a salted spread of
@@ -25,6 +27,8 @@ Pairs = Iterable[tuple[Any, Any]]
 Mapper = Callable[[Any], Pairs]
 Reducer = Callable[[Any, list], Pairs]
 
+_NONE = object()
+
 
 def _apply_per_key(fn: Reducer, keys: Iterable, values: Iterable) -> tuple[list, list]:
     groups: dict[Any, list] = {}
@@ -39,6 +43,41 @@ def _apply_per_key(fn: Reducer, keys: Iterable, values: Iterable) -> tuple[list,
     return out_k, out_v
 
 
+def _reduce_runs(fn: Reducer, group_cols: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A partition function calling ``fn`` once per run of equal ``group_cols`` in a
+    partition sorted by them; a run may cross Arrow batches."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: Any = _NONE
+        key: Any = None
+        values: list = []
+        out_k: list = []
+        out_v: list = []
+
+        def flush() -> None:
+            for ok, ov in fn(key, values):
+                out_k.append(ok)
+                out_v.append(ov)
+
+        for batch in batches:
+            groups = zip(*[batch[c].tolist() for c in group_cols]) if len(group_cols) > 1 else batch[group_cols[0]].tolist()
+            for g, k, v in zip(groups, batch["key"].tolist(), batch["value"].tolist()):
+                if current is _NONE or g != current:
+                    if current is not _NONE:
+                        flush()
+                    current, key, values = g, k, []
+                values.append(v)
+            if out_k:
+                yield pd.DataFrame({"key": out_k, "value": out_v})
+                out_k, out_v = [], []
+        if current is not _NONE:
+            flush()
+        if out_k:
+            yield pd.DataFrame({"key": out_k, "value": out_v})
+
+    return run
+
+
 def python_map_reduce(
     df: DataFrame,
     mapper: Mapper,
@@ -58,7 +97,7 @@ def python_map_reduce(
         for batch in batches:
             keys: list = []
             values: list = []
-            for item in batch[source]:
+            for item in batch[source].tolist():
                 for k, v in mapper(item):
                     keys.append(k)
                     values.append(v)
@@ -66,20 +105,19 @@ def python_map_reduce(
                 keys, values = _apply_per_key(combiner, keys, values)
             yield pd.DataFrame({"key": keys, "value": values})
 
-    def reduce_group(fn: Reducer):
-        def run(group: pd.DataFrame) -> pd.DataFrame:
-            keys, values = _apply_per_key(fn, group["key"], group["value"])
-            return pd.DataFrame({"key": keys, "value": values})
-
-        return run
-
     pairs = df.select(source).mapInPandas(map_batches, pair_schema)
     if combiner is not None:
         salted = pairs.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(spread)))
-        pairs = salted.groupBy("key", "_salt").applyInPandas(
-            lambda g: reduce_group(combiner)(g[["key", "value"]]), pair_schema
+        pairs = (
+            salted.repartition("key", "_salt")
+            .sortWithinPartitions("key", "_salt")
+            .mapInPandas(_reduce_runs(combiner, ["key", "_salt"]), pair_schema)
         )
-    return pairs.groupBy("key").applyInPandas(reduce_group(reducer), pair_schema)
+    return (
+        pairs.repartition("key")
+        .sortWithinPartitions("key")
+        .mapInPandas(_reduce_runs(reducer, ["key"]), pair_schema)
+    )
 
 
 def whitespace_mapper(line: str | None) -> Pairs:

@@ -75,7 +75,7 @@ def viewer_json_convert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user file: lines read, users written and lines skipped."""
-    return json_users_ingest(read_table(spark, data_dir, "viewer_lines"))[1]
+    return json_users_ingest(read_table(spark, data_dir, "viewer_lines"), materialize=False)[1]
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +42,15 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A new catalog identifier (database or table name) starting with ``label``."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    Tasks that later read it do not recompute it, and a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return df.checkpoint(eager=True)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.tokenize import UNICODE_SEPARATORS
+from tessera.session import reliable_checkpoint
 
 USER_COLUMNS = ["user_id", "name", "gender", "age", "occupation", "ratings"]
 USER_SCHEMA = "user_id string, name string, gender string, age string, occupation string, ratings string"
@@ -161,7 +162,7 @@ def _array_docs(lines: DataFrame, files: DataFrame) -> DataFrame:
     return whole.where(F.col("items").isNotNull() & all_objects)
 
 
-def json_users_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Converts user lines ``(source_file, line_no, line)`` into users and a per-file
     report.
 
@@ -169,8 +170,14 @@ def json_users_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     age, occupation, ratings)`` (for an array file, ``line_no`` is the element's position);
     the report is ``(source_file, lines_read, written, skipped)``, with NULL
     ``lines_read`` and ``skipped`` for a file read as an array.
+
+    Both outputs need every line parsed: with ``materialize`` the parsed lines are
+    written once to the session's checkpoint folder (a reliable checkpoint, which also
+    cuts the lineage) instead of being parsed again for each use.
     """
     parsed = parse_lines(lines)
+    if materialize:
+        parsed = reliable_checkpoint(parsed)
     per_file = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count("user_id").alias("written"),

@@ -28,12 +28,23 @@ def load_table(df: DataFrame, table: str) -> None:
     df.write.mode("append").format("parquet").saveAsTable(table)
 
 
-def partitioned_insert(df: DataFrame, table: str, by: Sequence[str]) -> None:
+def partitioned_insert(df: DataFrame, table: str, by: Sequence[str], spread: int = 1) -> None:
     """Appends ``df`` to ``table`` partitioned by ``by``, taking partition values from the
-    data (dynamic partitioning)."""
+    data (dynamic partitioning).
+
+    Rows are first shuffled on the partition columns into the session's shuffle
+    parallelism, so the partition values are written by many tasks at once and each
+    value's rows land in one file. A value too large for one file or task can be spread
+    over ``spread`` tasks by a hash of the whole row (deterministic, so a retried task
+    writes the same rows).
+    """
     cols = list(by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in cols]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
     (
-        df.repartition(*cols)
+        df.repartition(n, *keys)
         .write.mode("append")
         .format("parquet")
         .partitionBy(*cols)
