@@ -97,6 +97,14 @@ def price_quantity_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_quantity_total(_cells(spark, data_dir))
 
 
+CELLS_ROW_COUNT_SQL = "SELECT COUNT(DISTINCT row_key) AS n_rows FROM store_cells"
+
+
+def cells_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored rows (distinct row keys), not cells."""
+    return ops.cells_row_count(_cells(spark, data_dir))
+
+
 def user_cells_put_get(
     spark: SparkSession, data_dir: str, row_key: str = "user0000000000"
 ) -> DataFrame:

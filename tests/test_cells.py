@@ -9,6 +9,7 @@ CASES = [
     (plans.product_price_total, plans.PRODUCT_PRICE_TOTAL_SQL),
     (plans.price_quantity_total, plans.PRICE_QUANTITY_TOTAL_SQL),
     (plans.user_cells_put_get, plans.USER_CELLS_PUT_GET_SQL),
+    (plans.cells_row_count, plans.CELLS_ROW_COUNT_SQL),
 ]
 
 
