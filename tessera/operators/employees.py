@@ -2,8 +2,9 @@
 
 Employees arrive as untyped text: fields padded with blanks, salaries such as ``NA`` or
 ``55000.50``, unknown or missing department ids, and an extra seventh field. ``clean``
-trims every field and types salary and department id; every report starts from it.
-Aggregates run per ``dept_id`` before the join with the small department list.
+trims every field and types salary and department id; every report starts from it, or
+takes already cleaned rows when called with ``cleaned=True``. Aggregates run per
+``dept_id`` before the join with the small department list.
 """
 
 from __future__ import annotations
@@ -29,59 +30,63 @@ def clean(employees: DataFrame) -> DataFrame:
     )
 
 
+def _cleaned(employees: DataFrame, cleaned: bool) -> DataFrame:
+    return employees if cleaned else clean(employees)
+
+
 def _names(departments: DataFrame) -> DataFrame:
     return departments.select("dept_id", "dept_name")
 
 
-def avg_salary_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def avg_salary_by_department(employees: DataFrame, departments: DataFrame, cleaned: bool = False) -> DataFrame:
     """Mean known salary per department, for departments that have employees."""
-    per_dept = clean(employees).groupBy("dept_id").agg(F.avg("salary").alias("avg_salary"))
+    per_dept = _cleaned(employees, cleaned).groupBy("dept_id").agg(F.avg("salary").alias("avg_salary"))
     return per_dept.join(_names(departments), "dept_id").select("dept_name", "avg_salary")
 
 
-def headcount_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def headcount_by_department(employees: DataFrame, departments: DataFrame, cleaned: bool = False) -> DataFrame:
     """Employee rows per department, for departments that have employees."""
-    per_dept = clean(employees).groupBy("dept_id").agg(F.count(F.lit(1)).alias("n_employees"))
+    per_dept = _cleaned(employees, cleaned).groupBy("dept_id").agg(F.count(F.lit(1)).alias("n_employees"))
     return per_dept.join(_names(departments), "dept_id").select("dept_name", "n_employees")
 
 
-def employees_with_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def employees_with_department(employees: DataFrame, departments: DataFrame, cleaned: bool = False) -> DataFrame:
     """Each employee's name and gender with the department name (inner join)."""
     return (
-        clean(employees)
+        _cleaned(employees, cleaned)
         .join(_names(departments), "dept_id")
         .select("name", "gender", "dept_name")
     )
 
 
-def top_salary_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def top_salary_department(employees: DataFrame, departments: DataFrame, cleaned: bool = False) -> DataFrame:
     """Departments of the best-paid employee, one row per tied department.
 
     The top salary is a one-row aggregate; joining on it keeps only the top earners, whose
     department ids are made distinct before the name lookup.
     """
-    cleaned = clean(employees)
-    top = cleaned.agg(F.max("salary").alias("salary")).where(F.col("salary").isNotNull())
-    depts = cleaned.join(F.broadcast(top), "salary").select("dept_id", "salary").distinct()
+    staff = _cleaned(employees, cleaned)
+    top = staff.agg(F.max("salary").alias("salary")).where(F.col("salary").isNotNull())
+    depts = staff.join(F.broadcast(top), "salary").select("dept_id", "salary").distinct()
     return depts.join(_names(departments), "dept_id").select("dept_name", "salary").distinct()
 
 
-def largest_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def largest_department(employees: DataFrame, departments: DataFrame, cleaned: bool = False) -> DataFrame:
     """Departments with the most employees, keeping ties."""
-    counts = headcount_by_department(employees, departments)
+    counts = headcount_by_department(employees, departments, cleaned)
     top = counts.agg(F.max("n_employees").alias("n_employees"))
     return counts.join(F.broadcast(top), "n_employees").select("dept_name", "n_employees")
 
 
-def departments_without_employees(departments: DataFrame, employees: DataFrame) -> DataFrame:
+def departments_without_employees(departments: DataFrame, employees: DataFrame, cleaned: bool = False) -> DataFrame:
     """Departments that no employee's department id names."""
-    used = clean(employees).select("dept_id").where(F.col("dept_id").isNotNull()).distinct()
+    used = _cleaned(employees, cleaned).select("dept_id").where(F.col("dept_id").isNotNull()).distinct()
     return departments.join(used, "dept_id", "left_anti").select("dept_name")
 
 
-def high_earners(employees: DataFrame, above: int = 60000) -> DataFrame:
+def high_earners(employees: DataFrame, above: int = 60000, cleaned: bool = False) -> DataFrame:
     """Employees paid strictly more than ``above``."""
-    return clean(employees).where(F.col("salary") > F.lit(above))
+    return _cleaned(employees, cleaned).where(F.col("salary") > F.lit(above))
 
 
 def employee_count(employees: DataFrame) -> DataFrame:
@@ -89,26 +94,26 @@ def employee_count(employees: DataFrame) -> DataFrame:
     return employees.agg(F.count(F.lit(1)).alias("n_employees"))
 
 
-def employees_in_city(employees: DataFrame, pattern: str = "Paris") -> DataFrame:
+def employees_in_city(employees: DataFrame, pattern: str = "Paris", cleaned: bool = False) -> DataFrame:
     """Employees whose whole trimmed city matches the regular expression ``pattern``."""
-    return clean(employees).where(F.col("city").rlike(f"\\A(?:{pattern})\\z"))
+    return _cleaned(employees, cleaned).where(F.col("city").rlike(f"\\A(?:{pattern})\\z"))
 
 
-def salary_by_city(employees: DataFrame) -> DataFrame:
+def salary_by_city(employees: DataFrame, cleaned: bool = False) -> DataFrame:
     """Total known salary per trimmed city (case kept; NULL city is its own row)."""
     return (
-        clean(employees)
+        _cleaned(employees, cleaned)
         .groupBy("city")
         .agg(F.sum("salary").cast("bigint").alias("total_salary"))
     )
 
 
 def departments_with_gender(
-    employees: DataFrame, departments: DataFrame, gender: str = "Female"
+    employees: DataFrame, departments: DataFrame, gender: str = "Female", cleaned: bool = False
 ) -> DataFrame:
     """Names of departments with at least one employee of the given trimmed gender."""
     ids = (
-        clean(employees)
+        _cleaned(employees, cleaned)
         .where(F.col("gender") == F.lit(gender))
         .select("dept_id")
         .distinct()

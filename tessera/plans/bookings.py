@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import bookings as ops
+from tessera.plans.concurrent import run_all
 from tessera.session import fresh_name, fresh_path
 from tessera.sources import warehouse
 from tessera.sources.tables import read_table
@@ -193,15 +194,22 @@ def load_warehouse(
     db = database or fresh_name("bookings")
     warehouse.create_database(spark, db, fresh_path(spark, db))
     guests, hotels, raw = _tables(spark, data_dir, "guests", "hotels", "reservations")
-    typed = typed_reservations(raw)
-    warehouse.load_table(guests, f"{db}.guests")
-    warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"])
-    warehouse.load_table(typed, f"{db}.reservations")
-    # Later steps read the typed rows back from the catalog instead of re-parsing the
-    # staged text, which also cuts the lineage at a table on shared storage.
+    run_all(
+        {
+            "guests": lambda: warehouse.load_table(guests, f"{db}.guests"),
+            "hotels": lambda: warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"]),
+            "reservations": lambda: warehouse.load_table(typed_reservations(raw), f"{db}.reservations"),
+        }
+    )
+    # The derived layouts read the typed rows back from the catalog instead of re-parsing
+    # the staged text, which also cuts the lineage at a table on shared storage.
     typed_loaded = spark.table(f"{db}.reservations")
-    warehouse.partitioned_insert(typed_loaded, f"{db}.reservations_by_start", ["start_date"])
-    warehouse.bucketed_overwrite(typed_loaded, f"{db}.reservations_bucketed", "client_id", n_buckets)
+    run_all(
+        {
+            "by_start": lambda: warehouse.partitioned_insert(typed_loaded, f"{db}.reservations_by_start", ["start_date"]),
+            "bucketed": lambda: warehouse.bucketed_overwrite(typed_loaded, f"{db}.reservations_bucketed", "client_id", n_buckets),
+        }
+    )
     report = warehouse.load_report(
         spark,
         [

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import employees as ops
+from tessera.plans.concurrent import run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_sink, delimited_scan
 from tessera.sources.tables import read_table
@@ -127,24 +128,31 @@ def run_staff_reports(
 ) -> dict[str, str]:
     """Writes the ten employee reports and the departments employing women, each as
     headerless tab-separated text in its own folder under ``out_dir``. Returns the
-    folder of each output by name."""
+    folder of each output by name.
+
+    The employees are cleaned once and stored as Parquet under ``out_dir``; every report
+    reads that table (with column pruning) instead of re-parsing the raw text, and the
+    reports are written concurrently.
+    """
+    spark = employees.sparkSession
+    cleaned_path = f"{out_dir}/_cleaned_employees"
+    ops.clean(employees).write.mode("errorifexists").parquet(cleaned_path)
+    cleaned = spark.read.parquet(cleaned_path)
     outputs = {
-        "avg_salary_by_department": ops.avg_salary_by_department(employees, departments),
-        "headcount_by_department": ops.headcount_by_department(employees, departments),
-        "employees_with_department": ops.employees_with_department(employees, departments),
-        "top_salary_department": ops.top_salary_department(employees, departments),
-        "largest_department": ops.largest_department(employees, departments),
-        "departments_without_employees": ops.departments_without_employees(departments, employees),
-        "high_earners": ops.high_earners(employees),
-        "employee_count": ops.employee_count(employees),
-        "employees_in_city": ops.employees_in_city(employees),
-        "salary_by_city": ops.salary_by_city(employees),
-        "departments_with_women": ops.departments_with_gender(employees, departments, "Female"),
+        "avg_salary_by_department": ops.avg_salary_by_department(cleaned, departments, cleaned=True),
+        "headcount_by_department": ops.headcount_by_department(cleaned, departments, cleaned=True),
+        "employees_with_department": ops.employees_with_department(cleaned, departments, cleaned=True),
+        "top_salary_department": ops.top_salary_department(cleaned, departments, cleaned=True),
+        "largest_department": ops.largest_department(cleaned, departments, cleaned=True),
+        "departments_without_employees": ops.departments_without_employees(departments, cleaned, cleaned=True),
+        "high_earners": ops.high_earners(cleaned, cleaned=True),
+        "employee_count": ops.employee_count(cleaned),
+        "employees_in_city": ops.employees_in_city(cleaned, cleaned=True),
+        "salary_by_city": ops.salary_by_city(cleaned, cleaned=True),
+        "departments_with_women": ops.departments_with_gender(cleaned, departments, "Female", cleaned=True),
     }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir}/{name}"
-        delimited_sink(df, paths[name], sep="\t")
+    paths = {name: f"{out_dir}/{name}" for name in outputs}
+    run_all({name: (lambda df=df, p=paths[name]: delimited_sink(df, p, sep="\t")) for name, df in outputs.items()})
     return paths
 
 

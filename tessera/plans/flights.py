@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import flights as ops
+from tessera.plans.concurrent import run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_scan, delimited_sink
 from tessera.sources.tables import read_table
@@ -177,8 +178,8 @@ def run_flight_report(flights: DataFrame, out_dir: str) -> dict[str, str]:
     and returns the folder of each by output name.
 
     The valid flights are projected to the eight columns the outputs use and then feed
-    four aggregates; each output is its own Spark job, and the projection keeps each
-    re-read of the source to those columns.
+    four aggregates; each output is its own Spark job, the four are submitted together,
+    and the projection keeps each read of the source to those columns.
     """
     valid_rows = ops.valid_flights(flights).select(
         "year", "month", "day", "dep_time", "carrier", "arr_delay", "origin", "dest"
@@ -189,10 +190,8 @@ def run_flight_report(flights: DataFrame, out_dir: str) -> dict[str, str]:
         "delay_by_hour": ops.delay_rate(valid_rows, ["hour"]),
         "carrier_log_volume": ops.carrier_year_volume(valid_rows, 0),
     }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir}/{name}"
-        delimited_sink(df, paths[name], sep="\t")
+    paths = {name: f"{out_dir}/{name}" for name in outputs}
+    run_all({name: (lambda df=df, p=paths[name]: delimited_sink(df, p, sep="\t")) for name, df in outputs.items()})
     return paths
 
 

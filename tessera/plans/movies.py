@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import movies as ops
+from tessera.plans.concurrent import run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_scan, delimited_sink
 from tessera.sources.tables import read_table
@@ -79,7 +80,8 @@ def json_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.unpack_ratings(_converted(spark, data_dir))
+    users, _ = json_users_ingest(read_table(spark, data_dir, "viewer_lines"))
+    return ops.unpack_ratings(users)
 
 
 def unpack_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +120,8 @@ def run_movie_report(
         "movie_rating_stats": ops.movie_rating_stats(ratings),
         "top_movies": ops.top_movies(ratings),
     }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir}/{name}"
-        delimited_sink(df, paths[name], sep="\t")
+    paths = {name: f"{out_dir}/{name}" for name in outputs}
+    run_all({name: (lambda df=df, p=paths[name]: delimited_sink(df, p, sep="\t")) for name, df in outputs.items()})
     return paths
 
 
