@@ -67,3 +67,39 @@ def read_cells(spark: SparkSession, table: str) -> DataFrame:
 def get_row(spark: SparkSession, table: str, row_key: str) -> DataFrame:
     """The resolved cells of one row; an absent key gives no rows."""
     return resolve(read_cells(spark, table).where(F.col("row_key") == F.lit(row_key)))
+
+
+ROW_KEY_FIELD = "ROW_KEY"
+
+
+def read_cells_file(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",", version: int = 0
+) -> DataFrame:
+    """Cells of a delimited bulk-load file.
+
+    ``columns`` names each field in order: ``ROW_KEY`` for the row key, otherwise
+    ``family:qualifier``. Every field present gives one cell (an empty field gives an
+    empty value). Lines whose key field is missing or empty, or that have more fields than
+    ``columns``, are skipped; a line with fewer fields gives cells for the fields it has.
+    """
+    if list(columns).count(ROW_KEY_FIELD) != 1:
+        raise ValueError(f"columns must name the row key once as {ROW_KEY_FIELD!r}")
+    key_at = list(columns).index(ROW_KEY_FIELD)
+    sep_re = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parts = F.split(F.regexp_replace(F.col("value"), "\r$", ""), sep_re, -1)
+    usable = (F.size(parts) <= len(columns)) & (F.size(parts) > key_at) & (F.get(parts, key_at) != "")
+    cells = []
+    for i, name in enumerate(columns):
+        if i == key_at:
+            continue
+        family, _, qualifier = name.partition(":")
+        cells.append(
+            F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), F.get(parts, i).alias("value"))
+        )
+    return (
+        lines.where(usable)
+        .select(F.get(parts, key_at).alias("row_key"), F.inline(F.array(*cells)))
+        .where(F.col("value").isNotNull())
+        .select("row_key", "family", "qualifier", "value", F.lit(version).cast("bigint").alias("version"))
+    )

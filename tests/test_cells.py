@@ -100,3 +100,19 @@ def test_number_rows_is_a_dense_total_order(spark):
     assert [r.row_key for r in out] == [f"{i:04d}" for i in range(1, 36)]
     keys = [(r.x is not None, r.x or "", r.y is not None, r.y or "") for r in out]
     assert keys == sorted(keys)
+
+
+def test_bulk_load_file(spark, scratch):
+    from tessera.sources import cell_tables
+
+    # Made-up purchase lines: a full line, a short line, an empty field, a line with too
+    # many fields, a line with no key, CRLF endings.
+    path = f"{scratch}/products.csv"
+    with open(path, "w", newline="") as f:
+        f.write("k1,2012-01-01,09:00,Paris,Toys,1,5,Visa\r\nk2,2012-01-02\r\nk3,,10:00\nk4,a,b,c,d,e,f,g,h\n,2012-01-03\n")
+    cols = ["ROW_KEY", "cf:date", "cf:time", "cf:town", "cf:product", "cf:price", "cf:quantity", "cf:payment"]
+    cells = {(r.row_key, r.qualifier): r.value for r in cell_tables.read_cells_file(spark, path, cols).collect()}
+    assert cells[("k1", "payment")] == "Visa" and cells[("k1", "price")] == "1"
+    assert {k for k in cells if k[0] == "k2"} == {("k2", "date")}
+    assert cells[("k3", "date")] == "" and cells[("k3", "time")] == "10:00"
+    assert not any(k[0] in ("k4", "") for k in cells)
