@@ -11,6 +11,7 @@ after the last committed batch.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,33 @@ def _as_records(df: DataFrame, key: str | Column, value: str | Column) -> DataFr
     return df.select(k.cast("string").alias("key"), v.cast("string").alias("value"))
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write job committed ``folder`` (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _write_batch_once(df: DataFrame, folder: str) -> bool:
+    """Writes ``df`` to ``folder`` unless an earlier attempt of the same batch already
+    committed it; returns whether it wrote. Nothing is removed: an attempt that failed
+    before committing left only temporary files, which readers skip.
+
+    An already committed batch still runs through the ``noop`` sink, so every partition
+    is processed and the stream's state stores commit the batch as usual."""
+    if _committed(df.sparkSession, folder):
+        df.write.format("noop").mode("overwrite").save()
+        return False
+    df.write.mode("append").parquet(folder)
+    return True
+
+
+def _stream_tag(checkpoint: str) -> str:
+    """A name for a streaming query's output folders that stays the same when the query
+    restarts from its checkpoint."""
+    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
 def _high_water(spark: SparkSession, channel: str, partitions: int) -> list[int]:
     """Next free offset of each partition of the channel (0 for a new channel)."""
     jvm = spark.sparkContext._jvm
@@ -98,23 +126,23 @@ def publish_stream(
 ) -> StreamingQuery:
     """Publishes a stream's rows to the record log at ``channel``.
 
-    Each micro-batch is written to its own folder named by the batch id, replacing what a
-    failed earlier attempt of that batch left, so a replayed batch is stored once. The
-    next free offsets are kept between batches of a run and read from the log when a run
-    starts.
+    Each micro-batch is written to its own folder named by the query's checkpoint and the
+    batch id. A batch replayed after a restart finds its folder already committed and is
+    not stored again. The next free offsets are kept between batches of a run and read
+    from the log when a run starts.
     """
     records = _as_records(stream, key, value)
     spark = stream.sparkSession
-    run = uuid.uuid4().hex[:8]
+    tag = _stream_tag(checkpoint)
     nxt: list[list[int]] = []
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         if not nxt:
             nxt.append(_high_water(spark, channel, partitions))
-        out = f"{channel.rstrip('/')}/stream-{run}-{batch_id:012d}"
-        _with_positions(batch_df, partitions, nxt[0]).write.mode("overwrite").parquet(out)
-        for row in spark.read.parquet(out).groupBy("partition").agg(F.max("offset").alias("m")).collect():
-            nxt[0][row.partition] = max(nxt[0][row.partition], row.m + 1)
+        out = f"{channel.rstrip('/')}/stream-{tag}-{batch_id:012d}"
+        if _write_batch_once(_with_positions(batch_df, partitions, nxt[0]), out):
+            for row in spark.read.parquet(out).groupBy("partition").agg(F.max("offset").alias("m")).collect():
+                nxt[0][row.partition] = max(nxt[0][row.partition], row.m + 1)
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -147,11 +175,13 @@ def consume_records(
 
 def write_updates(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Runs an update-mode stream, storing each batch's changed rows under ``folder`` in
-    a sub-folder named by batch id (a replayed batch replaces its own folder)."""
+    a sub-folder named by batch id; a batch replayed after a restart finds its sub-folder
+    committed and is not stored again."""
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{folder.rstrip('/')}/batch={batch_id:012d}"
+        _write_batch_once(
+            batch_df.withColumn("_batch", F.lit(batch_id).cast("bigint")),
+            f"{folder.rstrip('/')}/batch={batch_id:012d}",
         )
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)

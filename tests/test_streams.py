@@ -108,3 +108,34 @@ def test_running_count_batch_matches_sql(spark, sf01):
 
     records = rec.dedupe_records(read_table(spark, sf01, "topic_records"))
     assert_matches_sql(rec.running_count_batch(rec.word_event_words(records), chunk=16), sf01, plans.STREAM_RUNNING_COUNT_SQL)
+
+
+def test_replayed_batch_is_stored_once(spark, scratch):
+    import os
+
+    src = f"{scratch}/lines"
+    spark.createDataFrame([("k1", "a"), (None, "b"), ("k2", "c")], "key string, value string").write.parquet(f"{src}/p1")
+    channel, checkpoint = f"{scratch}/channel", f"{scratch}/cp"
+
+    def publish():
+        ch.publish_stream(rec.read_parquet_stream(spark, src), channel, checkpoint).awaitTermination()
+
+    publish()
+    def forget_commit(cp):
+        # Simulate a stop after the batch was written but before its commit was recorded.
+        for name in ("0", ".0.crc"):
+            if os.path.exists(f"{cp}/commits/{name}"):
+                os.remove(f"{cp}/commits/{name}")
+
+    forget_commit(checkpoint)
+    publish()
+    stored = spark.read.schema(ch.RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(channel)
+    assert sorted(r.value for r in stored.collect()) == ["a", "b", "c"]
+
+    updates = f"{scratch}/updates"
+    counts = rec.stream_word_count(rec.read_parquet_stream(spark, src).select("value"))
+    ch.write_updates(counts, updates, f"{scratch}/cp2").awaitTermination()
+    forget_commit(f"{scratch}/cp2")
+    ch.write_updates(counts, updates, f"{scratch}/cp2").awaitTermination()
+    assert sorted((r.key, r.value) for r in ch.latest_updates(spark, updates).collect()) == [("a", "1"), ("b", "1"), ("c", "1")]
+    assert spark.read.parquet(updates).count() == 3
