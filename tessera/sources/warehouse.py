@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The directory name Spark and Hive give a NULL (or empty) partition value.
+# The directory name Spark gives a NULL (or empty) partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 

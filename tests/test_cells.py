@@ -31,6 +31,7 @@ def _cells(spark, rows):
 def test_resolution_and_idempotent_upsert(spark):
     from tessera.operators import cells as ops
 
+    # Made-up product cells with several versions, a version tie and unreadable prices.
     cells = _cells(spark, [
         ("r1", "cf", "price", "1,5", 1),
         ("r1", "cf", "price", "2.0", 3),      # newest version wins

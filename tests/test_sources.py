@@ -17,7 +17,8 @@ def _write(path, text):
 
 
 def test_delimited_positional_read(spark, scratch):
-    # CRLF endings, no final newline, short and long rows, padding, NA, a literal quote.
+    # Made-up staff lines: CRLF endings, no final newline, short and long rows, padding,
+    # NA, a literal quote.
     _write(f"{scratch}/e.txt", 'E1,Ann , F ,1000 ,101,Paris,FR\r\nE2,"Bob",M,NA\r\nE3,Cy,M, 7 ,102,Lyon,FR,extra')
     df = delimited_scan(
         spark, f"{scratch}/e.txt",
@@ -33,8 +34,7 @@ def test_delimited_positional_read(spark, scratch):
 
 
 def test_delimited_header_binds_by_name(spark, scratch):
-    # The file has city before stars; the schema has stars first. A repeated header
-    # line inside the data is dropped by the caller's header filter.
+    # A made-up hotel file with city before stars, while the schema has stars first.
     _write(f"{scratch}/h.txt", "hotel_id,hotel_name,city,stars\n1,Le Nord,Paris,4\n2,Sud,Nice,x\n")
     df = delimited_scan(spark, f"{scratch}/h.txt", "hotel_id int, hotel_name string, stars int, city string", header=True)
     assert [tuple(r) for r in df.collect()] == [(1, "Le Nord", 4, "Paris"), (2, "Sud", None, "Nice")]
