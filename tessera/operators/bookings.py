@@ -51,10 +51,14 @@ def hotels_in_city(hotels: DataFrame, city: str = "Paris") -> DataFrame:
 def reservation_details(
     reservations: DataFrame, guests: DataFrame, hotels: DataFrame
 ) -> DataFrame:
-    """Each reservation with its client and hotel names (inner joins on both keys)."""
+    """Each reservation with its client and hotel names (inner joins on both keys).
+
+    Guests are distinct whole rows, so a client id with two different guest rows gives
+    a row for each pairing.
+    """
     typed = typed_reservations(reservations)
     return (
-        typed.join(distinct_guests(guests), "client_id")
+        typed.join(guests.distinct().select("client_id", "client_name"), "client_id")
         .join(hotels.select("hotel_id", "hotel_name"), "hotel_id")
         .select(
             "reservation_id",

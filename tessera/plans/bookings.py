@@ -45,7 +45,7 @@ LIST_GUESTS_SQL = "SELECT client_id, client_name, email, phone FROM guests"
 HOTELS_IN_PARIS_SQL = "SELECT hotel_id, hotel_name, city, stars FROM hotels WHERE city = 'Paris'"
 
 RESERVATION_DETAILS_SQL = f"""
-WITH r AS ({TYPED_RESERVATIONS_SQL}), g AS (SELECT DISTINCT client_id, client_name FROM guests)
+WITH r AS ({TYPED_RESERVATIONS_SQL}), g AS (SELECT client_id, client_name FROM (SELECT DISTINCT * FROM guests))
 SELECT r.reservation_id, r.client_id, g.client_name, r.hotel_id, h.hotel_name,
        r.start_date, r.end_date, r.total_price
 FROM r JOIN g ON r.client_id = g.client_id JOIN hotels h ON r.hotel_id = h.hotel_id"""
