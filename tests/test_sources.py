@@ -112,3 +112,29 @@ def test_dates_and_decimals(spark):
     prices = spark.createDataFrame([(" 12.50 ",), ("NA",), ("123456789.00",), ("99999999.99",), (None,)], "s string")
     got = [r.p for r in prices.select(parsing.decimal_or_null(F.col("s")).alias("p")).collect()]
     assert [str(p) if p is not None else None for p in got] == ["12.50", None, None, "99999999.99", None]
+
+
+def test_raw_file_readers_feed_the_jobs(spark, scratch):
+    from tessera.operators import bookings, employees, movies
+    from tessera.sources import files
+
+    # Made-up raw files: headers in another column order, padding, NA, CRLF, a repeated
+    # header line inside the movie data.
+    _write(f"{scratch}/hotels.txt", "hotel_id,hotel_name,city,stars\r\n1,Le Nord,Paris,4\r\n2,Sud,Nice,5\r\n")
+    _write(f"{scratch}/res.txt", "reservation_id,client_id,hotel_id,start_date,end_date,total_price\n7,1,1,2024-01-01,2024-01-03, 10.50 \n8,2,2,2024-01-01,2024-01-02,NA\n")
+    hotels = files.read_hotels(spark, f"{scratch}/hotels.txt")
+    res = files.read_reservations(spark, f"{scratch}/res.txt")
+    got = {r.city: str(r.revenue) if r.revenue is not None else None for r in bookings.revenue_by_city(res, hotels).collect()}
+    assert got == {"Paris": "10.50", "Nice": None}
+    assert [r.hotel_name for r in bookings.hotels_in_city(hotels).collect()] == ["Le Nord"]
+
+    _write(f"{scratch}/emp.txt", "E1,Ann,Female, 70000 , 101,Paris,FR\r\nE2,Bob,Male,NA,102, Lyon ,FR\r\n")
+    _write(f"{scratch}/dept.txt", "101,Ventes\r\n102,Achats\r\n")
+    emp = files.read_employees(spark, f"{scratch}/emp.txt")
+    dept = files.read_departments(spark, f"{scratch}/dept.txt")
+    assert {r.city: r.total_salary for r in employees.salary_by_city(emp).collect()} == {"Paris": 70000, "Lyon": None}
+    assert {r.dept_name for r in employees.departments_with_gender(emp, dept).collect()} == {"Ventes"}
+
+    _write(f"{scratch}/movies.tsv", "_id\ttitle\tgenres\tnote\ttag\n1\tA (1999)\tDrama|War\t\tx\n_id\ttitle\tgenres\tnote\ttag\n2\tB\t\t\ty\n")
+    m = files.read_movies(spark, f"{scratch}/movies.tsv")
+    assert sorted((r.movie_id, r.year) for r in movies.movies_with_year(m).collect()) == [("1", 1999), ("2", None)]
