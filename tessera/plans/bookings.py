@@ -182,14 +182,19 @@ def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, database: str | None = None, n_buckets: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    n_buckets: int = 4,
+    spread: int = 1,
 ) -> tuple[str, DataFrame]:
     """Loads the booking tables into a new catalog database and reports what was loaded.
 
     Writes ``guests`` (flat), ``hotels`` (partitioned by city), ``reservations`` (flat,
     typed), ``reservations_by_start`` (partitioned by start date) and
-    ``reservations_bucketed`` (``n_buckets`` buckets on ``client_id``). Returns the
-    database name and one row per table and partition with its row count.
+    ``reservations_bucketed`` (``n_buckets`` buckets on ``client_id``); ``spread``
+    splits each partition value over that many writing tasks. Returns the database name
+    and one row per table and partition with its row count.
     """
     db = database or fresh_name("bookings")
     warehouse.create_database(spark, db, fresh_path(spark, db))
@@ -197,7 +202,7 @@ def load_warehouse(
     run_all(
         {
             "guests": lambda: warehouse.load_table(guests, f"{db}.guests"),
-            "hotels": lambda: warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"]),
+            "hotels": lambda: warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"], spread),
             "reservations": lambda: warehouse.load_table(typed_reservations(raw), f"{db}.reservations"),
         }
     )
@@ -206,7 +211,9 @@ def load_warehouse(
     typed_loaded = spark.table(f"{db}.reservations")
     run_all(
         {
-            "by_start": lambda: warehouse.partitioned_insert(typed_loaded, f"{db}.reservations_by_start", ["start_date"]),
+            "by_start": lambda: warehouse.partitioned_insert(
+                typed_loaded, f"{db}.reservations_by_start", ["start_date"], spread
+            ),
             "bucketed": lambda: warehouse.bucketed_overwrite(typed_loaded, f"{db}.reservations_bucketed", "client_id", n_buckets),
         }
     )

@@ -2,7 +2,7 @@
 
 Each job runs its streaming query until it has caught up with the table
 (``availableNow``), with its checkpoint under the session's shared folder, and returns
-what the query stored. The ``*_SQL`` constants state the final results in DuckDB SQL.
+what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch. The ``*_SQL`` constants state the final results in DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -39,32 +39,33 @@ WHERE word IS NOT NULL"""
 PUBLISHED_RECORDS_SQL = f"SELECT key, value FROM ({_DISTINCT_RECORDS})"
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.dedupe_records(rec.read_parquet_stream(spark, table_path(data_dir, "topic_records")))
+def _records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = rec.read_parquet_stream(spark, table_path(data_dir, "topic_records"), max_files_per_trigger)
+    return rec.dedupe_records(stream)
 
 
-def word_event_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_event_producer(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Publishes one word record per word of the text-line records; returns the
     published records."""
     root = fresh_path(spark, "word_events")
-    words = rec.stream_words(rec.text_line_values(_records(spark, data_dir)))
+    words = rec.stream_words(rec.text_line_values(_records(spark, data_dir, max_files_per_trigger)))
     ch.publish_stream(words, f"{root}/channel", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(ch.RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/channel").select("key", "value")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stateful word count over the text-line records; returns each word's last
     emitted count."""
     root = fresh_path(spark, "word_count_stream")
-    counts = rec.stream_word_count(rec.text_line_values(_records(spark, data_dir)))
+    counts = rec.stream_word_count(rec.text_line_values(_records(spark, data_dir, max_files_per_trigger)))
     ch.write_updates(counts, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
     return ch.latest_updates(spark, f"{root}/updates", "key")
 
 
-def stream_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_count(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per word, the running count emitted for every word-event record."""
     root = fresh_path(spark, "running_count")
-    counts = rec.stream_running_count(rec.word_event_words(_records(spark, data_dir)))
+    counts = rec.stream_running_count(rec.word_event_words(_records(spark, data_dir, max_files_per_trigger)))
     (
         counts.writeStream.format("parquet")
         .option("path", f"{root}/out")
