@@ -2,7 +2,8 @@
 
 Each job runs its streaming query until it has caught up with the table
 (``availableNow``), with its checkpoint under the session's shared folder, and returns
-what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch. The ``*_SQL`` constants state the final results in DuckDB SQL.
+what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch.
+The ``*_SQL`` constants state the final results in DuckDB SQL.
 """
 
 from __future__ import annotations
