@@ -3,8 +3,8 @@
     python -m tessera list
     python -m tessera run revenue_by_city /data/tables [--out /data/out/revenue] [--show 20]
 
-The session comes from ``spark-submit`` or the environment; set ``spark.checkpoint.dir``
-to a shared folder for the jobs that write intermediate data.
+The session comes from ``spark-submit`` or the environment (the web UI is left off); set
+``spark.checkpoint.dir`` to a shared folder for the jobs that write intermediate data.
 """
 
 from __future__ import annotations
@@ -30,7 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tessera-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
