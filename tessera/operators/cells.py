@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import lenient_amount
@@ -79,14 +79,21 @@ def cells_lookup(
 
 
 def cells_scan(
-    cells: DataFrame, family: str = "cf", qualifiers: Sequence[str] = tuple(PRODUCT_QUALIFIERS)
+    cells: DataFrame,
+    family: str = "cf",
+    qualifiers: Sequence[str] = tuple(PRODUCT_QUALIFIERS),
+    where: Column | str | None = None,
 ) -> DataFrame:
     """One wide row per row key holding a cell of ``family``, a column per qualifier
-    (NULL where absent). The qualifier list is explicit, so the pivot is one aggregate."""
+    (NULL where absent), optionally kept only where ``where`` holds on the wide row. The
+    qualifier list is explicit, so the pivot is one aggregate."""
     resolved = resolve(cells.where(F.col("family") == family))
-    return resolved.groupBy("row_key").agg(
+    wide = resolved.groupBy("row_key").agg(
         *[F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(q) for q in qualifiers]
     )
+    if where is None:
+        return wide
+    return wide.where(F.expr(where) if isinstance(where, str) else where)
 
 
 def cells_row_count(cells: DataFrame) -> DataFrame:

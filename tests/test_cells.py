@@ -71,6 +71,7 @@ def test_lookup_and_scan(spark):
     wide = {r.row_key: r.asDict() for r in ops.cells_scan(cells).collect()}
     assert set(wide) == {"k1", "k2", "K1"} and wide["k2"]["price"] is None and wide["k1"]["town"] == "Nice"
     assert ops.cells_row_count(cells).collect()[0].n_rows == 3
+    assert [r.row_key for r in ops.cells_scan(cells, where="town = 'Nice'").collect()] == ["k1"]
 
 
 def test_put_refuses_undeclared_family(spark, scratch):

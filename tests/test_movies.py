@@ -104,3 +104,35 @@ def test_edge_lines(spark):
     by_id = {u[0]: u for u in got_users}
     assert by_id["1"][5] == "5:4:9|7:2:3" and by_id["2"][1] == "" and by_id["6"][5] == "1:2:3|4:5:6"
     assert by_id["7"][5] == "1:5:2"
+
+
+
+def test_unpack_recovers_packed_ratings(spark):
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tessera.operators import movies as ops
+    from tessera.sources.users_json import json_users_ingest
+
+    entry = st.tuples(st.integers(0, 10**6), st.integers(0, 5), st.integers(0, 2**40))
+    key = st.sampled_from(["movieid", "movieId", "id"])
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.lists(st.tuples(entry, key, st.booleans()), max_size=6), min_size=1, max_size=5))
+    def check(users):
+        lines = []
+        for i, ratings in enumerate(users):
+            movies = [
+                [m, r, t] if as_list else {k: m, "rating": r, "timestamp": t}
+                for (m, r, t), k, as_list in ratings
+            ]
+            lines.append(("f.json", i, json.dumps({"_id": i, "movies": movies})))
+        df = spark.createDataFrame(lines, "source_file string, line_no bigint, line string")
+        users_df, _ = json_users_ingest(df, materialize=False)
+        got = sorted(tuple(r) for r in ops.unpack_ratings(users_df).collect())
+        want = sorted((str(i), str(m), r) for i, ratings in enumerate(users) for (m, r, _), _, _ in ratings)
+        assert got == want
+
+    check()
