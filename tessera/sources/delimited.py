@@ -57,36 +57,34 @@ def delimited_scan(
 ) -> DataFrame:
     """Reads delimited text into the columns of ``schema``.
 
-    Without a header, fields bind by position. With ``header=True`` the first line of
-    each file names the fields and columns bind by name, so a file whose columns are in
-    another order than the schema still reads correctly; the header line itself is
-    skipped. Lines end at LF, with a CR before it removed.
+    Without a header, fields bind by position. With ``header=True`` the first line of a
+    file names the fields (all files are expected to share it) and columns bind by name,
+    so a file whose columns are in another order than the schema still reads correctly;
+    every line equal to the header, wherever it recurs, is skipped. Lines end at LF, with
+    a CR before it removed.
     """
     st = _schema(schema)
     paths = [path] if isinstance(path, str) else list(path)
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    text = F.regexp_replace(F.col("value"), "\r$", "")
+    parts = F.split(text, _regex_quote(sep), -1)
     if header:
-        raw = (
-            spark.read.option("header", True)
-            .option("sep", sep)
-            .option("quote", "\u0000")
-            .option("escape", "\u0000")
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
-            .csv(paths)
+        first = (
+            raw.where(F.col("_metadata.file_block_start") == 0)
+            .select(text.alias("line"))
+            .limit(1)
+            .collect()
         )
-        by_name = {c.strip(): c for c in raw.columns}
+        names = [n.strip() for n in first[0].line.split(sep)] if first else []
+        position = {n: i for i, n in enumerate(names)}
         fields = [
-            F.col(f"`{by_name[f.name]}`") if f.name in by_name else F.lit(None).cast("string")
+            F.get(parts, position[f.name]) if f.name in position else F.lit(None).cast("string")
             for f in st.fields
         ]
+        if first:
+            raw = raw.where(text != F.lit(first[0].line))
     else:
-        lines = spark.read.option("lineSep", "\n").text(paths)
-        text = F.regexp_replace(F.col("value"), "\r$", "")
-        parts = F.split(text, _regex_quote(sep), -1)
         fields = [F.get(parts, i) for i in range(len(st.fields))]
-        raw = lines
     cols = []
     for f, field in zip(st.fields, fields):
         v = strip_blanks(field) if trim else field

@@ -28,6 +28,26 @@ def load_table(df: DataFrame, table: str) -> None:
     df.write.mode("append").format("parquet").saveAsTable(table)
 
 
+def load_delimited(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: str,
+    sep: str = ",",
+    header: bool = False,
+) -> None:
+    """Reads the delimited file at ``path`` with ``schema`` and appends it to ``table``,
+    creating the table if absent."""
+    from tessera.sources.delimited import delimited_scan
+
+    load_table(delimited_scan(spark, path, schema, sep=sep, header=header, trim=False), table)
+
+
+def catalog_partitions(spark: SparkSession, table: str) -> list[str]:
+    """The partitions of ``table`` as the catalog lists them (``column=value``)."""
+    return [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
 def partitioned_insert(df: DataFrame, table: str, by: Sequence[str], spread: int = 1) -> None:
     """Appends ``df`` to ``table`` partitioned by ``by``, taking partition values from the
     data (dynamic partitioning).

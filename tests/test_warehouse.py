@@ -28,6 +28,13 @@ def test_load_report_and_round_trip(spark, odd):
         for r in hotels.select("city").distinct().collect()
     }
     assert cities == want
+    # The catalog lists the same partitions (it escapes special characters in names).
+    from urllib.parse import unquote
+
+    from tessera.sources import warehouse
+
+    listed = {unquote(p) for p in warehouse.catalog_partitions(spark, f"{db}.reservations_by_start")}
+    assert listed == {p for (t, p) in rows if t == "reservations_by_start"}
     # Every table reads back as the multiset loaded.
     typed = typed_reservations(raw)
     assert _multiset(spark.table(f"{db}.guests")) == _multiset(guests)
@@ -52,3 +59,17 @@ def test_bucketed_counts_need_no_shuffle_before_sort(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # The aggregate runs within buckets: the only shuffle is the final sort's.
     assert "hashpartitioning" not in plan and "rangepartitioning" in plan
+
+
+def test_load_delimited_appends(spark, scratch):
+    from tessera.sources import warehouse
+
+    # A made-up guest file with a header line.
+    with open(f"{scratch}/guests.csv", "w") as f:
+        f.write("client_id,client_name,email,phone\n1,Ann ,a@x,0612\n2,Bob,,\n")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS loadtest LOCATION '{scratch}/db'")
+    schema = "client_id bigint, client_name string, email string, phone string"
+    warehouse.load_delimited(spark, f"{scratch}/guests.csv", "loadtest.guests", schema, header=True)
+    warehouse.load_delimited(spark, f"{scratch}/guests.csv", "loadtest.guests", schema, header=True)
+    rows = sorted(tuple(r) for r in spark.table("loadtest.guests").collect())
+    assert rows == [(1, "Ann ", "a@x", "0612")] * 2 + [(2, "Bob", "", "")] * 2
