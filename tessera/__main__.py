@@ -1,10 +1,16 @@
-"""Command line: run one job over a folder of tables.
+"""Command line.
 
     python -m tessera list
     python -m tessera run revenue_by_city /data/tables [--out /data/out/revenue] [--show 20]
+    python -m tessera word-count /data/books /data/out/word_counts
+    python -m tessera inventory /data/books
+    python -m tessera relay /data/incoming /data/work
+    python -m tessera import-cells /data/products.csv ROW_KEY,cf:date,cf:price --out /data/cells
 
-The session comes from ``spark-submit`` or the environment (the web UI is left off); set
-``spark.checkpoint.dir`` to a shared folder for the jobs that write intermediate data.
+``run`` runs a job over a folder of ``<table>.parquet`` datasets; the other commands work on
+files. The session comes from ``spark-submit`` or the environment (the web UI is left
+off); set ``spark.checkpoint.dir`` to a shared folder for the jobs that write intermediate
+data.
 """
 
 from __future__ import annotations
@@ -17,29 +23,68 @@ from pyspark.sql import SparkSession
 from tessera.jobs import JOBS
 
 
+def _session(name: str) -> SparkSession:
+    return SparkSession.builder.appName(f"tessera-{name}").config("spark.ui.enabled", "false").getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run a job")
+    sub.add_parser("list", help="list the jobs over table folders")
+    run = sub.add_parser("run", help="run a job over a folder of tables")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("data_dir", help="folder holding <table>.parquet datasets")
     run.add_argument("--out", help="write the result here as Parquet (the path must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    wc = sub.add_parser("word-count", help="count the words of text files into word<TAB>count lines")
+    wc.add_argument("input")
+    wc.add_argument("output", help="output folder; must not exist")
+    inv = sub.add_parser("inventory", help="size, lines and read splits of every file under a folder")
+    inv.add_argument("input")
+    relay = sub.add_parser("relay", help="carry lines of files arriving in a folder through a record stream")
+    relay.add_argument("input")
+    relay.add_argument("work", help="folder for the channel, the output and the checkpoints")
+    relay.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    cells = sub.add_parser("import-cells", help="read a delimited bulk-load file of keyed cells")
+    cells.add_argument("input")
+    cells.add_argument("columns", help="comma-separated field names: ROW_KEY and family:qualifier")
+    cells.add_argument("--sep", default=",")
+    cells.add_argument("--out", required=True, help="write the cells here as Parquet")
     args = parser.parse_args(argv)
+
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = (
-        SparkSession.builder.appName(f"tessera-{args.job}")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-    result = JOBS[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    spark = _session(args.command if args.command != "run" else args.job)
+    if args.command == "run":
+        result = JOBS[args.job](spark, args.data_dir)
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
+    elif args.command == "word-count":
+        from tessera.plans.text import word_count_job
+
+        word_count_job(spark, args.input, args.output)
+    elif args.command == "inventory":
+        from tessera.sources.text import file_inventory
+
+        file_inventory(spark, args.input).orderBy("file_name").show(1000, truncate=False)
+    elif args.command == "relay":
+        from tessera.streaming.relay import stream_file_relay
+
+        queries = stream_file_relay(
+            spark, args.input, f"{args.work}/channel", f"{args.work}/out", f"{args.work}/checkpoints",
+            available_now=not args.continuous,
+        )
+        if args.continuous:
+            spark.streams.awaitAnyTermination()
+        for q in queries:
+            q.awaitTermination()
+    elif args.command == "import-cells":
+        from tessera.sources.cell_tables import read_cells_file
+
+        read_cells_file(spark, args.input, args.columns.split(","), sep=args.sep).write.mode("errorifexists").parquet(args.out)
     return 0
 
 
