@@ -100,3 +100,23 @@ def test_csv_reader_round_trip(spark, scratch):
     assert rows[0].dep_time is None and rows[0].arr_delay is None and rows[0].cancelled == 1
     assert rows[1].dep_time == "845" and rows[1].arr_delay == 20 and rows[1].late_aircraft_delay == 0
     assert ops.valid_flights(df).count() == 1
+
+
+def test_top_k_breaks_ties_by_code(spark):
+    from tessera.operators import flights as ops
+
+    cols = ops.FLIGHT_COLUMNS
+
+    def row(o, d, year=2020):
+        r = dict.fromkeys(cols)
+        r.update(cancelled=0, diverted=0, origin=o, dest=d, year=year, month=1, day=1)
+        return tuple(r[c] for c in cols)
+
+    # Made-up flights: CCC and BBB tie on volume at the cut of k=2; two years.
+    flights = [row("AAA", "BBB"), row("AAA", "CCC"), row("AAA", "DDD", 2021), row("EEE", "FFF", 2021)]
+    df = ops.valid_flights(spark.createDataFrame(flights, ops.FLIGHT_SCHEMA))
+    assert [(r.airport, r.n_flights) for r in ops.top_airports(df, 2).collect()] == [("AAA", 3), ("BBB", 1)]
+    by_year = [(r.year, r.airport, r.rank) for r in ops.top_airports_by_period(df, "year", "total", 2).orderBy("year", "rank").collect()]
+    assert by_year == [(2020, "AAA", 1), (2020, "BBB", 2), (2021, "AAA", 1), (2021, "DDD", 2)]
+    inbound = [(r.year, r.airport) for r in ops.top_airports_by_period(df, "year", "inbound", 1).orderBy("year").collect()]
+    assert inbound == [(2020, "BBB"), (2021, "DDD")]

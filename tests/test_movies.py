@@ -136,3 +136,32 @@ def test_unpack_recovers_packed_ratings(spark):
         assert got == want
 
     check()
+
+
+def test_titles_genres_and_thresholds(spark):
+    from tessera.operators import movies as ops
+
+    # Made-up catalogue rows: no year, two years, an unclosed group, trailing blanks,
+    # NULL, empty and multiple genres with an empty item, repeated header rows.
+    rows = [
+        ("1", "Plain", "A|B", "", "x"),
+        ("2", "Twice (1990) (2001)", "A||B", "", "x"),
+        ("3", "Open (2005", None, "", "x"),
+        ("4", "Blank (1999)  ", "", "", "x"),
+        ("_id", "title", "genres", "release_note", "source_tag"),
+        (None, "no id", "A", "", "x"),
+        ("5", "Year (12345)", "C", "", "x"),
+    ]
+    movies = spark.createDataFrame(rows, "movie_id string, title string, genres string, release_note string, source_tag string")
+    years = {r.movie_id: r.year for r in ops.movies_with_year(movies).collect()}
+    assert years == {"1": None, "2": 2001, "3": None, "4": 1999, "5": None}
+    genres = {r.genre: r.n_movies for r in ops.movies_per_genre(movies).collect()}
+    assert genres == {"A": 2, "B": 2, "": 3, "C": 1}
+    assert {r.year: r.n_movies for r in ops.movies_per_year(movies).collect()} == {2001: 1, 1999: 1}
+    # Movie m19 has 19 ratings, m20 has 20; a broken triple is dropped.
+    packed = "|".join(["19:5:1"] * 19 + ["20:3:1"] * 20 + ["7:x:1", "8:2"])
+    users = spark.createDataFrame([("u", packed)], "user_id string, ratings string")
+    ratings = ops.unpack_ratings(users)
+    assert ratings.count() == 39
+    assert [(r.movie_id, r.n_ratings) for r in ops.top_movies(ratings).collect()] == [("20", 20)]
+    assert [r.movie_id for r in ops.top_movies(ratings, min_ratings=19).collect()] == ["19", "20"]
