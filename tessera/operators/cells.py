@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import lenient_amount
-from tessera.session import reliable_checkpoint
+from tessera.session import materialize
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -136,9 +136,10 @@ def number_rows(df: DataFrame, order: Sequence[str], width: int = 10, name: str
     """Adds ``name``: the row's 1-based position in ascending ``order`` (NULL first), as
     zero-padded text of ``width`` digits.
 
-    The rows are range-partitioned and sorted, materialised with a reliable checkpoint
-    (so the numbering cannot change if a task is recomputed), and numbered as the
-    partition's offset plus the row's index within its partition. Only the per-partition
+    The rows are range-partitioned and sorted, tagged with their partition and position,
+    and written once to the shared folder (so the numbering cannot change if a task is
+    recomputed); each row's number is its partition's offset plus its index within the
+    partition. Only the per-partition
     row counts, one row per partition, are combined in one place.
     """
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
@@ -148,7 +149,7 @@ def number_rows(df: DataFrame, order: Sequence[str], width: int = 10, name: str
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
     )
-    placed = reliable_checkpoint(placed)
+    placed = materialize(placed, "numbered_rows")
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

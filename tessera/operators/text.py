@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.tokenize import UNICODE_SEPARATORS, plain_words, unicode_words
+from tessera.session import materialize
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -62,19 +63,27 @@ def distinct_words_approx(
     so no group's tokens are ever gathered in one place. Groups whose estimate is below
     ``exact_below`` are counted exactly in a second pass over their tokens only, so small
     groups get exact answers. A group with no tokens gives 0.
+
+    The estimates both form the result and choose the groups to count exactly, so they
+    are written once (one row per group) to the shared folder rather than computed twice;
+    the text is scanned twice in all. Small groups are matched null-safely (a NULL group
+    is a group too), and adaptive execution broadcasts their list only when its measured
+    size allows.
     """
     tokens = lines.select(F.col(by), F.explode_outer(plain_words(F.col(column))).alias("word"))
-    sketch = tokens.groupBy(by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).alias("estimate")
+    sketch = materialize(
+        tokens.groupBy(by).agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).alias("estimate")),
+        "word_sketches",
     )
-    small = sketch.where(F.col("estimate") < exact_below).select(by)
+    small = sketch.where(F.col("estimate") < exact_below).select(F.col(by).alias("_small"))
+    words = tokens.where(F.col("word").isNotNull())
     exact = (
-        tokens.where(F.col("word").isNotNull())
-        .join(small, by, "left_semi")
+        words.join(small, words[by].eqNullSafe(small["_small"]), "left_semi")
         .groupBy(by)
         .agg(F.count_distinct("word").alias("exact"))
     )
-    return sketch.join(exact, by, "left").select(
+    joined = sketch.join(exact, sketch[by].eqNullSafe(exact[by]), "left").select(sketch[by], "estimate", "exact")
+    return joined.select(
         by,
         F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
         .otherwise(F.col("estimate"))

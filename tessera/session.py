@@ -44,13 +44,14 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder under the shared folder and read
+    back, with its lineage cut.
 
-    Tasks that later read it do not recompute it, and a lost executor does not lose it.
+    Later jobs read the stored rows (with column pruning) instead of recomputing them, a
+    lost executor does not lose them, and a computation with non-deterministic parts
+    (such as generated ids) is fixed once for every reader.
     """
-    spark = df.sparkSession
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.tokenize import UNICODE_SEPARATORS
-from tessera.session import reliable_checkpoint
+from tessera import session
 
 USER_COLUMNS = ["user_id", "name", "gender", "age", "occupation", "ratings"]
 USER_SCHEMA = "user_id string, name string, gender string, age string, occupation string, ratings string"
@@ -172,12 +172,12 @@ def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataF
     ``lines_read`` and ``skipped`` for a file read as an array.
 
     Both outputs need every line parsed: with ``materialize`` the parsed lines are
-    written once to the session's checkpoint folder (a reliable checkpoint, which also
-    cuts the lineage) instead of being parsed again for each use.
+    written once to the session's shared folder and read back (which also cuts the
+    lineage) instead of being parsed again for each use.
     """
     parsed = parse_lines(lines)
     if materialize:
-        parsed = reliable_checkpoint(parsed)
+        parsed = session.materialize(parsed, "parsed_user_lines")
     per_file = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count("user_id").alias("written"),
