@@ -2,11 +2,16 @@
 
 ``format='kafka'`` publishes to and subscribes from Kafka through Spark's connector, with
 all options passed through. The default ``format='files'`` is a record log kept as
-Parquet files in one folder: publishing assigns each record a partition (by a hash of its
-key, or of its value when the key is NULL) and the next offsets of that partition, and
-commits the batch's files at once; consuming is Spark's file stream source over that
-folder, whose checkpoint records which files were read, so a restarted consumer resumes
-after the last committed batch.
+Parquet files in one folder, one sub-folder per published batch: publishing assigns each
+record a partition (by a hash of its key, or of its value when the key is NULL) and an
+offset, and commits the batch's files at once; consuming is Spark's file stream source
+over that folder, whose checkpoint records which files were read, so a restarted consumer
+resumes after the last committed batch.
+
+Each batch takes the next sequence number of the log, read from its sub-folder names (a
+listing, no data read), and a record's offset is the sequence number times 2**32 plus its
+position among the batch's records of that partition. Offsets are thus unique within a
+partition and increase in publishing order; they are not consecutive.
 """
 
 from __future__ import annotations
@@ -54,33 +59,41 @@ def _stream_tag(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
-def _high_water(spark: SparkSession, channel: str, partitions: int) -> list[int]:
-    """Next free offset of each partition of the channel (0 for a new channel)."""
+_SEQ_SHIFT = 32
+
+
+def _batch_names(spark: SparkSession, channel: str) -> list[str]:
+    """Names of the batch sub-folders of the channel ([] for a new channel)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(channel)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    nxt = [0] * partitions
     if not fs.exists(path):
-        return nxt
-    stored = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(channel)
-    for row in stored.groupBy("partition").agg(F.max("offset").alias("m")).collect():
-        if row.partition is not None and row.partition < partitions:
-            nxt[row.partition] = row.m + 1
-    return nxt
+        return []
+    return [
+        st.getPath().getName()
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("seq-")
+    ]
+
+
+def _next_seq(names: list[str]) -> int:
+    return max((int(n.split("-")[1]) for n in names), default=-1) + 1
 
 
-def _with_positions(records: DataFrame, partitions: int, start: list[int]) -> DataFrame:
-    """Assigns partitions by hashing and offsets continuing from ``start``.
+def _with_positions(records: DataFrame, partitions: int, seq: int) -> DataFrame:
+    """Assigns partitions by hashing and offsets from the batch's sequence number.
 
     Each record is shuffled to the task of its partition, so one task numbers one
-    partition's new records; the offset is the partition's start plus the record's index
-    within the task. Only the ``partitions`` start offsets are shipped to the tasks.
+    partition's records of the batch; nothing but the sequence number is shared.
     """
     placed = records.repartition(partitions, F.coalesce(F.col("key"), F.col("value")))
     pid = F.spark_partition_id()
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    base = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in start]), pid + 1)
-    return placed.select("key", "value", pid.alias("partition"), (base + index).alias("offset"))
+    checked = F.when(
+        index >= F.lit(1 << _SEQ_SHIFT), F.raise_error(F.lit("more than 2**32 records for one partition in one batch"))
+    ).otherwise(index)
+    offset = F.lit(seq << _SEQ_SHIFT).cast("bigint") + checked
+    return placed.select("key", "value", pid.alias("partition"), offset.alias("offset"))
 
 
 def publish_records(
@@ -110,9 +123,9 @@ def publish_records(
     if channel is None:
         raise ValueError("a channel folder is needed for format='files'")
     spark = df.sparkSession
-    start = _high_water(spark, channel, partitions)
-    batch = f"{channel.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    _with_positions(records, partitions, start).write.mode("errorifexists").parquet(batch)
+    seq = _next_seq(_batch_names(spark, channel))
+    batch = f"{channel.rstrip('/')}/seq-{seq:012d}-{uuid.uuid4().hex[:12]}"
+    _with_positions(records, partitions, seq).write.mode("errorifexists").parquet(batch)
 
 
 def publish_stream(
@@ -126,23 +139,29 @@ def publish_stream(
 ) -> StreamingQuery:
     """Publishes a stream's rows to the record log at ``channel``.
 
-    Each micro-batch is written to its own folder named by the query's checkpoint and the
-    batch id. A batch replayed after a restart finds its folder already committed and is
-    not stored again. The next free offsets are kept between batches of a run and read
-    from the log when a run starts.
+    Each micro-batch is written to its own folder named by its sequence number, the
+    query's checkpoint and the batch id. A batch replayed after a restart finds its folder
+    already committed and is not stored again. The sequence number is read from the log
+    when a run starts and counted up in memory between batches.
     """
     records = _as_records(stream, key, value)
     spark = stream.sparkSession
     tag = _stream_tag(checkpoint)
-    nxt: list[list[int]] = []
+    state: dict[str, int] = {}
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        if not nxt:
-            nxt.append(_high_water(spark, channel, partitions))
-        out = f"{channel.rstrip('/')}/stream-{tag}-{batch_id:012d}"
-        if _write_batch_once(_with_positions(batch_df, partitions, nxt[0]), out):
-            for row in spark.read.parquet(out).groupBy("partition").agg(F.max("offset").alias("m")).collect():
-                nxt[0][row.partition] = max(nxt[0][row.partition], row.m + 1)
+        suffix = f"-{tag}-{batch_id:012d}"
+        if not state:
+            # The first batch of a run may replay one a stopped run already stored.
+            names = _batch_names(spark, channel)
+            for name in names:
+                if name.endswith(suffix) and _committed(spark, f"{channel.rstrip('/')}/{name}"):
+                    batch_df.write.format("noop").mode("overwrite").save()
+                    return
+            state["seq"] = _next_seq(names)
+        out = f"{channel.rstrip('/')}/seq-{state['seq']:012d}{suffix}"
+        if _write_batch_once(_with_positions(batch_df, partitions, state["seq"]), out):
+            state["seq"] += 1
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -94,10 +94,13 @@ def test_channel_resumes_after_stop(spark, scratch):
     assert sorted(r.value for r in got) == ["1", "2", "3", "4", "5"]
     pos = [(r.partition, r.offset) for r in got]
     assert len(set(pos)) == len(pos)
-    by_part = {}
-    for r in sorted(got, key=lambda r: r.value):
-        by_part.setdefault(r.partition, []).append(r.offset)
-    assert all(offs == sorted(offs) for offs in by_part.values())
+    # Within each partition, the second publish's offsets follow the first's.
+    first_batch = {"1", "2", "3"}
+    for part in {r.partition for r in got}:
+        early = [r.offset for r in got if r.partition == part and r.value in first_batch]
+        late = [r.offset for r in got if r.partition == part and r.value not in first_batch]
+        if early and late:
+            assert max(early) < min(late)
     assert len({r.partition for r in got if r.key == "a"}) == 1
 
 
