@@ -14,7 +14,6 @@ from tessera.plans.concurrent import run_all
 from tessera.session import fresh_name, fresh_path
 from tessera.sources import warehouse
 from tessera.sources.tables import read_table
-from tessera.operators.bookings import typed_reservations
 
 # DuckDB: trim spaces and tabs, as the Spark parsers do.
 _T = "trim({c}, ' ' || chr(9))"
@@ -203,7 +202,7 @@ def load_warehouse(
         {
             "guests": lambda: warehouse.load_table(guests, f"{db}.guests"),
             "hotels": lambda: warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"], spread),
-            "reservations": lambda: warehouse.load_table(typed_reservations(raw), f"{db}.reservations"),
+            "reservations": lambda: warehouse.load_table(ops.typed_reservations(raw), f"{db}.reservations"),
         }
     )
     # The derived layouts read the typed rows back from the catalog instead of re-parsing
@@ -243,7 +242,7 @@ def load_bucketed_reservations(
     db = database or fresh_name("bookings")
     warehouse.create_database(spark, db, fresh_path(spark, db))
     table = f"{db}.reservations_bucketed"
-    typed = typed_reservations(read_table(spark, data_dir, "reservations"))
+    typed = ops.typed_reservations(read_table(spark, data_dir, "reservations"))
     warehouse.bucketed_overwrite(typed, table, "client_id", n_buckets)
     return table
 

@@ -8,7 +8,6 @@ each job in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import cells as ops
 from tessera.session import fresh_name, fresh_path

@@ -11,6 +11,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 T = TypeVar("T")
 
 
@@ -19,3 +22,15 @@ def run_all(actions: dict[str, Callable[[], T]], max_parallel: int = 8) -> dict[
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(actions)))) as pool:
         futures = {name: pool.submit(fn) for name, fn in actions.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def output_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """``(output_name, n_rows)``: the number of lines each written text output holds."""
+    counts = [
+        spark.read.text(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")
+        for name, path in paths.items()
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

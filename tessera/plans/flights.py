@@ -8,10 +8,9 @@ functions are the single reports. The ``*_SQL`` constants state them in DuckDB S
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import flights as ops
-from tessera.plans.concurrent import run_all
+from tessera.plans.concurrent import output_row_counts, run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_scan, delimited_sink
 from tessera.sources.tables import read_table
@@ -200,11 +199,4 @@ def flight_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     from the written files."""
     out = out_dir or fresh_path(spark, "flight_report")
     paths = run_flight_report(read_table(spark, data_dir, "flights"), out)
-    counts = [
-        spark.read.text(p).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")
-        for name, p in paths.items()
-    ]
-    out_df = counts[0]
-    for c in counts[1:]:
-        out_df = out_df.unionByName(c)
-    return out_df
+    return output_row_counts(spark, paths)

@@ -11,10 +11,9 @@ direct Python version instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import movies as ops
-from tessera.plans.concurrent import run_all
+from tessera.plans.concurrent import output_row_counts, run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_scan, delimited_sink
 from tessera.sources.tables import read_table
@@ -129,11 +128,4 @@ def movie_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Runs the whole movie script; one row per stored output with its row count."""
     out = out_dir or fresh_path(spark, "movie_report")
     paths = run_movie_report(spark, _movies(spark, data_dir), read_table(spark, data_dir, "viewer_lines"), out)
-    counts = [
-        spark.read.text(p).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")
-        for name, p in paths.items()
-    ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return output_row_counts(spark, paths)
