@@ -6,6 +6,8 @@
     python -m tessera inventory /data/books
     python -m tessera relay /data/incoming /data/work
     python -m tessera import-cells /data/products.csv ROW_KEY,cf:date,cf:price --out /data/cells
+    python -m tessera flight-report /data/flights.csv /data/out/flights
+    python -m tessera staff-report /data/employees.txt /data/department.txt /data/out/staff
 
 ``run`` runs a job over a folder of ``<table>.parquet`` datasets; the other commands work on
 files. The session comes from ``spark-submit`` or the environment (the web UI is left
@@ -50,6 +52,13 @@ def main(argv: list[str] | None = None) -> int:
     cells.add_argument("columns", help="comma-separated field names: ROW_KEY and family:qualifier")
     cells.add_argument("--sep", default=",")
     cells.add_argument("--out", required=True, help="write the cells here as Parquet")
+    fr = sub.add_parser("flight-report", help="flight analysis from the 29-column flight file")
+    fr.add_argument("input")
+    fr.add_argument("output", help="folder for the four outputs; must not exist")
+    sr = sub.add_parser("staff-report", help="employee reports from the employee and department files")
+    sr.add_argument("employees")
+    sr.add_argument("departments")
+    sr.add_argument("output", help="folder for the reports; must not exist")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -85,6 +94,19 @@ def main(argv: list[str] | None = None) -> int:
         from tessera.sources.cell_tables import read_cells_file
 
         read_cells_file(spark, args.input, args.columns.split(","), sep=args.sep).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "flight-report":
+        from tessera.plans.flights import read_flights_csv, run_flight_report
+
+        for name, path in run_flight_report(read_flights_csv(spark, args.input), args.output).items():
+            print(f"{name}\t{path}")
+    elif args.command == "staff-report":
+        from tessera.plans.employees import run_staff_reports
+        from tessera.sources.files import read_departments, read_employees
+
+        emp = read_employees(spark, args.employees)
+        dept = read_departments(spark, args.departments)
+        for name, path in run_staff_reports(emp, dept, args.output).items():
+            print(f"{name}\t{path}")
     return 0
 
 
