@@ -8,6 +8,7 @@
     python -m tessera import-cells /data/products.csv ROW_KEY,cf:date,cf:price --out /data/cells
     python -m tessera flight-report /data/flights.csv /data/out/flights
     python -m tessera staff-report /data/employees.txt /data/department.txt /data/out/staff
+    python -m tessera movie-report /data/movies.tsv /data/users /data/out/movies
 
 ``run`` runs a job over a folder of ``<table>.parquet`` datasets; the other commands work on
 files. The session comes from ``spark-submit`` or the environment (the web UI is left
@@ -59,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     sr.add_argument("employees")
     sr.add_argument("departments")
     sr.add_argument("output", help="folder for the reports; must not exist")
+    mr = sub.add_parser("movie-report", help="movie and rating reports from the movie file and JSON user files")
+    mr.add_argument("movies")
+    mr.add_argument("users", help="JSON-lines user file or folder of them")
+    mr.add_argument("output", help="folder for the reports; must not exist")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -107,6 +112,14 @@ def main(argv: list[str] | None = None) -> int:
         dept = read_departments(spark, args.departments)
         for name, path in run_staff_reports(emp, dept, args.output).items():
             print(f"{name}\t{path}")
+    elif args.command == "movie-report":
+        from tessera.plans.movies import run_movie_report
+        from tessera.sources.files import read_movies
+        from tessera.sources.users_json import read_user_lines
+
+        paths = run_movie_report(spark, read_movies(spark, args.movies), read_user_lines(spark, args.users), args.output)
+        for name, path in paths.items():
+            print(f"{name}\t{path}")
     return 0
 
 

@@ -18,7 +18,7 @@ import ast
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,8 +166,10 @@ def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataF
     """Converts user lines ``(source_file, line_no, line)`` into users and a per-file
     report.
 
-    Returns ``(users, report)``: users are ``(source_file, line_no, user_id, name, gender,
-    age, occupation, ratings)`` (for an array file, ``line_no`` is the element's position);
+    ``line_no`` only needs to order the lines of a file (a number, or any orderable key
+    such as the one ``read_user_lines`` builds). Returns ``(users, report)``: users are
+    ``(source_file, line_no, user_id, name, gender, age, occupation, ratings)``, with NULL
+    ``line_no`` for users of a file read as an array;
     the report is ``(source_file, lines_read, written, skipped)``, with NULL
     ``lines_read`` and ``skipped`` for a file read as an array.
 
@@ -186,8 +188,12 @@ def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataF
     docs = _array_docs(lines, empty_files)
     from_lines = parsed.where(F.col("user_id").isNotNull())
     from_arrays = (
-        docs.select("source_file", F.posexplode("items").alias("line_no", "v"))
-        .select("source_file", F.col("line_no").cast("bigint"), *user_fields(F.col("v")))
+        docs.select("source_file", F.explode("items").alias("v"))
+        .select(
+            "source_file",
+            F.lit(None).cast(lines.schema["line_no"].dataType).alias("line_no"),
+            *user_fields(F.col("v")),
+        )
         .where(F.col("user_id").isNotNull())
     )
     users = from_lines.unionByName(from_arrays)
@@ -204,3 +210,22 @@ def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataF
         F.when(F.col("array_written").isNull(), F.col("lines_read") - F.col("written")).alias("skipped"),
     )
     return users, report
+
+
+def read_user_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(source_file, line_no, line)`` for every line of the JSON user files at ``path``.
+
+    Spark's text reader gives no line numbers, so ``line_no`` is an order key: the start
+    offset of the read split holding the line and the line's position among the rows
+    read by its task. It orders the lines of a file, which is all the conversion needs,
+    without gathering a file in one place.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("line_no"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+    )

@@ -165,3 +165,24 @@ def test_titles_genres_and_thresholds(spark):
     assert ratings.count() == 39
     assert [(r.movie_id, r.n_ratings) for r in ops.top_movies(ratings).collect()] == [("20", 20)]
     assert [r.movie_id for r in ops.top_movies(ratings, min_ratings=19).collect()] == ["19", "20"]
+
+
+def test_user_files_read_from_disk(spark, scratch):
+    import json
+    import os
+
+    from tessera.sources.users_json import json_users_ingest, read_user_lines
+
+    # Made-up user files: one JSON-lines file with a blank line and a Python literal, and
+    # one file holding a JSON array spread over lines.
+    os.makedirs(f"{scratch}/users")
+    with open(f"{scratch}/users/a.json", "w") as f:
+        f.write(json.dumps({"_id": 1, "name": "A", "movies": [[5, 4, 9]]}) + "\n\n")
+        f.write("{'_id': 2, 'name': None, 'movies': '7:3:1'}\r\n")
+    with open(f"{scratch}/users/b.json", "w") as f:
+        f.write('[\n{"_id": 3, "ratings": [{"id": 8, "rating": 2.5,\n"timestamp": 4}]}\n]\n')
+    users, report = json_users_ingest(read_user_lines(spark, f"{scratch}/users"))
+    got = sorted(tuple(r)[2:] for r in users.collect())
+    assert got == [("1", "A", "", "", "", "5:4:9"), ("2", "", "", "", "", "7:3:1"), ("3", "", "", "", "", "8:2:4")]
+    rep = sorted((os.path.basename(r.source_file), r.lines_read, r.written, r.skipped) for r in report.collect())
+    assert rep == [("a.json", 3, 2, 1), ("b.json", None, 1, None)]
