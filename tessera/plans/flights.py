@@ -176,9 +176,10 @@ def run_flight_report(flights: DataFrame, out_dir: str) -> dict[str, str]:
     """Stores the four flight outputs as headerless tab-separated text under ``out_dir``
     and returns the folder of each by output name.
 
-    The valid flights are projected to the eight columns the outputs use and then feed
-    four aggregates; each output is its own Spark job, the four are submitted together,
-    and the projection keeps each read of the source to those columns.
+    The four outputs are submitted together. Each reads the flight table itself: with
+    column pruning a scan reads only the few columns its output needs (for instance
+    ``origin``, ``dest`` and the two flags), which costs less than writing and re-reading
+    a shared copy of the valid flights.
     """
     valid_rows = ops.valid_flights(flights).select(
         "year", "month", "day", "dep_time", "carrier", "arr_delay", "origin", "dest"
