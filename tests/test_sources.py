@@ -138,3 +138,22 @@ def test_raw_file_readers_feed_the_jobs(spark, scratch):
     _write(f"{scratch}/movies.tsv", "_id\ttitle\tgenres\tnote\ttag\n1\tA (1999)\tDrama|War\t\tx\n_id\ttitle\tgenres\tnote\ttag\n2\tB\t\t\ty\n")
     m = files.read_movies(spark, f"{scratch}/movies.tsv")
     assert sorted((r.movie_id, r.year) for r in movies.movies_with_year(m).collect()) == [("1", 1999), ("2", None)]
+
+
+FIELD = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_characters="\t\n\r", blacklist_categories=("Cs",)), max_size=8))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(FIELD, FIELD, st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1))), min_size=1, max_size=20))
+def test_sink_then_scan_round_trips(spark, tmp_path_factory, rows):
+    path = str(tmp_path_factory.mktemp("round") / "out")
+    df = spark.createDataFrame(rows, "a string, b string, n int")
+    delimited_sink(df, path, sep="\t")
+    back = delimited_scan(spark, path, "a string, b string, n int", sep="\t", trim=False, null_values=("",))
+    # NULL and empty text both travel as an empty field and read back as NULL.
+    def order(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    want = sorted((((a or None), (b or None), n) for a, b, n in rows), key=order)
+    got = sorted((tuple(r) for r in back.collect()), key=order)
+    assert got == want
