@@ -84,4 +84,5 @@ JOBS: dict[str, Job] = {
     "word_event_producer": streams.word_event_producer,
     "stream_running_count": streams.stream_running_count,
     "event_publish_consume": streams.event_publish_consume,
+    "running_count_batch": streams.running_count_batch,
 }

@@ -100,3 +100,10 @@ def event_publish_consume(spark: SparkSession, data_dir: str) -> DataFrame:
         .awaitTermination()
     )
     return spark.read.schema(ch.RECORD_SCHEMA).parquet(f"{root}/consumed")
+
+
+def running_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-word running count over the whole record table at once, in (partition,
+    offset) order: the batch backfill of ``stream_running_count``."""
+    records = rec.dedupe_records(spark.read.parquet(table_path(data_dir, "topic_records")))
+    return rec.running_count_batch(rec.word_event_words(records))

@@ -104,9 +104,11 @@ def test_channel_resumes_after_stop(spark, scratch):
     assert len({r.partition for r in got if r.key == "a"}) == 1
 
 
-def test_running_count_batch_matches_sql(spark, sf01):
+def test_running_count_batch_matches_sql(spark, sf01, odd):
     from tests.oracle import assert_matches_sql
 
+    assert_matches_sql(plans.running_count_batch(spark, odd), odd, plans.STREAM_RUNNING_COUNT_SQL)
+
     from tessera.sources.tables import read_table
 
     records = rec.dedupe_records(read_table(spark, sf01, "topic_records"))
