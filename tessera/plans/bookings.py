@@ -107,6 +107,18 @@ FROM r JOIN hotels h ON r.hotel_id = h.hotel_id
 GROUP BY h.city
 ORDER BY revenue DESC NULLS LAST, h.city NULLS LAST"""
 
+BOOKING_WAREHOUSE_LOAD_SQL = f"""
+SELECT 'guests' AS table_name, CAST(NULL AS VARCHAR) AS partition, COUNT(*) AS n_rows FROM guests
+UNION ALL
+SELECT 'hotels', 'city=' || coalesce(city, '__HIVE_DEFAULT_PARTITION__'), COUNT(*) FROM hotels GROUP BY city
+UNION ALL
+SELECT 'reservations', NULL, COUNT(*) FROM reservations
+UNION ALL
+SELECT 'reservations_by_start', 'start_date=' || coalesce(CAST(start_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__'), COUNT(*)
+FROM ({TYPED_RESERVATIONS_SQL}) GROUP BY start_date
+UNION ALL
+SELECT 'reservations_bucketed', NULL, COUNT(*) FROM reservations"""
+
 BUCKETED_CLIENT_COUNTS_SQL = """
 SELECT client_id, COUNT(*) AS n_reservations FROM reservations
 GROUP BY client_id ORDER BY n_reservations DESC, client_id NULLS LAST"""

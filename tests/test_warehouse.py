@@ -73,3 +73,9 @@ def test_load_delimited_appends(spark, scratch):
     warehouse.load_delimited(spark, f"{scratch}/guests.csv", "loadtest.guests", schema, header=True)
     rows = sorted(tuple(r) for r in spark.table("loadtest.guests").collect())
     assert rows == [(1, "Ann ", "a@x", "0612")] * 2 + [(2, "Bob", "", "")] * 2
+
+
+def test_load_report_matches_sql(spark, sf01):
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(plans.booking_warehouse_load(spark, sf01), sf01, plans.BOOKING_WAREHOUSE_LOAD_SQL)
