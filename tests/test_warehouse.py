@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.bookings import typed_reservations
@@ -75,7 +76,9 @@ def test_load_delimited_appends(spark, scratch):
     assert rows == [(1, "Ann ", "a@x", "0612")] * 2 + [(2, "Bob", "", "")] * 2
 
 
-def test_load_report_matches_sql(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_report_matches_sql(spark, data_root, folder):
     from tests.oracle import assert_matches_sql
 
-    assert_matches_sql(plans.booking_warehouse_load(spark, sf01), sf01, plans.BOOKING_WAREHOUSE_LOAD_SQL)
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(plans.booking_warehouse_load(spark, d), d, plans.BOOKING_WAREHOUSE_LOAD_SQL)
