@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 # The directory name Spark gives a NULL (or empty) partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Tables this process created; only these may have their contents replaced.
+_created_here: set[str] = set()
+
+
+def _remember(df: DataFrame, table: str) -> None:
+    if not df.sparkSession.catalog.tableExists(table):
+        _created_here.add(table)
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Creates ``database`` at ``location`` unless it exists."""
@@ -25,6 +33,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 def load_table(df: DataFrame, table: str) -> None:
     """Appends ``df`` to ``table``, creating the table if absent. Loading twice doubles
     the rows, as appending a file to a table does."""
+    _remember(df, table)
     df.write.mode("append").format("parquet").saveAsTable(table)
 
 
@@ -59,6 +68,7 @@ def partitioned_insert(df: DataFrame, table: str, by: Sequence[str], spread: int
     writes the same rows).
     """
     cols = list(by)
+    _remember(df, table)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in cols]
     if spread > 1:
@@ -77,8 +87,12 @@ def bucketed_overwrite(df: DataFrame, table: str, by: str = "client_id", n: int
 
     Repartitioning with the same hash and count as the buckets gives one file per bucket.
     Later aggregates and joins on ``by`` read the table through the catalog and need no
-    shuffle.
+    shuffle. Only a table this process created can be replaced; replacing any other
+    existing table is refused, since its files would be deleted.
     """
+    if df.sparkSession.catalog.tableExists(table) and table not in _created_here:
+        raise ValueError(f"{table} exists and was not created here; drop it explicitly to replace it")
+    _remember(df, table)
     (
         df.repartition(n, by)
         .write.mode("overwrite")

@@ -82,3 +82,16 @@ def test_load_report_matches_sql(spark, data_root, folder):
 
     d = f"{data_root}/{folder}"
     assert_matches_sql(plans.booking_warehouse_load(spark, d), d, plans.BOOKING_WAREHOUSE_LOAD_SQL)
+
+
+def test_bucketed_overwrite_replaces_only_its_own_tables(spark, scratch):
+    from tessera.sources import warehouse
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS buckettest LOCATION '{scratch}/db'")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "client_id bigint, v string")
+    warehouse.bucketed_overwrite(df, "buckettest.mine", "client_id", 2)
+    warehouse.bucketed_overwrite(df.limit(1), "buckettest.mine", "client_id", 2)
+    assert spark.table("buckettest.mine").count() == 1
+    spark.sql("CREATE TABLE buckettest.other (client_id bigint, v string) USING parquet")
+    with pytest.raises(ValueError):
+        warehouse.bucketed_overwrite(df, "buckettest.other", "client_id", 2)
