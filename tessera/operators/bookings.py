@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import decimal_or_null, iso_date_or_null
+from tessera.operators.joins import dimension_join, hot_keys
 
 
 def typed_reservations(raw: DataFrame) -> DataFrame:
@@ -54,12 +55,18 @@ def reservation_details(
     """Each reservation with its client and hotel names (inner joins on both keys).
 
     Guests are distinct whole rows, so a client id with two different guest rows gives
-    a row for each pairing.
+    a row for each pairing. Each dimension is broadcast when its estimated size allows;
+    otherwise clients and hotels holding a large share of the bookings are salted
+    (``dimension_join``), with the hot sets found on the reservations' key columns, so
+    no join puts all of a hot key's bookings in one task.
     """
     typed = typed_reservations(reservations)
+    clients = guests.distinct().select("client_id", "client_name")
+    with_client = dimension_join(typed, clients, "client_id", hot=hot_keys(reservations, "client_id"))
     return (
-        typed.join(guests.distinct().select("client_id", "client_name"), "client_id")
-        .join(hotels.select("hotel_id", "hotel_name"), "hotel_id")
+        dimension_join(
+            with_client, hotels.select("hotel_id", "hotel_name"), "hotel_id", hot=hot_keys(reservations, "hotel_id")
+        )
         .select(
             "reservation_id",
             "client_id",
