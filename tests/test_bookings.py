@@ -70,3 +70,17 @@ def test_edge_rows(spark):
     assert sorted(r.reservation_id for r in details) == [100, 101, 101, 104, 104]
     assert {tuple(r) for r in ops.clients_of_top_hotels(guests, res, hotels, 4).collect()} == {(1, "Ann"), (3, "Cy")}
     assert {r.client_id: r.hotels for r in ops.hotels_per_client(res, guests, hotels).collect()} == {1: "Le Nord", 2: "Le Nord", 3: "Le Nord"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reservation_details_salted_path(spark, data_root, folder):
+    from tests.oracle import assert_matches_sql
+
+    d = f"{data_root}/{folder}"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = plans.reservation_details(spark, d)
+        assert "_salt" in df._jdf.queryExecution().executedPlan().toString()
+        assert_matches_sql(df, d, plans.RESERVATION_DETAILS_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
