@@ -116,19 +116,23 @@ def clients_over_nights(
 def hotels_per_client(
     reservations: DataFrame, guests: DataFrame, hotels: DataFrame
 ) -> DataFrame:
-    """Per client, the distinct names of the hotels booked, sorted and joined by ``,``."""
+    """Per client, the distinct names of the hotels booked, sorted and joined by ``,``.
+
+    Distinct (client, hotel) pairs are formed first; the name lookups are dimension
+    joins (broadcast within the size limit, salted on hot keys beyond it).
+    """
     pairs = (
         reservations.where(F.col("client_id").isNotNull())
         .select("client_id", "hotel_id")
         .distinct()
     )
     names = (
-        pairs.join(hotels.select("hotel_id", "hotel_name"), "hotel_id")
+        dimension_join(pairs, hotels.select("hotel_id", "hotel_name"), "hotel_id")
         .select("client_id", "hotel_name")
         .distinct()
     )
     return (
-        names.join(distinct_guests(guests), "client_id")
+        dimension_join(names, distinct_guests(guests), "client_id")
         .groupBy("client_id", "client_name")
         .agg(F.array_join(F.array_sort(F.collect_set("hotel_name")), ",").alias("hotels"))
     )
