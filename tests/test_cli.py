@@ -25,3 +25,13 @@ def test_file_commands(spark, scratch):
         f.write("k1,2012-01-01,1.5\nk2,,x,extra\n")
     assert main(["import-cells", f"{scratch}/cells.csv", "ROW_KEY,cf:date,cf:price", "--out", f"{scratch}/cells"]) == 0
     assert sorted((r.row_key, r.qualifier) for r in spark.read.parquet(f"{scratch}/cells").collect()) == [("k1", "date"), ("k1", "price")]
+
+
+def test_every_registered_job_runs_on_the_smallest_sample(spark, data_root):
+    failures = []
+    for name, job in sorted(JOBS.items()):
+        try:
+            job(spark, f"{data_root}/sf0.001").write.format("noop").mode("overwrite").save()
+        except Exception as e:  # report every failing job together
+            failures.append(f"{name}: {str(e)[:200]}")
+    assert not failures, "\n".join(failures)
