@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,14 @@ def test_partition_filter_prunes(spark, odd):
     q = spark.table(f"{db}.reservations_by_start").where(F.col("start_date") == F.lit("2024-03-01").cast("date"))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(start_date" in plan
+    paris = spark.table(f"{db}.hotels").where(F.col("city") == "Paris")
+    plan = re.sub(r"#\d+L?", "", paris._jdf.queryExecution().executedPlan().toString())
+    assert "PartitionFilters: [isnotnull(city), (city = Paris)]" in plan
+    want = read_table(spark, odd, "hotels").where(F.col("city") == "Paris").count()
+    assert paris.count() == want
+    # Only the Paris folder is read.
+    files = {f.split("/")[-2] for f in paris.inputFiles()}
+    assert files == {"city=Paris"}
 
 
 def test_bucketed_counts_need_no_shuffle_before_sort(spark, sf01):
