@@ -2,6 +2,7 @@
 
     python -m tessera list
     python -m tessera run revenue_by_city /data/tables [--out /data/out/revenue] [--show 20]
+    python -m tessera run hotels_in_city /data/tables --param city=Lyon
     python -m tessera word-count /data/books /data/out/word_counts
     python -m tessera inventory /data/books
     python -m tessera relay /data/incoming /data/work
@@ -30,6 +31,16 @@ def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"tessera-{name}").config("spark.ui.enabled", "false").getOrCreate()
 
 
+def _params(pairs: list[str]) -> dict[str, object]:
+    params: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep:
+            raise SystemExit(f"--param expects NAME=VALUE, got {pair!r}")
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding <table>.parquet datasets")
     run.add_argument("--out", help="write the result here as Parquet (the path must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="a job parameter, such as city=Lyon or above=30 (integers are read as numbers)",
+    )
     wc = sub.add_parser("word-count", help="count the words of text files into word<TAB>count lines")
     wc.add_argument("input")
     wc.add_argument("output", help="output folder; must not exist")
@@ -71,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = _session(args.command if args.command != "run" else args.job)
     if args.command == "run":
-        result = JOBS[args.job](spark, args.data_dir)
+        result = JOBS[args.job](spark, args.data_dir, **_params(args.param))
         if args.out:
             result.write.mode("errorifexists").parquet(args.out)
         else:

@@ -11,6 +11,9 @@ def test_list_and_run(spark, sf01, scratch, capsys):
     out = f"{scratch}/revenue"
     assert main(["run", "revenue_by_city", sf01, "--out", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["revenue_by_city"](spark, sf01).count()
+    over = f"{scratch}/over"
+    assert main(["run", "clients_over_nights", sf01, "--param", "above=30", "--out", over]) == 0
+    assert spark.read.parquet(over).count() == JOBS["clients_over_nights"](spark, sf01, above=30).count()
 
 
 def test_file_commands(spark, scratch):
