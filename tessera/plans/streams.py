@@ -2,7 +2,9 @@
 
 Each job runs its streaming query until it has caught up with the table
 (``availableNow``), with its checkpoint under the session's shared folder, and returns
-what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch.
+what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch;
+``delay`` is how late (in event time) a redelivered record may arrive and still be
+recognised, which bounds the de-duplication state.
 The ``*_SQL`` constants state the final results in DuckDB SQL.
 """
 
@@ -41,37 +43,47 @@ PUBLISHED_RECORDS_SQL = f"SELECT key, value FROM ({_DISTINCT_RECORDS})"
 
 
 def _records(
-    spark: SparkSession, data_dir: str, topic: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str,
+    max_files_per_trigger: int | None = None,
+    delay: str = "1 day",
 ) -> DataFrame:
     """The records of ``topic`` as a stream, redeliveries removed. The topic filter runs
     before de-duplication (a redelivered record is an identical row), so the
     de-duplication state holds only this topic's records."""
     stream = rec.read_parquet_stream(spark, table_path(data_dir, "topic_records"), max_files_per_trigger)
-    return rec.dedupe_records(stream.where(F.col("topic") == F.lit(topic)))
+    return rec.dedupe_records(stream.where(F.col("topic") == F.lit(topic)), delay)
 
 
-def word_event_producer(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def word_event_producer(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, delay: str = "1 day"
+) -> DataFrame:
     """Publishes one word record per word of the text-line records; returns the
     published records."""
     root = fresh_path(spark, "word_events")
-    words = rec.stream_words(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger)))
+    words = rec.stream_words(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger, delay)))
     ch.publish_stream(words, f"{root}/channel", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(ch.RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/channel").select("key", "value")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, delay: str = "1 day"
+) -> DataFrame:
     """Stateful word count over the text-line records; returns each word's last
     emitted count."""
     root = fresh_path(spark, "word_count_stream")
-    counts = rec.stream_word_count(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger)))
+    counts = rec.stream_word_count(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger, delay)))
     ch.write_updates(counts, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
     return ch.latest_updates(spark, f"{root}/updates", "key")
 
 
-def stream_running_count(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_running_count(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, delay: str = "1 day"
+) -> DataFrame:
     """Per word, the running count emitted for every word-event record."""
     root = fresh_path(spark, "running_count")
-    counts = rec.stream_running_count(rec.word_event_words(_records(spark, data_dir, "word-events", max_files_per_trigger)))
+    counts = rec.stream_running_count(rec.word_event_words(_records(spark, data_dir, "word-events", max_files_per_trigger, delay)))
     (
         counts.writeStream.format("parquet")
         .option("path", f"{root}/out")
