@@ -83,43 +83,53 @@ def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def avg_salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean known salary per department that has employees."""
     return ops.avg_salary_by_department(*_both(spark, data_dir))
 
 
 def headcount_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows per department that has employees."""
     return ops.headcount_by_department(*_both(spark, data_dir))
 
 
 def employees_with_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's name and gender with the department name."""
     return ops.employees_with_department(*_both(spark, data_dir))
 
 
 def top_salary_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department(s) of the best-paid employee."""
     return ops.top_salary_department(*_both(spark, data_dir))
 
 
 def largest_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department(s) with the most employees, ties kept."""
     return ops.largest_department(*_both(spark, data_dir))
 
 
 def departments_without_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments no employee belongs to."""
     employees, departments = _both(spark, data_dir)
     return ops.departments_without_employees(departments, employees)
 
 
 def high_earners(spark: SparkSession, data_dir: str, above: int = 60000) -> DataFrame:
+    """Employees paid strictly more than ``above``."""
     return ops.high_earners(read_table(spark, data_dir, "employees"), above)
 
 
 def employee_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of employee rows."""
     return ops.employee_count(read_table(spark, data_dir, "employees"))
 
 
 def employees_in_city(spark: SparkSession, data_dir: str, pattern: str = "Paris") -> DataFrame:
+    """Employees whose whole trimmed city matches ``pattern``."""
     return ops.employees_in_city(read_table(spark, data_dir, "employees"), pattern)
 
 
 def salary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total known salary per trimmed city."""
     return ops.salary_by_city(read_table(spark, data_dir, "employees"))
 
 

@@ -96,6 +96,7 @@ UNION ALL SELECT 'carrier_log_volume', (SELECT COUNT(*) FROM ({carrier_year_volu
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid flights of the folder's flight table."""
     return ops.valid_flights(read_table(spark, data_dir, "flights"))
 
 
@@ -105,70 +106,87 @@ def read_flights_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFram
 
 
 def valid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights neither cancelled nor diverted."""
     return valid(spark, data_dir)
 
 
 def flight_delay_flags(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Valid flights with the delayed flag and departure hour."""
     return ops.flight_delay_flags(valid(spark, data_dir), minutes)
 
 
 def airport_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights touching each airport (origins and destinations)."""
     return ops.airport_volume(valid(spark, data_dir))
 
 
 def top_airports(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` busiest airports."""
     return ops.top_airports(valid(spark, data_dir), k)
 
 
 def airport_in_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbound, inbound and total valid flights per airport."""
     return ops.airport_in_out(valid(spark, data_dir))
 
 
 def top_airports_by_year(spark: SparkSession, data_dir: str, measure: str = "total", k: int = 20) -> DataFrame:
+    """The ``k`` busiest airports within each year."""
     return ops.top_airports_by_period(valid(spark, data_dir), "year", measure, k)
 
 
 def top_airports_by_month(spark: SparkSession, data_dir: str, measure: str = "total", k: int = 20) -> DataFrame:
+    """The ``k`` busiest airports within each month."""
     return ops.top_airports_by_period(valid(spark, data_dir), "month", measure, k)
 
 
 def top_airports_by_day(spark: SparkSession, data_dir: str, measure: str = "total", k: int = 20) -> DataFrame:
+    """The ``k`` busiest airports within each day."""
     return ops.top_airports_by_period(valid(spark, data_dir), "day", measure, k)
 
 
 def carrier_year_volume(spark: SparkSession, data_dir: str, log_offset: float = 0) -> DataFrame:
+    """Valid flights per carrier and year with a log-scaled volume."""
     return ops.carrier_year_volume(valid(spark, data_dir), log_offset)
 
 
 def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers by mean yearly log volume, with the median."""
     return ops.carrier_ranking(valid(spark, data_dir))
 
 
 def delay_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed share of valid flights per departure hour."""
     return ops.delay_rate(valid(spark, data_dir), ["hour"])
 
 
 def delay_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed share of valid flights per year."""
     return ops.delay_rate(valid(spark, data_dir), ["year"])
 
 
 def delay_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed share of valid flights per month, pooling years."""
     return ops.delay_rate(valid(spark, data_dir), ["month"])
 
 
 def delay_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed share of valid flights per weekday."""
     return ops.delay_rate(valid(spark, data_dir), ["day_of_week"])
 
 
 def delay_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed share of valid flights per calendar day."""
     return ops.delay_rate(valid(spark, data_dir), ["year", "month", "day"])
 
 
 def carrier_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed share per carrier and month, pooling years."""
     return ops.carrier_delay_by_month(valid(spark, data_dir))
 
 
 def route_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid flights per unordered airport pair, most frequent first."""
     return ops.route_frequency(valid(spark, data_dir))
 
 

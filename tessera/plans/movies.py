@@ -37,14 +37,17 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies without header rows, with the release year from the title."""
     return ops.movies_with_year(_movies(spark, data_dir))
 
 
 def movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of movies per release year."""
     return ops.movies_per_year(_movies(spark, data_dir))
 
 
 def movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of movies per pipe-separated genre item."""
     return ops.movies_per_genre(_movies(spark, data_dir))
 
 
@@ -84,18 +87,22 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per packed rating of each converted user."""
     return _ratings(spark, data_dir)
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean rating per user."""
     return ops.user_rating_stats(_ratings(spark, data_dir))
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean rating per movie."""
     return ops.movie_rating_stats(_ratings(spark, data_dir))
 
 
 def top_movies(spark: SparkSession, data_dir: str, min_ratings: int = 20, k: int = 50) -> DataFrame:
+    """Best-rated movies among those with at least ``min_ratings`` ratings."""
     return ops.top_movies(_ratings(spark, data_dir), min_ratings, k)
 
 
