@@ -55,11 +55,11 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.5, m
     return ranked.withColumn("target", F.least("cap", level * F.col("weight"))).drop("cap", "level", "weight")
 
 
-def mixing_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per source: its words, its target, how often every document is taken
+def mixing_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 0, size: Column | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """One row per source: its words (``size``, by default those of ``text``), its target, how often every document is taken
     (``whole``) and below which point one time more (``threshold``)."""
     sized = materialize(
-        docs.select(F.col(source_col).cast("string").alias("source"), _point(F.col(id_col), seed).alias("point"), word_count(F.col(text_col)).alias("size")),
+        docs.select(F.col(source_col).cast("string").alias("source"), _point(F.col(id_col), seed).alias("point"), (word_count(F.col("text")) if size is None else size).alias("size")),
         "sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -96,7 +96,7 @@ def mixing_plan(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     return plan.select("key", "source_size", "target", "whole", "threshold")
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 0, size: Column | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """``docs`` with ``copies``, the number of times that the mix takes each document, and
     ``source_size`` and ``target``, the words of its source and those wanted of it.
 
@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     repeat an id are taken alike. Columns of ``docs`` with the three new names are replaced.
     """
     docs = docs.drop("copies", "source_size", "target", "_source_key")
-    plan = mixing_plan(docs, weights, share, most, seed, id_col, text_col, source_col).withColumnRenamed("key", "_source_key")
+    plan = mixing_plan(docs, weights, share, most, seed, size, id_col, source_col).withColumnRenamed("key", "_source_key")
     joined = dimension_join(docs.withColumn("_source_key", _source_key(F.col(source_col))), plan, "_source_key")
     extra = (_point(F.col(id_col), seed) < F.col("threshold")).cast("long")
     return joined.withColumn("copies", F.col("whole") + extra).select(*docs.columns, "copies", "source_size", "target")

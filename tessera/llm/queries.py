@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, licenses, minhash, mixing, neighbours, quality, sharding, toxicity, url_filter
-from tessera.session import fresh_path
+from tessera.session import fresh_path, materialize
 from tessera.sources.tables import read_table
 
 URL_RULES = [
@@ -52,9 +52,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    size = mixing.word_count(F.col("text"))
-    return mixing.mix_sources(docs, SOURCE_WEIGHTS).select("doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"))
+    docs = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    return mixing.mix_sources(docs, SOURCE_WEIGHTS, size=F.col("size")).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
