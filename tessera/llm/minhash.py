@@ -23,6 +23,8 @@ from tessera.session import materialize
 N_MINIMA = 256
 #: Standard errors by which an estimate may fall short before a pair is given up.
 SLACK = 6
+#: Documents in a block where all pairs of a cluster are compared.
+BLOCK = 1024
 LOW_WORDS = N_MINIMA // 64
 
 
@@ -103,6 +105,13 @@ def _estimate(x: str, y: str):
     return (1 - differ / N_MINIMA - 0.25) / 0.75
 
 
+def _shingle_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``(id, shingles)`` for the documents in ``ids``. The ids are hashed, so texts are
+    shuffled once and never sorted."""
+    wanted = texts.join(ids.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+    return wanted.mapInArrow(_set_batches(size), "id long, shingles array<long>")
+
+
 def _linked(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
     low = signatures.select("id", "low")
@@ -112,14 +121,52 @@ def _linked(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, size: int
         .where(_estimate("low_a", "low_b") >= percent / 100 - SLACK * error).select("a", "b")
     )
     likely = materialize(likely, "pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_set_batches(size), "id long, shingles array<long>")
-    sets = materialize(sets, "shingles")
+    sets = materialize(_shingle_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("id")), size), "shingles")
     both = likely.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _links_between_groups(docs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between documents of one cluster but different components.
+
+    ``docs(id, component, cluster)`` are cut into blocks of about ``BLOCK`` documents, and
+    every two blocks of a cluster are compared in one task, which returns at most one link
+    for each two components. A large cluster is thus spread over many tasks, and its pairs
+    are only ever counted, not written.
+    """
+    blocks = docs.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
+    cut = docs.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
+    cut = cut.join(_shingle_sets(texts, docs, size), "id")
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    tiles = cut.select("id", "component", "cluster", "block", "shingles", other).select(
+        "cluster", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "component", "block", "shingles"
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, components, block, x, y = (tile[c].to_numpy() for c in ("id", "component", "block", "x", "y"))
+        lists = tile["shingles"].combine_chunks()
+        sizes, found = lists.value_lengths().to_numpy(), {}
+        numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        ends = np.cumsum(sizes)
+        marks = np.zeros(len(numbers), bool)
+        right = np.flatnonzero(block == y)
+        flat = np.concatenate([numbers[ends[i] - sizes[i] : ends[i]] for i in right]) if len(right) else numbers[:0]
+        starts = np.cumsum(sizes[right]) - sizes[right]
+        for i in np.flatnonzero(block == x) if len(right) else ():
+            own = numbers[ends[i] - sizes[i] : ends[i]]
+            marks[own] = True
+            common = np.add.reduceat(marks[flat], starts, dtype=np.int64)
+            marks[own] = False
+            near = (100 * common >= percent * (sizes[i] + sizes[right] - common)) & (components[right] != components[i])
+            for j in right[near]:
+                found.setdefault(tuple(sorted((int(components[i]), int(components[j])))), (int(ids[i]), int(ids[j])))
+        a, b = zip(*found.values()) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return tiles.groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -131,8 +178,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows without an id are left out. Other columns of ``docs`` are not read.
 
     Documents with equal sets are one representative from the start, so thousands of copies
-    cost one row. In each bucket all are first compared with the least id; only documents
-    which that leaves in different groups are compared with each other.
+    cost one row. In each bucket all are compared with the one with the least id. Only where
+    that leaves a bucket's documents in different groups, all of these are compared with each
+    other, block by block, so no link between groups is missed.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     rows = band_rows(percent / 100)
@@ -152,13 +200,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(_linked(first, heads, texts, shingle_size, percent), "linked")
     groups = materialize(connected_components(links), "groups")
 
-    placed = members.join(groups, "id", "left").select("bucket", "id", "head", F.coalesce("component", "id").alias("component"))
+    placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    placed = materialize(placed.join(mixed, "bucket", "left_semi").where("id is not null"), "unsettled")
-    x, y = placed.where("id <> head").alias("x"), placed.where("id <> head").alias("y")
-    rest = x.join(y, F.expr("x.bucket = y.bucket and x.id < y.id and x.component <> y.component")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = materialize(_linked(rest, heads, texts, shingle_size, percent), "linked")
-    if more.take(1):
+    unsettled = materialize(placed.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "unsettled")
+    if unsettled.take(1):
+        clusters = connected_components(first)
+        more = materialize(_links_between_groups(unsettled.join(clusters.withColumnRenamed("component", "cluster"), "id"), texts, shingle_size, percent), "linked")
         groups = materialize(connected_components(links.unionByName(more)), "groups")
 
     grouped = same.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
