@@ -22,6 +22,7 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_EXACT_VALUES = _BYTE_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -44,6 +45,14 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def rolling(data: np.ndarray):
+    """A function that hashes ``data[start:end]`` for arrays of starts and ends."""
+    forth, back = _powers_upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_VALUES[data] * forth[: len(data)], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the n + 1 offsets of its texts; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
