@@ -145,12 +145,12 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: list[s
     shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights, model.vectors))
 
     @F.arrow_udf("double")
-    def score(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def score(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = FactorisationMachine(*shared.value)
-        for text, *others in columns:
+        for text, *others in (r.flatten() for r in rows):
             out = np.zeros(len(text))
             for first, index, values, bounds in features(text, others):
                 out[first : first + len(bounds) - 1] = sigmoid(model.logits(index, values, bounds)[0])
             yield pa.array(out)
 
-    return docs.withColumn(score_col, score(F.col(text_col), *[F.col(m) for m in metadata]))
+    return docs.withColumn(score_col, score(F.struct(text_col, *metadata)))

@@ -265,7 +265,9 @@ def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text
     heads = variants.join(open_seeds, "seed").select("head.id", "head.check", F.struct("head.place", "seed", "around").alias("at"))
     heads = heads.groupBy("id", "check").agg(F.collect_list("at").alias("places"))
     contexts = texts.join(heads.hint("shuffle_hash"), ["id", "check"]).select("text", "places").mapInArrow(_context_batches(length), "seed long, around long, left binary, right binary")
-    matches = contexts.repartition("seed").sortWithinPartitions("seed").mapInArrow(_match_batches(length), "seed long, around long, before int, after int")
+    # Sorting is costly for its bytes: a fixed number of tasks, which Spark won't merge.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches = contexts.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(_match_batches(length), "seed long, around long, before int, after int")
 
     # A variant that occurs twice is repeated as a whole; the others as far as they match.
     whole = shared.join(variants.where("n > 1").select("seed", "around"), ["seed", "around"], "left_semi").where(F.col("before") + F.col("after") >= length)
