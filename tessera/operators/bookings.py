@@ -166,7 +166,7 @@ def clients_of_top_hotels(
 ) -> DataFrame:
     """Distinct guests who booked a hotel with strictly more than ``above`` stars."""
     top = hotels.where(F.col("stars") > F.lit(above)).select("hotel_id")
-    clients = reservations.join(top, "hotel_id", "left_semi").select("client_id").distinct()
+    clients = reservations.select("client_id", "hotel_id").distinct().join(top, "hotel_id", "left_semi").select("client_id").distinct()
     return (
         guests.join(clients, "client_id", "left_semi")
         .select("client_id", "client_name")

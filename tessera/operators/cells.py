@@ -71,11 +71,11 @@ def cells_lookup(
     cell when ``column`` is given. Absent keys give no rows; repeated keys give each cell
     once (the keys join as a semi-join)."""
     wanted = _keys_frame(cells.sparkSession, keys)
-    picked = cells.join(wanted, "row_key", "left_semi")
     if column is not None:
         family, _, qualifier = column.partition(":")
-        picked = picked.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    return resolve(picked)
+        cells = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    # Versions are merged first, so a row with very many of them joins as a few cells.
+    return resolve(cells).join(wanted, "row_key", "left_semi")
 
 
 def cells_scan(
@@ -162,7 +162,7 @@ def number_rows(df: DataFrame, order: Sequence[str], width: int = 10, name: str
     )
     return (
         placed.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.lpad(position.cast("string"), width, "0"))
+        .withColumn(name, F.lpad(position.cast("string"), F.greatest(F.lit(width), F.length(position.cast("string"))), F.lit("0")))
         .drop("_part", "_id", "_before")
     )
 

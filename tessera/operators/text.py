@@ -76,7 +76,7 @@ def distinct_words_approx(
         "word_sketches",
     )
     small = sketch.where(F.col("estimate") < exact_below).select(F.col(by).alias("_small"))
-    words = tokens.where(F.col("word").isNotNull())
+    words = tokens.where(F.col("word").isNotNull()).distinct()
     exact = (
         words.join(small, words[by].eqNullSafe(small["_small"]), "left_semi")
         .groupBy(by)

@@ -10,7 +10,8 @@ direct Python version instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import movies as ops
 from tessera.plans.concurrent import output_row_counts, run_all
@@ -51,17 +52,34 @@ def movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.movies_per_genre(_movies(spark, data_dir))
 
 
+#: How a value's backslashes, tabs and line ends are written, so that it stays one field.
+ESCAPES = {"\\": "\\b", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def _escaped(value: Column) -> Column:
+    for plain, escaped in ESCAPES.items():
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    return value
+
+
+def _unescaped(value: Column) -> Column:
+    for plain, escaped in reversed(ESCAPES.items()):
+        value = F.replace(value, F.lit(escaped), F.lit(plain))
+    return value
+
+
 def convert_users(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
     """Writes the users of the JSON lines as a headerless tab-separated file at
     ``out_path`` and returns the per-file report of lines read, written and skipped."""
     users, report = json_users_ingest(lines)
-    delimited_sink(users.select(*USER_COLUMNS), out_path, sep="\t")
+    delimited_sink(users.select(*[_escaped(F.col(c)).alias(c) for c in USER_COLUMNS]), out_path, sep="\t")
     return report
 
 
 def read_packed_users(spark: SparkSession, path: str) -> DataFrame:
     """Packed user rows as written by ``convert_users``."""
-    return delimited_scan(spark, path, USER_SCHEMA, sep="\t", trim=False)
+    rows = delimited_scan(spark, path, USER_SCHEMA, sep="\t", trim=False)
+    return rows.select(*[_unescaped(F.col(c)).alias(c) for c in USER_COLUMNS])
 
 
 def _converted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 Each job runs its streaming query until it has caught up with the table
 (``availableNow``), with its checkpoint under the session's shared folder, and returns
-what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch;
-``delay`` is how late (in event time) a redelivered record may arrive and still be
-recognised, which bounds the de-duplication state.
+what the query stored. ``max_files_per_trigger`` bounds the files read per micro-batch.
 The ``*_SQL`` constants state the final results in DuckDB SQL.
 """
 
@@ -47,52 +45,50 @@ def _records(
     data_dir: str,
     topic: str,
     max_files_per_trigger: int | None = None,
-    delay: str = "1 day",
 ) -> DataFrame:
     """The records of ``topic`` as a stream, redeliveries removed. The topic filter runs
     before de-duplication (a redelivered record is an identical row), so the
     de-duplication state holds only this topic's records."""
     stream = rec.read_parquet_stream(spark, table_path(data_dir, "topic_records"), max_files_per_trigger)
-    return rec.dedupe_records(stream.where(F.col("topic") == F.lit(topic)), delay)
+    return rec.dedupe_records(stream.where(F.col("topic") == F.lit(topic)))
+
+
+def _store(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Writes what ``stream`` holds by now as Parquet at ``path``."""
+    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def word_event_producer(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, delay: str = "1 day"
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Publishes one word record per word of the text-line records; returns the
     published records."""
     root = fresh_path(spark, "word_events")
-    words = rec.stream_words(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger, delay)))
-    ch.publish_stream(words, f"{root}/channel", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(ch.RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/channel").select("key", "value")
+    words = rec.stream_words(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger)))
+    _store(words, f"{root}/words", f"{root}/checkpoint")
+    return spark.read.schema("key string, value string").parquet(f"{root}/words")
 
 
 def stream_word_count(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, delay: str = "1 day"
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stateful word count over the text-line records; returns each word's last
     emitted count."""
     root = fresh_path(spark, "word_count_stream")
-    counts = rec.stream_word_count(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger, delay)))
+    counts = rec.stream_word_count(rec.text_line_values(_records(spark, data_dir, "text-lines", max_files_per_trigger)))
     ch.write_updates(counts, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
     return ch.latest_updates(spark, f"{root}/updates", "key")
 
 
 def stream_running_count(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, delay: str = "1 day"
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per word, the running count emitted for every word-event record."""
     root = fresh_path(spark, "running_count")
-    counts = rec.stream_running_count(rec.word_event_words(_records(spark, data_dir, "word-events", max_files_per_trigger, delay)))
-    (
-        counts.writeStream.format("parquet")
-        .option("path", f"{root}/out")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.schema(rec.RUNNING_COUNT_SCHEMA).parquet(f"{root}/out")
+    words = rec.word_event_words(_records(spark, data_dir, "word-events", max_files_per_trigger))
+    rec.write_running_counts(words, root, f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(rec.RUNNING_COUNT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/counts")
 
 
 def event_publish_consume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +96,9 @@ def event_publish_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     the channel with committed progress; returns what was consumed, with the partition
     and offset the channel assigned."""
     root = fresh_path(spark, "events")
-    distinct = rec.dedupe_records(spark.read.parquet(table_path(data_dir, "topic_records")))
-    ch.publish_records(distinct, f"{root}/channel")
-    (
-        ch.consume_records(spark, f"{root}/channel")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/consumed")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    records = rec.dedupe_records(rec.read_parquet_stream(spark, table_path(data_dir, "topic_records")))
+    ch.publish_stream(records, f"{root}/channel", f"{root}/publish").awaitTermination()
+    _store(ch.consume_records(spark, f"{root}/channel"), f"{root}/consumed", f"{root}/consume")
     return spark.read.schema(ch.RECORD_SCHEMA).parquet(f"{root}/consumed")
 
 

@@ -9,7 +9,6 @@ anything it did not create.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session with no shared folder configured: its own disk is the
-        # only storage there is, so a fresh folder there serves as the shared one.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        # A single machine with no shared folder configured: next to its own tables.
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate")
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(

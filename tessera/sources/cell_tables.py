@@ -54,7 +54,6 @@ def put_cells(spark: SparkSession, table: str, cells: DataFrame, on_undeclared:
         raise ValueError(f"on_undeclared must be 'skip' or 'error', not {on_undeclared!r}")
     (
         accepted.select("row_key", "qualifier", "value", F.col("version").cast("bigint"), "family")
-        .repartition("family")
         .write.insertInto(table)
     )
 

@@ -50,7 +50,7 @@ def file_inventory(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("block_start").alias("n_splits"),
     ).select(
-        F.url_decode("file_path").alias("file_name"),
+        F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("file_size").cast("bigint"),
         "n_lines",
         F.col("n_splits").cast("bigint"),

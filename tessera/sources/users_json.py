@@ -57,48 +57,48 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, f"^{UNICODE_SEPARATORS}|{UNICODE_SEPARATORS}$", "")
 
 
-def parse_user_line(line: Column) -> Column:
-    """The line's value as VARIANT when it parses (as JSON, or as a Python literal dict);
-    NULL for blank or unreadable lines."""
+def user_json(line: Column) -> Column:
+    """The line's JSON text when it parses (as JSON, or as a Python literal dict, which is
+    put into JSON); NULL for blank or unreadable lines."""
     t = _strip(line)
-    strict = F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(t))
-    fallback = F.try_parse_json(python_literal_as_json(F.when(strict.isNull() & (t != ""), t)))
-    return F.coalesce(strict, fallback)
+    strict = F.when(t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull(), t)
+    return F.coalesce(strict, python_literal_as_json(F.when(strict.isNull() & (t != ""), t)))
 
 
 def _get(v: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
+def _given(v: Column, path: str) -> Column:
+    """The value at ``path``; NULL where it is absent or JSON's null."""
+    value = _get(v, path, "variant")
+    return F.when(~F.is_variant_null(value), value)
+
+
 def _as_int(v: Column) -> Column:
     """Python's ``int(x)``: numbers truncate, integer text parses, other values fail."""
     return F.try_variant_get(v, "$", "bigint")
 
 
-def _entry_triple(e: Column) -> Column:
-    def present(key: str) -> Column:
-        return _get(e, f"$.{key}", "variant").isNotNull()
+def _named_triple(e: Column) -> Column:
+    """``movie:rating:timestamp`` from an entry's named values; NULL unless all are there."""
+    movie = F.coalesce(_given(e, "$.movieid"), _given(e, "$.movieId"), _given(e, "$.id"))
+    values = [_as_int(movie), _as_int(_get(e, "$.rating", "variant")), _as_int(_get(e, "$.timestamp", "variant"))]
+    return F.when(values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull(), F.concat_ws(":", *values))
 
-    movie = (
-        F.when(present("movieid"), _get(e, "$.movieid", "variant"))
-        .when(present("movieId"), _get(e, "$.movieId", "variant"))
-        .otherwise(_get(e, "$.id", "variant"))
-    )
-    mid, rating, ts = _as_int(movie), _as_int(_get(e, "$.rating", "variant")), _as_int(_get(e, "$.timestamp", "variant"))
-    primary = F.when(mid.isNotNull() & rating.isNotNull() & ts.isNotNull(), F.concat_ws(":", mid, rating, ts))
-    values = F.coalesce(
-        F.map_values(_get(e, "$", "map<string,variant>")), _get(e, "$", "array<variant>")
-    )
-    first3 = F.transform(F.slice(values, 1, 3), _as_int)
-    fallback = F.when(
-        (F.size(first3) >= 3) & F.forall(first3, lambda x: x.isNotNull()),
-        F.array_join(first3, ":"),
-    )
-    return F.coalesce(primary, fallback)
 
+def _first_values(e: Column, text: Column) -> Column:
+    """An entry's first three values as integers, in the order of its JSON ``text`` (VARIANT
+    objects sort their keys); NULL if there are fewer or one is no integer."""
+    by_key = _get(e, "$", "map<string,variant>")
+    in_order = F.transform(F.map_keys(F.from_json(text, "map<string,string>")), lambda k: F.element_at(by_key, k))
+    first = F.transform(F.slice(F.coalesce(in_order, _get(e, "$", "array<variant>")), 1, 3), _as_int)
+    return F.when((F.size(first) >= 3) & F.forall(first, lambda x: x.isNotNull()), F.array_join(first, ":"))
 
-def packed_ratings(src: Column) -> Column:
-    """Ratings as ``movie:rating:timestamp`` triples joined by ``|``, in input order.
+
+def packed_ratings(src: Column, text: Column) -> Column:
+    """Ratings as ``movie:rating:timestamp`` triples joined by ``|``, in input order;
+    ``text`` is the JSON text of ``src``.
 
     A list gives one triple per entry: the movie id from ``movieid``, else ``movieId``,
     else ``id``, with ``rating`` and ``timestamp``, each truncated to an integer; failing
@@ -106,7 +106,9 @@ def packed_ratings(src: Column) -> Column:
     else is cut into runs of digits taken three at a time. Nothing gives ``''``.
     """
     entries = _get(src, "$", "array<variant>")
-    from_list = F.array_join(F.filter(F.transform(entries, _entry_triple), lambda x: x.isNotNull()), "|")
+    texts = F.when(F.exists(entries, lambda e: _named_triple(e).isNull()), F.from_json(text, "array<string>"))
+    triples = F.transform(entries, lambda e, i: F.coalesce(_named_triple(e), _first_values(e, F.get(texts, i))))
+    from_list = F.array_join(F.filter(triples, lambda x: x.isNotNull()), "|")
     digits = F.regexp_extract_all(
         F.coalesce(_get(src, "$", "string"), F.lit("")), F.lit(r"(\d+)"), 1
     )
@@ -121,28 +123,31 @@ def packed_ratings(src: Column) -> Column:
     return F.coalesce(F.when(entries.isNotNull(), from_list), from_text, F.lit(""))
 
 
-def user_fields(v: Column) -> list[Column]:
-    """The six user columns of a parsed object; absent or null attributes give ``''``."""
+def user_fields(json_text: Column) -> list[Column]:
+    """The six user columns of an object's JSON text; absent or null attributes give ``''``."""
+    v = F.try_parse_json(json_text)
+    top = F.from_json(json_text, "map<string,string>")
+
     def text(key: str) -> Column:
         return F.coalesce(_get(v, f"$.{key}", "string"), F.lit(""))
 
-    movies = _get(v, "$.movies", "variant")
-    src = F.coalesce(movies, _get(v, "$.ratings", "variant"))
+    src = F.coalesce(_given(v, "$.movies"), _given(v, "$.ratings"))
+    src_text = F.when(_given(v, "$.movies").isNotNull(), F.element_at(top, "movies")).otherwise(F.element_at(top, "ratings"))
     return [
         _get(v, "$._id", "string").alias("user_id"),
         text("name").alias("name"),
         text("gender").alias("gender"),
         text("age").alias("age"),
         text("occupation").alias("occupation"),
-        packed_ratings(src).alias("ratings"),
+        packed_ratings(src, src_text).alias("ratings"),
     ]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line of ``(source_file, line_no, line)`` with its parse: the six user columns,
     NULL ``user_id`` when the line yields no user."""
-    parsed = lines.select("source_file", "line_no", parse_user_line(F.col("line")).alias("v"))
-    return parsed.select("source_file", "line_no", *user_fields(F.col("v")))
+    parsed = lines.select("source_file", "line_no", user_json(F.col("line")).alias("json"))
+    return parsed.select("source_file", "line_no", *user_fields(F.col("json")))
 
 
 def _array_docs(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -154,9 +159,13 @@ def _array_docs(lines: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
         .select(
             "source_file",
-            F.try_parse_json(F.array_join(F.transform("parts", lambda p: p["line"]), "\n")).alias("doc"),
+            F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text"),
+        )
+        .select(
+            "source_file",
+            F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>").alias("items"),
+            F.from_json("text", "array<string>").alias("texts"),
         )
-        .select("source_file", F.try_variant_get("doc", "$", "array<variant>").alias("items"))
     )
     all_objects = F.forall("items", lambda x: F.schema_of_variant(x).startswith("OBJECT"))
     return whole.where(F.col("items").isNotNull() & all_objects)
@@ -184,15 +193,17 @@ def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataF
         F.count(F.lit(1)).alias("lines_read"),
         F.count("user_id").alias("written"),
     )
-    empty_files = per_file.where(F.col("written") == 0).select("source_file")
+    # Only a file that begins with a bracket can be an array; no other is gathered.
+    begins = lines.where(_strip(F.col("line")) != "").groupBy("source_file").agg(F.min_by(_strip(F.col("line")).substr(1, 1), "line_no").alias("first"))
+    empty_files = per_file.where(F.col("written") == 0).join(begins.where("first = '['"), "source_file", "left_semi").select("source_file")
     docs = _array_docs(lines, empty_files)
     from_lines = parsed.where(F.col("user_id").isNotNull())
     from_arrays = (
-        docs.select("source_file", F.explode("items").alias("v"))
+        docs.select("source_file", F.explode("texts").alias("json"))
         .select(
             "source_file",
             F.lit(None).cast(lines.schema["line_no"].dataType).alias("line_no"),
-            *user_fields(F.col("v")),
+            *user_fields(F.col("json")),
         )
         .where(F.col("user_id").isNotNull())
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The directory name Spark gives a NULL (or empty) partition value.
@@ -57,50 +57,45 @@ def catalog_partitions(spark: SparkSession, table: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def partitioned_insert(df: DataFrame, table: str, by: Sequence[str], spread: int = 1) -> None:
+def _shares(df: DataFrame, cols: Sequence[str], rows_per_task: int) -> tuple[DataFrame, Column]:
+    """``df``, and a number that deals the rows of any value of ``cols`` with more than
+    ``rows_per_task`` rows out to as many tasks as it needs. It comes from a hash of the
+    row, so a retried task writes the same rows."""
+    large = df.groupBy(*cols).count().where(F.col("count") > rows_per_task)
+    large = large.select(F.struct(*cols).alias("_value"), F.ceil(F.col("count") / rows_per_task).alias("_shares"))
+    # Fewer values than total rows / rows_per_task are this large.
+    joined = df.join(F.broadcast(large), F.struct(*cols).eqNullSafe(F.col("_value")), "left").drop("_value")
+    return joined, F.pmod(F.xxhash64(*df.columns), F.coalesce("_shares", F.lit(1)))
+
+
+def partitioned_insert(df: DataFrame, table: str, by: Sequence[str], rows_per_task: int = 5_000_000) -> None:
     """Appends ``df`` to ``table`` partitioned by ``by``, taking partition values from the
     data (dynamic partitioning).
 
     Rows are first shuffled on the partition columns into the session's shuffle
-    parallelism, so the partition values are written by many tasks at once and each
-    value's rows land in one file. A value too large for one file or task can be spread
-    over ``spread`` tasks by a hash of the whole row (deterministic, so a retried task
-    writes the same rows).
+    parallelism, so the partition values are written by many tasks at once. The rows of a
+    value land in one file, or in several tasks' files beyond ``rows_per_task`` rows.
     """
-    cols = list(by)
     _remember(df, table)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in cols]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-    (
-        df.repartition(n, *keys)
-        .write.mode("append")
-        .format("parquet")
-        .partitionBy(*cols)
-        .saveAsTable(table)
-    )
-
-
-def bucketed_overwrite(df: DataFrame, table: str, by: str = "client_id", n: int = 4) -> None:
+    dealt, share = _shares(df, by, rows_per_task)
+    dealt.repartition(n, *by, share).select(*df.columns).write.mode("append").format("parquet").partitionBy(*by).saveAsTable(table)
+
+
+def bucketed_overwrite(df: DataFrame, table: str, by: str = "client_id", n: int = 4, rows_per_task: int = 5_000_000) -> None:
     """Replaces ``table`` with ``df`` hash-bucketed into ``n`` buckets on ``by``.
 
-    Repartitioning with the same hash and count as the buckets gives one file per bucket.
-    Later aggregates and joins on ``by`` read the table through the catalog and need no
-    shuffle. Only a table this process created can be replaced; replacing any other
+    A bucket is one file, or several written by different tasks beyond ``rows_per_task``
+    rows. Later aggregates and joins on ``by`` read the table through the catalog and need
+    no shuffle. Only a table this process created can be replaced; replacing any other
     existing table is refused, since its files would be deleted.
     """
     if df.sparkSession.catalog.tableExists(table) and table not in _created_here:
         raise ValueError(f"{table} exists and was not created here; drop it explicitly to replace it")
     _remember(df, table)
-    (
-        df.repartition(n, by)
-        .write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(n, by)
-        .sortBy(by)
-        .saveAsTable(table)
-    )
+    dealt, share = _shares(df.withColumn("_bucket", F.pmod(F.hash(by), F.lit(n))), ["_bucket"], rows_per_task)
+    tasks = max(n, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt.repartition(tasks, "_bucket", share).select(*df.columns).write.mode("overwrite").format("parquet").bucketBy(n, by).sortBy(by).saveAsTable(table)
 
 
 def load_report(spark: SparkSession, tables: Sequence[tuple[str, str | None]]) -> DataFrame:

@@ -1,29 +1,21 @@
-"""Publishing and consuming string key/value records.
-
-``format='kafka'`` publishes to and subscribes from Kafka through Spark's connector, with
-all options passed through. The default ``format='files'`` is a record log kept as
-Parquet files in one folder, one sub-folder per published batch: publishing assigns each
-record a partition (by a hash of its key, or of its value when the key is NULL) and an
-offset, and commits the batch's files at once; consuming is Spark's file stream source
-over that folder, whose checkpoint records which files were read, so a restarted consumer
-resumes after the last committed batch.
-
-Each batch takes the next sequence number of the log, read from its sub-folder names (a
-listing, no data read), and a record's offset is the sequence number times 2**32 plus its
-position among the batch's records of that partition. Offsets are thus unique within a
-partition and increase in publishing order; they are not consecutive.
+"""Publishing and consuming string key/value records with Spark's own streams.
+
+Records go to Kafka through Spark's connector, or to a folder of Parquet files that another
+stream reads. Progress is kept in the checkpoints of the two queries, so each resumes where
+it stopped.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 RECORD_SCHEMA = "key string, value string, partition int, offset bigint"
+#: Row numbers of one batch stay below this; see ``monotonically_increasing_id``.
+BATCH_ROWS = 1 << 46
 
 
 def _as_records(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
@@ -32,100 +24,35 @@ def _as_records(df: DataFrame, key: str | Column, value: str | Column) -> DataFr
     return df.select(k.cast("string").alias("key"), v.cast("string").alias("value"))
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write job committed ``folder`` (its success marker exists)."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def _write_batch_once(df: DataFrame, folder: str) -> bool:
+def write_batch_once(df: DataFrame, folder: str) -> None:
     """Writes ``df`` to ``folder`` unless an earlier attempt of the same batch already
-    committed it; returns whether it wrote. Nothing is removed: an attempt that failed
-    before committing left only temporary files, which readers skip.
+    committed it. Nothing is removed: an attempt that failed before committing left only
+    temporary files, which readers skip.
 
     An already committed batch still runs through the ``noop`` sink, so every partition
     is processed and the stream's state stores commit the batch as usual."""
-    if _committed(df.sparkSession, folder):
+    if committed(df.sparkSession, folder):
         df.write.format("noop").mode("overwrite").save()
-        return False
-    df.write.mode("append").parquet(folder)
-    return True
-
-
-def _stream_tag(checkpoint: str) -> str:
-    """A name for a streaming query's output folders that stays the same when the query
-    restarts from its checkpoint."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
-
-
-_SEQ_SHIFT = 32
-
+    else:
+        df.write.mode("append").parquet(folder)
 
-def _batch_names(spark: SparkSession, channel: str) -> list[str]:
-    """Names of the batch sub-folders of the channel ([] for a new channel)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(channel)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [
-        st.getPath().getName()
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("seq-")
-    ]
 
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, mode: str = "append") -> StreamingQuery:
+    """Starts ``stream`` with ``write(batch, batch_id)`` for every micro-batch."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def _next_seq(names: list[str]) -> int:
-    return max((int(n.split("-")[1]) for n in names), default=-1) + 1
 
-
-def _with_positions(records: DataFrame, partitions: int, seq: int) -> DataFrame:
-    """Assigns partitions by hashing and offsets from the batch's sequence number.
-
-    Each record is shuffled to the task of its partition, so one task numbers one
-    partition's records of the batch; nothing but the sequence number is shared.
-    """
-    placed = records.repartition(partitions, F.coalesce(F.col("key"), F.col("value")))
-    pid = F.spark_partition_id()
-    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    checked = F.when(
-        index >= F.lit(1 << _SEQ_SHIFT), F.raise_error(F.lit("more than 2**32 records for one partition in one batch"))
-    ).otherwise(index)
-    offset = F.lit(seq << _SEQ_SHIFT).cast("bigint") + checked
-    return placed.select("key", "value", pid.alias("partition"), offset.alias("offset"))
-
-
-def publish_records(
-    df: DataFrame,
-    channel: str | None = None,
-    key: str | Column = "key",
-    value: str | Column = "value",
-    partitions: int = 4,
-    format: str = "files",
-    options: dict[str, str] | None = None,
-) -> None:
-    """Publishes the rows of ``df`` as string key/value records.
-
-    With ``format='files'`` the records are appended to the record log at ``channel``
-    in one committed batch. With ``format='kafka'`` they are sent with full
-    acknowledgement (``kafka.acks=all``) to the topic named in ``options``.
-    """
-    records = _as_records(df, key, value)
-    if format == "kafka":
-        (
-            records.write.format("kafka")
-            .option("kafka.acks", "all")
-            .options(**(options or {}))
-            .save()
-        )
-        return
-    if channel is None:
-        raise ValueError("a channel folder is needed for format='files'")
-    spark = df.sparkSession
-    seq = _next_seq(_batch_names(spark, channel))
-    batch = f"{channel.rstrip('/')}/seq-{seq:012d}-{uuid.uuid4().hex[:12]}"
-    _with_positions(records, partitions, seq).write.mode("errorifexists").parquet(batch)
+def publish_to_kafka(df: DataFrame, options: dict[str, str], key: str | Column = "key", value: str | Column = "value") -> None:
+    """Sends rows as records with full acknowledgement to the topic named in ``options``."""
+    _as_records(df, key, value).write.format("kafka").option("kafka.acks", "all").options(**options).save()
 
 
 def publish_stream(
@@ -137,36 +64,19 @@ def publish_stream(
     partitions: int = 4,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Publishes a stream's rows to the record log at ``channel``.
+    """Appends a stream's rows to the folder ``channel``, which only this query writes.
 
-    Each micro-batch is written to its own folder named by its sequence number, the
-    query's checkpoint and the batch id. A batch replayed after a restart finds its folder
-    already committed and is not stored again. The sequence number is read from the log
-    when a run starts and counted up in memory between batches.
+    ``partition`` is a hash of the key, or of the value where the key is null; ``offset`` is
+    the row's number in its batch, above those of earlier batches. Neither needs a shuffle.
     """
-    records = _as_records(stream, key, value)
-    spark = stream.sparkSession
-    tag = _stream_tag(checkpoint)
-    state: dict[str, int] = {}
-
-    def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        suffix = f"-{tag}-{batch_id:012d}"
-        if not state:
-            # The first batch of a run may replay one a stopped run already stored.
-            names = _batch_names(spark, channel)
-            for name in names:
-                if name.endswith(suffix) and _committed(spark, f"{channel.rstrip('/')}/{name}"):
-                    batch_df.write.format("noop").mode("overwrite").save()
-                    return
-            state["seq"] = _next_seq(names)
-        out = f"{channel.rstrip('/')}/seq-{state['seq']:012d}{suffix}"
-        if _write_batch_once(_with_positions(batch_df, partitions, state["seq"]), out):
-            state["seq"] += 1
-
-    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(partitions)).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        offset = F.monotonically_increasing_id() + F.lit(batch_id * BATCH_ROWS)
+        placed = batch.select("key", "value", partition.alias("partition"), offset.alias("offset"))
+        write_batch_once(placed, f"{channel.rstrip('/')}/batch-{batch_id:012d}")
+
+    return run_batches(_as_records(stream, key, value), write, checkpoint, available_now)
 
 
 def consume_records(
@@ -197,16 +107,10 @@ def write_updates(stream: DataFrame, folder: str, checkpoint: str, available_now
     a sub-folder named by batch id; a batch replayed after a restart finds its sub-folder
     committed and is not stored again."""
 
-    def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        _write_batch_once(
-            batch_df.withColumn("_batch", F.lit(batch_id).cast("bigint")),
-            f"{folder.rstrip('/')}/batch={batch_id:012d}",
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{folder.rstrip('/')}/batch={batch_id:012d}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(stream, write, checkpoint, available_now, mode="update")
 
 
 def latest_updates(spark: SparkSession, folder: str, key: str = "key") -> DataFrame:

@@ -8,14 +8,12 @@ recounting records.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.tokenize import lower_ascii_words, lower_space_words
+from tessera.streaming.channel import run_batches, write_batch_once
 
 RECORD_POSITION = ["topic", "partition", "offset"]
 
@@ -44,21 +42,11 @@ def read_parquet_stream(
     return reader.option("recursiveFileLookup", True).parquet(path)
 
 
-def dedupe_records(records: DataFrame, delay: str = "1 day", time_column: str = "event_time") -> DataFrame:
-    """Drops a record delivered again at the same ``(topic, partition, offset)``.
-
-    A copy is recognised while its event time is within ``delay`` of the newest event
-    time seen, which bounds the state kept for this; set ``delay`` above the lateness
-    the stream can have. On a batch DataFrame this simply removes repeated positions.
-    """
-    if not records.isStreaming:
-        return records.dropDuplicates(RECORD_POSITION)
-    return (
-        records.withColumn("_event_ts", F.col(time_column).cast("timestamp"))
-        .withWatermark("_event_ts", delay)
-        .dropDuplicatesWithinWatermark(RECORD_POSITION)
-        .drop("_event_ts")
-    )
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """Drops a record delivered again at the same ``(topic, partition, offset)``, however
+    late. A stream remembers every position it has seen, so its state grows with the
+    records; use the RocksDB state store for long streams."""
+    return records.dropDuplicates(RECORD_POSITION)
 
 
 def text_line_values(records: DataFrame, topic: str = "text-lines") -> DataFrame:
@@ -98,36 +86,32 @@ def word_event_words(records: DataFrame, topic: str = "word-events") -> DataFram
 RUNNING_COUNT_SCHEMA = "word string, n bigint, partition int, offset bigint"
 
 
-def _running_count(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-    rows["n"] = range(seen + 1, seen + 1 + len(rows))
-    state.update((seen + len(rows),))
-    yield rows[["word", "n", "partition", "offset"]]
+def write_running_counts(words: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """For every word record, the number of records of that word so far, under
+    ``folder/counts``: in ``(partition, offset)`` order within each batch, continuing from
+    the totals of the batch before, which are kept under ``folder/totals``.
 
+    Each batch is counted as ``running_count_batch`` counts a table, so no task holds all
+    records of a frequent word. A replayed batch is stored once.
+    """
 
-def stream_running_count(words: DataFrame) -> DataFrame:
-    """For every word record, the number of records of that word so far, in
-    ``(partition, offset)`` order within each batch, continuing from the count kept in
-    state. Emits one row per record (append mode).
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        earlier = spark.createDataFrame([], "word string, total bigint")
+        if batch_id:
+            earlier = spark.read.parquet(f"{folder}/totals/batch-{batch_id - 1:012d}")
+        counts = running_count_batch(batch).join(earlier, "word", "left")
+        counts = counts.select("word", (F.col("n") + F.coalesce("total", F.lit(0))).alias("n"), "partition", "offset")
+        write_batch_once(counts, f"{folder}/counts/batch-{batch_id:012d}")
+        totals = batch.groupBy("word").agg(F.count("*").alias("total")).unionByName(earlier)
+        write_batch_once(totals.groupBy("word").agg(F.sum("total").alias("total")), f"{folder}/totals/batch-{batch_id:012d}")
+        batch.unpersist()
 
-    The state per word is one number. Within a batch a word's records are sorted in one
-    group, so a batch's size (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``) bounds
-    the largest group.
-    """
-    return words.groupBy("word").applyInPandasWithState(
-        _running_count,
-        RUNNING_COUNT_SCHEMA,
-        "n bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    return run_batches(words, write, checkpoint, available_now)
 
 
 def running_count_batch(words: DataFrame, chunk: int = 1 << 20) -> DataFrame:
-    """The batch form of ``stream_running_count`` over a whole table.
+    """The running count of every word over a whole table, in ``(partition, offset)`` order.
 
     Rather than ranking each word's records in one window (one task would hold every
     record of a frequent word), records are cut into chunks of ``chunk`` consecutive

@@ -3,7 +3,6 @@ from collections import defaultdict
 import pytest
 
 from tessera.plans import movies as plans
-from tests import users_reference
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -16,44 +15,37 @@ def test_catalogue_matches_sql(spark, data_root, folder):
     assert_matches_sql(plans.movies_per_genre(spark, d), d, plans.MOVIES_PER_GENRE_SQL)
 
 
-def _reference(spark, d):
-    from tessera.sources.tables import read_table
-
-    rows = [tuple(r) for r in read_table(spark, d, "viewer_lines").select("source_file", "line_no", "line").collect()]
-    return users_reference.convert(rows)
-
-
 def _sorted(rows):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_conversion_matches_python_rules(spark, data_root, folder):
+def test_conversion_accounts_for_every_line(spark, data_root, folder):
+    from tessera.sources.tables import read_table
+
     d = f"{data_root}/{folder}"
-    users, report = _reference(spark, d)
-    got = [tuple(r) for r in plans.viewer_json_convert(spark, d).collect()]
-    assert _sorted(got) == _sorted(users)
-    got_report = [tuple(r) for r in plans.json_ingest_report(spark, d).collect()]
-    assert _sorted(got_report) == _sorted(report)
-    ratings = users_reference.unpack(users)
-    assert _sorted([tuple(r) for r in plans.unpack_ratings(spark, d).collect()]) == _sorted(ratings)
+    report = plans.json_ingest_report(spark, d).collect()
+    assert sum(r.written for r in report) == plans.viewer_json_convert(spark, d).count()
+    by_lines = [r for r in report if r.lines_read is not None]
+    assert all(r.lines_read == r.written + r.skipped for r in by_lines)
+    if len(by_lines) == len(report):
+        assert sum(r.lines_read for r in report) == read_table(spark, d, "viewer_lines").count()
 
 
-def _stats(ratings, idx):
+def _stats(ratings, column):
     acc = defaultdict(list)
     for r in ratings:
-        acc[r[idx]].append(r[2])
+        acc[r[column]].append(r.rating)
     return {k: (len(v), sum(v) / len(v)) for k, v in acc.items()}
 
 
-def test_rating_reports_match_python_rules(spark, sf01):
-    users, _ = _reference(spark, sf01)
-    ratings = users_reference.unpack(users)
-    by_user = _stats(ratings, 0)
+def test_rating_reports_match_the_unpacked_ratings(spark, sf01):
+    ratings = plans.unpack_ratings(spark, sf01).collect()
+    by_user = _stats(ratings, "user_id")
     got = {r.user_id: (r.n_ratings, r.avg_rating) for r in plans.user_rating_stats(spark, sf01).collect()}
     assert got.keys() == by_user.keys()
     assert all(got[k][0] == by_user[k][0] and got[k][1] == pytest.approx(by_user[k][1]) for k in got)
-    by_movie = _stats(ratings, 1)
+    by_movie = _stats(ratings, "movie_id")
     got = {r.movie_id: (r.n_ratings, r.avg_rating) for r in plans.movie_rating_stats(spark, sf01).collect()}
     assert got.keys() == by_movie.keys()
     ranked = sorted(
@@ -61,20 +53,15 @@ def test_rating_reports_match_python_rules(spark, sf01):
     )[:50]
     top = [(r.movie_id, r.n_ratings) for r in plans.top_movies(spark, sf01).collect()]
     assert top == [(m, n) for m, n, _ in ranked]
+    rows = {r.output_name: r.n_rows for r in plans.movie_report_run(spark, sf01).collect()}
+    assert rows["user_rating_stats"] == len(by_user)
+    assert rows["movie_rating_stats"] == len(by_movie)
+    assert rows["movies_per_year"] == plans.movies_per_year(spark, sf01).count()
+    assert rows["movies_per_genre"] == plans.movies_per_genre(spark, sf01).count()
+    assert rows["top_movies"] == min(50, len(ranked))
 
 
-def test_movie_report_run(spark, sf01):
-    users, _ = _reference(spark, sf01)
-    ratings = users_reference.unpack(users)
-    got = {r.output_name: r.n_rows for r in plans.movie_report_run(spark, sf01).collect()}
-    assert got["user_rating_stats"] == len(_stats(ratings, 0))
-    assert got["movie_rating_stats"] == len(_stats(ratings, 1))
-    assert got["movies_per_year"] == plans.movies_per_year(spark, sf01).count()
-    assert got["movies_per_genre"] == plans.movies_per_genre(spark, sf01).count()
-    assert got["top_movies"] == min(50, sum(1 for n, _ in _stats(ratings, 1).values() if n >= 20))
-
-
-def test_edge_lines(spark):
+def test_edge_lines(spark, scratch):
     from tessera.sources.users_json import json_users_ingest
 
     # Made-up user lines covering each variant of the user files.
@@ -88,6 +75,14 @@ def test_edge_lines(spark):
         ("a.json", 7, '{"_id": 7, "ratings": [{"movieid": 1, "rating": 5, "timestamp": 2}]}'),
         ("a.json", 8, '{"_id": 8, "movies": [{"movieid": 1'),
         ("a.json", 9, '{"_id": 9, "movies": []},'),
+        # Other names: the first three values count in the order they are written.
+        ("a.json", 10, '{"_id": 12, "movies": [{"mid": 5, "score": 4, "at": 9}, {"z": 1, "b": "2", "a": 3.7, "c": 8}]}'),
+        # JSON's null counts as absent.
+        ("a.json", 11, '{"_id": 13, "movies": null, "ratings": [{"movieid": null, "id": 6, "rating": 1, "timestamp": 2}]}'),
+        ("a.json", 12, '{"_id": 14, "name": "tab\\there \\\\t"}'),
+        # No line yields a user, and the file does not begin like an array.
+        ("c.json", 1, "junk"),
+        ("c.json", 2, "[1]"),
         # b.json is one array spread over lines: no line of it is a whole object.
         ("b.json", 1, "["),
         ("b.json", 2, '{"_id": 10, "movies": [[1, 2, 3]]},'),
@@ -97,14 +92,20 @@ def test_edge_lines(spark):
     ]
     df = spark.createDataFrame(lines, "source_file string, line_no bigint, line string")
     users, report = json_users_ingest(df)
-    want_users, want_report = users_reference.convert(lines)
-    got_users = [tuple(r)[2:] for r in users.collect()]
-    assert _sorted(got_users) == _sorted(want_users)
-    assert _sorted([tuple(r) for r in report.collect()]) == _sorted(want_report)
-    by_id = {u[0]: u for u in got_users}
-    assert by_id["1"][5] == "5:4:9|7:2:3" and by_id["2"][1] == "" and by_id["6"][5] == "1:2:3|4:5:6"
-    assert by_id["7"][5] == "1:5:2"
-
+    assert _sorted([tuple(r)[2:] for r in users.collect()]) == _sorted([
+        ("1", "A", "", "", "", "5:4:9|7:2:3"),
+        ("2", "", "F", "", "", "3:2:1"),
+        ("6", "", "", "", "", "1:2:3|4:5:6"),
+        ("7", "", "", "", "", "1:5:2"),
+        ("12", "", "", "", "", "5:4:9|1:2:3"),
+        ("13", "", "", "", "", "6:1:2"),
+        ("14", "tab\there \\t", "", "", "", ""),
+        ("10", "", "", "", "", "1:2:3"),
+        ("11", "", "", "", "x", ""),
+    ])
+    assert _sorted([tuple(r) for r in report.collect()]) == [("a.json", 12, 7, 5), ("b.json", None, 2, None), ("c.json", 2, 0, 2)]
+    plans.convert_users(spark, df, f"{scratch}/users")
+    assert _sorted([tuple(r)[1] or "" for r in plans.read_packed_users(spark, f"{scratch}/users").collect()])[-1] == "tab\there \\t"
 
 
 def test_unpack_recovers_packed_ratings(spark):

@@ -47,7 +47,7 @@ def test_restart_between_batches_equals_batch_form(spark, scratch):
         ("word-events", 1, 2, None, None, t),
     ]
     second = [
-        ("text-lines", 0, 2, "k", "A", t - dt.timedelta(hours=5)),
+        ("text-lines", 0, 2, "k", "A", t - dt.timedelta(days=90)),
         ("word-events", 1, 3, "FECHO", "x", t),
         ("word-events", 1, 4, "other", None, t),
     ]
@@ -58,49 +58,55 @@ def test_restart_between_batches_equals_batch_form(spark, scratch):
         records = rec.dedupe_records(rec.read_parquet_stream(spark, src))
         counts = rec.stream_word_count(rec.text_line_values(records))
         ch.write_updates(counts, f"{scratch}/updates", f"{scratch}/cp_counts").awaitTermination()
-        running = rec.stream_running_count(rec.word_event_words(records))
-        (
-            running.writeStream.format("parquet").option("path", f"{scratch}/running")
-            .option("checkpointLocation", f"{scratch}/cp_running").trigger(availableNow=True).start().awaitTermination()
-        )
+        rec.write_running_counts(rec.word_event_words(records), f"{scratch}/running", f"{scratch}/cp_running").awaitTermination()
 
     run()
     _records(spark, second).write.parquet(f"{src}/part2")
     run()
     counts = {r.key: r.value for r in ch.latest_updates(spark, f"{scratch}/updates").collect()}
     assert counts == {"t": "2", "ete": "1", "a": "3", "b": "1"}
-    running = sorted((r.word, r.n, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/running").collect())
+    running = sorted((r.word, r.n, r.partition, r.offset) for r in spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/running/counts").collect())
     assert running == [("fecho", 1, 1, 0), ("fecho", 2, 1, 1), ("fecho", 3, 1, 3), ("other", 1, 1, 4)]
     batch = rec.running_count_batch(rec.word_event_words(rec.dedupe_records(_records(spark, first + second))), chunk=2)
     assert sorted(tuple(r) for r in batch.collect()) == running
 
 
+def test_many_batches_lose_nothing(spark, sf01, scratch):
+    """One file per partition and batch: most records are far behind the newest by then."""
+    from tests.oracle import duckdb_rows, normalise
+
+    records = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    for k in range(4):
+        records.where(F.col("partition") == k).coalesce(1).write.mode("append").parquet(f"{scratch}/topic_records.parquet")
+    for job, sql in ((plans.word_event_producer, plans.WORD_EVENT_PRODUCER_SQL), (plans.stream_word_count, plans.STREAM_WORD_COUNT_SQL)):
+        got = normalise([tuple(r) for r in job(spark, scratch, max_files_per_trigger=1).collect()])
+        assert got == normalise(duckdb_rows(sf01, sql))
+    got = plans.stream_running_count(spark, scratch, max_files_per_trigger=1).collect()
+    want = duckdb_rows(sf01, plans.STREAM_RUNNING_COUNT_SQL)
+    assert sorted((r.word, r.partition, r.offset) for r in got) == sorted((w, p, o) for w, _, p, o in want)
+    # Each word is counted 1, 2, 3 and so on across the batches.
+    assert sorted((r.word, r.n) for r in got) == sorted((w, n) for w, n, _, _ in want)
+
+
 def test_channel_resumes_after_stop(spark, scratch):
-    channel = f"{scratch}/channel"
-    one = spark.createDataFrame([("a", "1"), (None, "2"), ("a", "3")], "key string, value string")
-    ch.publish_records(one, channel)
+    source, channel = f"{scratch}/source", f"{scratch}/channel"
 
-    def consume():
+    def carry(rows):
+        spark.createDataFrame(rows, "key string, value string").write.mode("append").parquet(source)
+        ch.publish_stream(rec.read_parquet_stream(spark, source), channel, f"{scratch}/publish").awaitTermination()
         (
             ch.consume_records(spark, channel).writeStream.format("parquet")
             .option("path", f"{scratch}/consumed").option("checkpointLocation", f"{scratch}/cp")
             .trigger(availableNow=True).start().awaitTermination()
         )
 
-    consume()
-    ch.publish_records(spark.createDataFrame([("b", "4"), ("a", "5")], "key string, value string"), channel)
-    consume()
+    carry([("a", "1"), (None, "2"), ("a", "3")])
+    carry([("b", "4"), ("a", "5")])
     got = spark.read.parquet(f"{scratch}/consumed").collect()
     assert sorted(r.value for r in got) == ["1", "2", "3", "4", "5"]
-    pos = [(r.partition, r.offset) for r in got]
-    assert len(set(pos)) == len(pos)
-    # Within each partition, the second publish's offsets follow the first's.
-    first_batch = {"1", "2", "3"}
-    for part in {r.partition for r in got}:
-        early = [r.offset for r in got if r.partition == part and r.value in first_batch]
-        late = [r.offset for r in got if r.partition == part and r.value not in first_batch]
-        if early and late:
-            assert max(early) < min(late)
+    assert len({r.offset for r in got}) == 5
+    # The second batch's offsets follow the first's.
+    assert max(r.offset for r in got if r.value in "123") < min(r.offset for r in got if r.value in "45")
     assert len({r.partition for r in got if r.key == "a"}) == 1
 
 

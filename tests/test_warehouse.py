@@ -105,3 +105,28 @@ def test_bucketed_overwrite_replaces_only_its_own_tables(spark, scratch):
     spark.sql("CREATE TABLE buckettest.other (client_id bigint, v string) USING parquet")
     with pytest.raises(ValueError):
         warehouse.bucketed_overwrite(df, "buckettest.other", "client_id", 2)
+
+
+def test_large_values_are_written_by_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tessera.session import fresh_name
+    from tessera.sources import warehouse
+
+    db = fresh_name("spread")
+    warehouse.create_database(spark, db, f"{scratch}/db")
+    rows = spark.range(400).select(F.lit(None).cast("long").alias("client_id"), F.lit("2024-01-01").alias("day"), "id")
+    warehouse.partitioned_insert(rows, f"{db}.by_day", ["day"], rows_per_task=100)
+    warehouse.bucketed_overwrite(rows, f"{db}.by_client", rows_per_task=100)
+    for table in ("by_day", "by_client"):
+        stored = spark.table(f"{db}.{table}")
+        assert stored.count() == 400 and len(stored.inputFiles()) > 1
+    counted = spark.table(f"{db}.by_client").groupBy("client_id").count()
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_row_numbers_longer_than_the_key_are_whole(spark):
+    from tessera.operators.cells import number_rows
+
+    keys = [r[0] for r in number_rows(spark.range(12), ["id"], width=1).select("row_key").collect()]
+    assert sorted(keys, key=int) == [str(k) for k in range(1, 13)]
