@@ -28,25 +28,23 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every id has one link at most and no linked id is itself linked to."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return not ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").take(1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` of every id in ``links(a, b)``: the least id it can reach.
 
-    Alternates relinking to larger and to smaller neighbours until nothing changes, which
-    takes about as many steps as the logarithm of the longest chain. Each step is written
-    to the shared folder, which keeps plans short and survives lost executors. A link from
-    an id to itself, or with a null end, says nothing and is left out.
+    Alternates relinking to larger and to smaller neighbours until each id is linked to its
+    component's least alone, which takes about as many steps as the logarithm of the longest
+    chain. Each step is written to the shared folder, which keeps plans short and survives
+    lost executors. A link from an id to itself, or with a null end, says nothing and is
+    left out.
     """
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-
-    def state(e: DataFrame):
-        return e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    before = state(edges)
-    while before[0]:
+    while not _is_settled(edges):
         edges = materialize(_star(_star(edges, larger=True), larger=False), "links")
-        after = state(edges)
-        if after == before:
-            break
-        before = after
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots.select("id", F.col("id").alias("component")))

@@ -198,15 +198,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     first = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     links = materialize(_linked(first, heads, texts, shingle_size, percent), "linked")
-    groups = materialize(connected_components(links), "groups")
-
-    placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    # So far, a document belongs to the least one that it was found linked with.
+    groups = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
+    placed = members.join(groups, "id", "left").select("bucket", "id", "head", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    unsettled = materialize(placed.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "unsettled")
+    unsettled = materialize(placed.join(mixed, "bucket", "left_semi").select("id", "head", "component").distinct(), "unsettled")
     if unsettled.take(1):
-        clusters = connected_components(first)
-        more = materialize(_links_between_groups(unsettled.join(clusters.withColumnRenamed("component", "cluster"), "id"), texts, shingle_size, percent), "linked")
-        groups = materialize(connected_components(links.unionByName(more)), "groups")
+        clusters = connected_components(unsettled.select(F.col("head").alias("a"), F.col("id").alias("b")))
+        apart = unsettled.select("id", "component").distinct().join(clusters.withColumnRenamed("component", "cluster"), "id")
+        links = links.unionByName(materialize(_links_between_groups(apart, texts, shingle_size, percent), "linked"))
+    groups = materialize(connected_components(links), "groups")
 
     grouped = same.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     out = signatures.select("id", "n_shingles", "set_a", "set_b").join(grouped, ["set_a", "set_b", "n_shingles"], "left")
