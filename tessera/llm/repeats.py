@@ -171,7 +171,8 @@ def repeated_around(before: list[bytes], after: list[bytes], length: int) -> lis
         # What lies beyond is the anchor's own, so that every two rows differ somewhere.
         backwards[k, len(b) :] = -1 - rank[k]
     sizes = np.array([len(b) for b in before])
-    found = []
+    # All matches of an anchor hold the anchor, so together they are one run of bytes.
+    lefts, rights = np.zeros(len(before), np.int64), np.zeros(len(before), np.int64)
     for right in np.unique(shared[shared >= SEED]):
         # Suffixes that share ``right`` bytes stand together, and groups in which that is the
         # least are new; in each, the one most alike from behind decides.
@@ -185,8 +186,9 @@ def repeated_around(before: list[bytes], after: list[bytes], length: int) -> lis
         left = np.where(group[1:] == group[:-1], left, -length)
         best = np.maximum(np.concatenate([[-length], left]), np.concatenate([left, [-length]]))
         enough = best + right >= length
-        found += [(int(k), int(b), int(right)) for k, b in zip(members[enough], best[enough])]
-    return found
+        lefts[members[enough]] = np.maximum(lefts[members[enough]], best[enough])
+        rights[members[enough]] = right
+    return [(int(k), int(lefts[k]), int(rights[k])) for k in np.flatnonzero(rights)]
 
 
 def _context_batches(length: int):
@@ -226,7 +228,7 @@ def _match_batches(length: int):
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    for batch in batches:
+    for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
         data, offsets = text_bytes(batch.column(1))
         kept, spans = [], []
         for k, found in enumerate(batch.column(2).to_pylist()):
