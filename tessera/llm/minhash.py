@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "signatures",
     )
     filled = signatures.where("n_shingles > 0")
-    same = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep"))
+    # Stored, so that Spark can split the join at the end for texts with very many copies.
+    same = materialize(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep")), "distinct-sets")
     heads = filled.join(same.select(F.col("rep").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     heads = materialize(heads.select("id", "bands", "low"), "representatives")
     members = heads.select("id", F.explode("bands").alias("bucket"))

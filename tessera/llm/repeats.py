@@ -257,7 +257,8 @@ def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)).alias("id"), F.crc32(text).alias("check"), text.alias("text"))
     schema = "id long, check long, place int, seed long, around long, before short, after short"
     found = materialize(texts.select("id", "check", "text").mapInArrow(_anchor_batches(length), schema), "anchors")
-    often = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    # Stored first, so that Spark can split the join at seeds which very many places share.
+    often = materialize(found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "common-seeds")
     shared = materialize(found.join(often, "seed"), "shared-anchors")
 
     # Anchors with all of their surroundings in common are one variant of the seed.
