@@ -264,7 +264,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text
     # Anchors with all of their surroundings in common are one variant of the seed.
     variants = shared.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "check", "place")).alias("head"))
     variants = materialize(variants, "variants")
-    open_seeds = variants.groupBy("seed").agg(F.count("*").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1").select("seed")
+    open_seeds = materialize(variants.groupBy("seed").agg(F.count("*").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1").select("seed"), "open-seeds")
     heads = variants.join(open_seeds, "seed").select("head.id", "head.check", F.struct("head.place", "seed", "around").alias("at"))
     heads = heads.groupBy("id", "check").agg(F.collect_list("at").alias("places"))
     contexts = texts.join(heads.hint("shuffle_hash"), ["id", "check"]).select("text", "places").mapInArrow(_context_batches(length), "seed long, around long, left binary, right binary")
