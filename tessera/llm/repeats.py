@@ -9,6 +9,10 @@ These suffixes are sorted deep-shallow: multikey quicksort by the first ``SHALLO
 then, for suffixes still equal, a blind trie, which looks at single bytes on the way down
 and compares each suffix in full just once. Neighbours in the order share the longest
 prefixes; the bytes before the anchors are compared to extend matches to the left.
+
+One task sorts all suffixes of a seed. Where a seed has more than ``MOST_SORTED`` different
+surroundings, the windows around its anchors are hashed and counted instead, which spreads
+over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from tessera.llm.words import mix, rolling, text_bytes
 from tessera.session import materialize
 
 SEED, SHALLOW = 128, 16
+#: Different surroundings of one seed that are sorted together.
+MOST_SORTED = 2000
 
 
 def _window_least(values: np.ndarray, width: int, worst) -> np.ndarray:
@@ -198,9 +204,9 @@ def _context_batches(length: int):
             data, offsets = text_bytes(batch.column(0))
             for k, places in enumerate(batch.column(1).to_pylist()):
                 text = data[offsets[k] : offsets[k + 1]].tobytes()
-                rows += [(p["seed"], p["around"], text[max(0, p["place"] - length + SEED) : p["place"]], text[p["place"] : p["place"] + length]) for p in places]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["seed", "around", "left", "right"])
+                rows += [(p["seed"], p["around"], text[max(0, p["place"] - length + SEED) : p["place"]], text[p["place"] : p["place"] + length], p["crowded"]) for p in places]
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.bool_()))], names=["seed", "around", "left", "right", "crowded"])
 
     return run
 
@@ -226,6 +232,40 @@ def _match_batches(length: int):
     return run
 
 
+def _window_batches(length: int):
+    names = ["seed", "around", "before", "window"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
+            rows, befores, windows = [], [], []
+            for k, (left, right) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                text = np.frombuffer(left + right, np.uint8)
+                hashes = rolling(text)
+                begin = np.arange(len(text) - SEED + 1)
+                seeds = hashes(begin, begin + SEED)
+                # Windows with a lesser seed are found at that seed's anchor.
+                starts = np.flatnonzero(_window_least(seeds, length - SEED + 1, np.uint64(2**64 - 1)) == seeds[len(left)])
+                before = len(left) - starts
+                rows.append(np.full(len(starts), k))
+                befores.append(before)
+                windows.append(mix(hashes(starts, starts + length) ^ (before.astype(np.uint64) << np.uint64(40))))
+            row = pa.array(np.concatenate(rows))
+            columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(befores).astype(np.int16)), pa.array(np.concatenate(windows).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return run
+
+
+def _counted_matches(contexts: DataFrame, length: int) -> DataFrame:
+    """What ``_match_batches`` finds, from counts of all windows around the anchors. Counts
+    are combined before they are shuffled, so no task holds all surroundings of a seed."""
+    windows = materialize(contexts.mapInArrow(_window_batches(length), "seed long, around long, before short, window long"), "windows")
+    # Stored first, so that Spark can split the join at windows which very many places share.
+    often = materialize(windows.groupBy("seed", "window").agg(F.count("*").alias("n")).where("n > 1").select("seed", "window"), "common-windows")
+    found = windows.join(often, ["seed", "window"]).groupBy("seed", "around")
+    return found.agg(F.max("before").cast("int").alias("before"), (F.lit(length) - F.min("before")).cast("int").alias("after"))
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
@@ -264,13 +304,19 @@ def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text
     # Anchors with all of their surroundings in common are one variant of the seed.
     variants = shared.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "check", "place")).alias("head"))
     variants = materialize(variants, "variants")
-    open_seeds = materialize(variants.groupBy("seed").agg(F.count("*").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1").select("seed"), "open-seeds")
-    heads = variants.join(open_seeds, "seed").select("head.id", "head.check", F.struct("head.place", "seed", "around").alias("at"))
+    open_seeds = materialize(variants.groupBy("seed").agg(F.count("*").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1").select("seed", (F.col("n") > MOST_SORTED).alias("crowded")), "open-seeds")
+    heads = variants.join(open_seeds, "seed").select("head.id", "head.check", F.struct("head.place", "seed", "around", "crowded").alias("at"))
     heads = heads.groupBy("id", "check").agg(F.collect_list("at").alias("places"))
-    contexts = texts.join(heads.hint("shuffle_hash"), ["id", "check"]).select("text", "places").mapInArrow(_context_batches(length), "seed long, around long, left binary, right binary")
+    contexts = texts.join(heads.hint("shuffle_hash"), ["id", "check"]).select("text", "places").mapInArrow(_context_batches(length), "seed long, around long, left binary, right binary, crowded boolean")
+    crowded = bool(open_seeds.where("crowded").take(1))
+    if crowded:
+        contexts = materialize(contexts, "contexts")
     # Sorting is costly for its bytes: a fixed number of tasks, which Spark won't merge.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matches = contexts.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(_match_batches(length), "seed long, around long, before int, after int")
+    few = contexts.where("not crowded").drop("crowded").repartition(tasks, "seed").sortWithinPartitions("seed")
+    matches = few.mapInArrow(_match_batches(length), "seed long, around long, before int, after int")
+    if crowded:
+        matches = matches.unionByName(_counted_matches(contexts.where("crowded"), length))
 
     # A variant that occurs twice is repeated as a whole; the others as far as they match.
     whole = shared.join(variants.where("n > 1").select("seed", "around"), ["seed", "around"], "left_semi").where(F.col("before") + F.col("after") >= length)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -88,21 +89,52 @@ def test_repeats_equal_brute_force(spark):
     texts = [None, "", "short", "short"]
     texts += [" ".join(prose(rng, 40)) + passage[a:b] + " ".join(prose(rng, 40)) for a, b in ((0, 400), (0, 600), (100, 500), (1, 401), (50, 449))]
     texts += [passage, passage, "ab" * 450, "é" * 500, " ".join(prose(rng, 200))]
+    check_repeats(spark, texts)
+
+
+def check_repeats(spark, texts):
     got = {r.doc_id: r for r in repeats.cut_repeats(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
     data = [(t or "").encode() for t in texts]
-    seen = {}
-    for t in data:
-        for k in range(len(t) - 399):
-            seen[t[k : k + 400]] = seen.get(t[k : k + 400], 0) + 1
+    seen = Counter(hash(t[k : k + 400]) for t in data for k in range(len(t) - 399))
     for k, t in enumerate(data):
         covered = np.zeros(len(t), bool)
         for i in range(len(t) - 399):
-            if seen[t[i : i + 400]] > 1:
+            if seen[hash(t[i : i + 400])] > 1:
                 covered[i : i + 400] = True
         assert got[k].kept == bytes(np.frombuffer(t, np.uint8)[~covered]), k
         assert sum(s.end - s.start for s in got[k].removed) == covered.sum()
 
 
+def test_passage_amid_very_many_different_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = " ".join(prose(rng, 90))
+    assert len(passage) > 450
+    # Nearly every copy has surroundings of its own; some share a little more or less.
+    sides = [" ".join(prose(rng, 8)) for _ in range(40)]
+    texts = [" ".join([*prose(rng, 8), rng.choice(sides), passage[rng.choice((0, 0, 0, 90)) :], rng.choice(sides), *prose(rng, 8)]) for _ in range(2600)]
+    match_batches = repeats._match_batches
+
+    def bounded(length):
+        match = match_batches(length)
+
+        def run(batches):
+            sizes = {}
+
+            def counted():
+                for batch in batches:
+                    for seed in batch.column(0).to_pylist():
+                        sizes[seed] = sizes.get(seed, 0) + 1
+                        assert sizes[seed] <= 2000, "too many surroundings of one seed in a task"
+                    yield batch
+
+            yield from match(counted())
+
+        return run
+
+    monkeypatch.setattr(repeats, "_match_batches", bounded)
+    check_repeats(spark, texts)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 24)).astype(np.float32)
