@@ -29,6 +29,55 @@ def test_licence_sentences(spark):
     assert [(r.doc_id, r.licence) for r in got] == [(0, "Apache-2.0"), (1, "MIT"), (2, "GPL-2.0-or-later")]
 
 
+APACHE_HEADER = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+ASF_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements.  See the NOTICE file distributed with
+this work for additional information regarding copyright ownership.
+The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License.  You may obtain a copy of the License at
+
+   http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+"""
+ISC_HEADER = """Copyright (c) 2020, The Authors
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+BSD_HEADER = """Copyright (c) 2020, The Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+
+
+def test_standard_licence_headers():
+    rules = licenses.SentenceRules(licenses.LICENCE_WORDINGS)
+    for licence, size, header in (("Apache-2.0", 3, APACHE_HEADER), ("Apache-2.0", 3, ASF_HEADER), ("ISC", 1, ISC_HEADER), ("BSD", 1, BSD_HEADER)):
+        for mark in ("", "# ", " * ", "// "):
+            text = "".join(mark + line for line in header.splitlines(keepends=True))
+            assert [(name, n) for name, _, n in rules.licences(text)] == [(licence, size)], text
+    cut_short = APACHE_HEADER.replace("You may obtain", "Nobody may obtain")
+    assert rules.licences(cut_short) == []
+
+
 def _labelled(spark, marked, times):
     """Made-up texts; those with label 1 hold ``times`` of the marked words."""
     rng = random.Random(5)
