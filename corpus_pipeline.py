@@ -18,10 +18,10 @@ SOURCE_WEIGHTS = [3, 1, 2]
 N_SHARDS = 16
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped(doc_id)``; rows without an id stay. The ids are
-    hashed, not sorted, so texts are shuffled once and never sorted."""
-    return docs.join(dropped.distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` of each row's own, as ids can be missing or repeated.
+    Stored, since a row computed again could get another number."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +33,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, directly or over others,
-    keeps the one with the least id. Documents without words are all kept."""
-    return _without(docs, minhash.near_duplicates(docs).where("not kept").select("doc_id"))
+    keeps the one with the least id; one without an id only if none has any. Of rows that
+    repeat an id, one is kept too. Documents without words are all kept."""
+    rows = _keyed(docs)
+    groups = minhash.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_row")).alias("least")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(least).select("least._row")
+    # The numbers are hashed, not sorted, so texts are shuffled once and never sorted.
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item with a similarity of 0.8 or more."""
-    return _without(docs, decontaminate.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    """Drops documents that hold a benchmark item with a similarity of 0.8 or more, whether
+    or not they have an id of their own."""
+    rows = _keyed(docs)
+    leaks = decontaminate.benchmark_matches(rows, read_table(spark, sf_dir, "benchmark"), id_col="_row")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct().hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
