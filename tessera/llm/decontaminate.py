@@ -14,21 +14,22 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import mix, shingles, words
+from tessera.session import fresh_path
 
 #: Everything in ASCII but letters and digits ends a word.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 SHINGLE = 5
 BLOCKS, RADIUS = 8, 23
-#: Items of which one pass over the documents looks for; more items take more passes.
-ITEMS_PER_PASS = 20_000
+#: Items, and bytes of their texts, that one pass over the documents looks for; more take
+#: more passes.
+ITEMS_PER_PASS, BYTES_PER_PASS = 20_000, 1 << 23
 FILTER_BITS = 22
 #: Pairs of a window and an item that are compared at once.
 PAIRS_AT_ONCE = 1 << 22
@@ -121,6 +122,27 @@ def _search(items: list[tuple[int, str]], least: float):
     return run
 
 
+def _passes(items: DataFrame) -> list[Column]:
+    """Conditions that cut ``items`` into parts within the limits of a pass. Only an item
+    that is too long by itself exceeds them, in a part of its own."""
+    key, n_slots = F.xxhash64("item_id", "text"), 64
+    too_much = lambda n, size: n > ITEMS_PER_PASS or size > BYTES_PER_PASS
+    while True:
+        slot = F.pmod(key, F.lit(n_slots))
+        sizes = items.groupBy(slot.alias("slot")).agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size"), (F.min(key) < F.max(key)).alias("several"))
+        sizes = sizes.orderBy("slot").collect()
+        if not any(s.several and too_much(s.n, s.size) for s in sizes):
+            break
+        n_slots *= 8
+    parts: list[list[int]] = []
+    for s in sizes:
+        if parts and not too_much(parts[-1][2] + s.n, parts[-1][3] + s.size):
+            parts[-1][1:] = s.slot, parts[-1][2] + s.n, parts[-1][3] + s.size
+        else:
+            parts.append([s.slot, s.slot, s.n, s.size])
+    return [slot.between(low, high) for low, high, _, _ in parts]
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, n_words)`` of each benchmark item that a
     document holds, with the passage most similar to it.
@@ -129,14 +151,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
     Case and ASCII punctuation do not count. Null and empty texts hold nothing; items of
     fewer than five words are too common to tell and are left out, as are rows without an
     id. A document shorter than an item is compared as a whole. Repeated rows are reported
-    each. The items are sent to every task, ``ITEMS_PER_PASS`` at a time.
+    each. The items are sent to every task in parts of at most ``ITEMS_PER_PASS`` items and
+    ``BYTES_PER_PASS`` bytes; the matches of a part are stored before the next is fetched.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(id_col).isNotNull())
-    items = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null and text is not null")
-    passes = max(1, ceil(items.count() / ITEMS_PER_PASS))
-    out = None
-    for k in range(passes):
-        part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
-        found = texts.mapInArrow(_search(part, similarity), "doc_id long, item_id long, similarity double, first_word long, n_words long")
-        out = found if out is None else out.unionByName(found)
-    return out
+    items = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null and text is not null").distinct()
+    schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+    path = fresh_path(docs.sparkSession, "benchmark-matches")
+    for part in _passes(items) or [F.lit(False)]:
+        found = texts.mapInArrow(_search([tuple(r) for r in items.where(part).collect()], similarity), schema)
+        found.write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)

@@ -83,6 +83,19 @@ def test_benchmark_passages(spark):
     assert decontaminate.benchmark_matches(docs, none).collect() == []
 
 
+def test_long_benchmark_items_take_several_passes(spark, monkeypatch):
+    rng = random.Random(7)
+    items = [(k, " ".join(prose(rng, 1200 if k == 5 else 60))) for k in range(30)]
+    docs = spark.createDataFrame(rows([text for _, text in items]), SCHEMA)
+    passes, search = [], decontaminate._search
+    monkeypatch.setattr(decontaminate, "BYTES_PER_PASS", 2000, raising=False)
+    monkeypatch.setattr(decontaminate, "_search", lambda part, least: passes.append(part) or search(part, least))
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(30)]
+    assert all(len(part) == 1 or sum(len(text) for _, text in part) <= 2000 for part in passes)
+    assert sorted(k for part in passes for k, _ in part) == list(range(30))
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(3)
     passage = " ".join(prose(rng, 120))
