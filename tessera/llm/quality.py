@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.training import Adagrad, labelled_sample, sigmoid
-from tessera.llm.words import NON_LETTERS, Words, mix, words
+from tessera.llm.words import NON_LETTERS, Words, rolling, words
 
 WORD_BUCKETS, STEPS, RANK = 1 << 16, 16, 8
 #: Where the steps of a share begin.
@@ -77,7 +77,8 @@ def features(texts: pa.Array, metadata: Sequence[pa.Array]) -> Iterator[tuple[in
 
 
 def hash_text(value: str) -> int:
-    return int(mix(np.frombuffer(value.encode().ljust(8)[:8], np.uint64).copy())[0] >> np.uint64(1))
+    data = np.frombuffer(value.encode(), np.uint8)
+    return int(rolling(data)(np.array([0]), np.array([len(data)]))[0] >> np.uint64(1))
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.llm import licenses, mixing, quality, sharding, toxicity, url_filter
@@ -109,6 +110,13 @@ def test_quality_on_held_out_rows(spark):
     assert {r.score for r in quality.score_quality(docs, untrained, []).collect()} == {0.5}
 
 
+def test_whole_metadata_values_count():
+    urls = [f"https://example.org/{k}" for k in range(20)]
+    assert len({quality.hash_text(url) for url in [*urls, "", " "]}) == 22
+    found = [index.tolist() for _, index, _, _ in quality.features(pa.array(["same text"] * 20), [pa.array(urls)])][0]
+    assert len({tuple(found[k : k + len(found) // 20]) for k in range(0, len(found), len(found) // 20)}) > 15
+
+
 def test_toxicity_on_held_out_rows(spark):
     docs, labels = _labelled(spark, ["zzzzo", "zzzze"], times=2)
     network = toxicity.train_toxicity(docs, labels, "y", ~F.expr("doc_id % 5 in (0, 1)"))
