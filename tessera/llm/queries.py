@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, licenses, minhash, mixing, neighbours, quality, repeats, sharding, toxicity, url_filter
+from tessera.llm import decontaminate, licenses, minhash, mixing, neighbours, periodic, phrases, quality, repeats, sharding, toxicity, url_filter
 from tessera.session import fresh_path, materialize
 from tessera.sources.tables import read_table
 
@@ -91,3 +91,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_size=3, percent=85)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of ``docs``: how many, the one with the most periods, and digests of
+    all of them and of the text without their repeats."""
+    found = periodic.periodic_runs(docs)
+    # Lengths over periods are compared as products, so equal ones tie exactly.
+    most = F.expr("aggregate(slice(runs, 2, greatest(size(runs) - 1, 0)), runs[0], (best, r) -> if(r.length * best.period > best.length * r.period, r, best))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.when(F.size("runs") > 0, most).alias("most"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "most.start", "most.length", "most.period", F.expr("most.length * 1000 div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))

@@ -17,8 +17,8 @@ def brute_runs(words):
             while end + period < n and words[end] == words[end + period]:
                 end += 1
             length = end + period - start
-            smallest = not any(all(words[i] == words[i + q] for i in range(start, start + length - q)) for q in range(1, period))
-            if length >= max(6, 4 * period) and smallest:
+            long = length >= max(6, 4 * period)
+            if long and not any(all(words[i] == words[i + q] for i in range(start, start + length - q)) for q in range(1, period)):
                 found.append((start, length, period))
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
