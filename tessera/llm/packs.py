@@ -54,9 +54,9 @@ def found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, first_part: int = 0) -> pa.RecordBatch:
-    """Rows of ``PACK`` with distinct ``keys``, dealt to ``parts`` parts by a hash."""
-    part = (mix(keys, 11) % np.uint64(parts)).astype(np.int64)
+def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, first_part: int = 0, by: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of ``PACK`` with distinct ``keys``, dealt to ``parts`` parts by a hash of them, or of ``by``."""
+    part = (mix(keys if by is None else by, 11) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     keys, counts = keys[order], counts[order].astype(np.int64)
     cuts = np.searchsorted(part[order], np.arange(parts + 1))

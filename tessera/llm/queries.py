@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, licenses, minhash, mixing, neighbours, periodic, phrases, quality, repeats, sharding, toxicity, url_filter
+from tessera.llm import context_trees, decontaminate, licenses, minhash, mixing, neighbours, periodic, phrases, quality, repeats, sharding, toxicity, url_filter
 from tessera.session import fresh_path, materialize
 from tessera.sources.tables import read_table
 
@@ -107,3 +107,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most telling phrases of every language."""
     return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a byte model; a fifth of them is not learned from."""
+    scored = context_trees.score_texts(read_table(spark, data_dir, "documents"), _fold(5) != 1)
+    return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
