@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.packs import PACK, counted, dealt, found, groups, in_blocks, packed, summed
+from tessera.llm.packs import PACK, counted, dealt, found, groups, in_blocks, pack, pack_keys, packed, summed, unpack, unpack_keys
 from tessera.llm.words import words
 from tessera.session import materialize
 
@@ -105,10 +105,15 @@ def _count_batches(parts: int):
     return run
 
 
+def _summed(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and totals of some rows of a part."""
+    return summed(unpack_keys([r[1] for r in rows]), unpack([r[2] for r in rows], np.int64))
+
+
 def _total_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, rows in groups(batches):
-        keys, totals = summed(*(np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in ((1, np.uint64), (2, np.int64))))
-        columns = [pa.array([part], pa.int32()), pa.array([keys.tobytes()]), pa.array([totals.tobytes()]), pa.array([int(totals.sum())]), pa.array([int((totals > 0).sum())])]
+        keys, totals = _summed(rows)
+        columns = [pa.array([part], pa.int32()), pa.array([pack_keys(keys)]), pa.array([pack(totals)]), pa.array([int(totals.sum())]), pa.array([int((totals > 0).sum())])]
         yield pa.RecordBatch.from_arrays(columns, names=["part", "keys", "totals", "tokens", "distinct"])
 
 
@@ -177,7 +182,7 @@ def _summary_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """What the contexts above ``ROUTED`` must know of those below: a row for each context
     one byte long and decision."""
     for _, rows in groups(batches):
-        levels = _deep_levels(*(np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in ((1, np.uint64), (2, np.int64))))
+        levels = _deep_levels(*_summed(rows))
         for bit in range(8):
             *_, (node, zeros, ones, logs, _) = _weigh_up(levels, bit)
             first = levels[-1].keys[np.searchsorted(node, np.arange(len(zeros)))]
@@ -238,7 +243,7 @@ def _by_context(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, totals in zip(*(c.to_pylist() for c in batch.columns)):
-                keys, totals = np.frombuffer(keys, np.uint64), np.frombuffer(totals, np.int64)
+                keys, totals = unpack_keys([keys]), unpack([totals], np.int64)
                 near = (keys >> np.uint64(8)) & np.uint64(2 ** (8 * ROUTED) - 1)
                 yield packed(0, keys, totals, parts, by=near)
 
@@ -250,7 +255,7 @@ def _log_batches(top: Top, parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groups(batches):
-            keys, counts = summed(*(np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in ((1, np.uint64), (2, np.int64))))
+            keys, counts = _summed(rows)
             yield packed(-1, keys, string_logs(keys, counts, top).view(np.int64), parts)
 
     return run
@@ -260,20 +265,19 @@ def _answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """For every block, the values of the keys that it asked for; answers have block -1."""
     for part, rows in groups(batches):
         answers = [r for r in rows if r[0] < 0]
-        keys, values = (np.concatenate([np.frombuffer(r[c], np.uint64) for r in answers]) for c in (1, 2))
+        keys, values = unpack_keys([r[1] for r in answers]), unpack([r[2] for r in answers], np.uint64)
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
         asked = rows[len(answers) :]
-        told = [values[found(keys, np.frombuffer(r[1], np.uint64))[0]].tobytes() for r in asked]
+        told = [pack(values[found(keys, unpack_keys([r[1]]))[0]]) for r in asked]
         columns = [pa.array([r[0] for r in asked], pa.int64()), pa.array([part] * len(asked), pa.int32()), pa.array([r[1] for r in asked], pa.binary()), pa.array(told, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "keys", "values"])
 
 
 def _score_batches(parts: int, tokens: int, distinct: int):
     def table(rows: list[tuple], kind) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.frombuffer(b"".join(r[1] for r in rows), np.uint64)
-        keys, once = np.unique(keys, return_index=True)
-        return keys, np.frombuffer(b"".join(r[2] for r in rows), kind)[once]
+        keys, once = np.unique(unpack_keys([r[1] for r in rows]), return_index=True)
+        return keys, unpack([r[2] for r in rows], kind)[once]
 
     def scored(texts: pa.Array, strings, known) -> list[np.ndarray]:
         score, n_tokens, n_known, base = np.zeros(len(texts)), *np.zeros((2, len(texts)), np.int64), np.zeros(len(texts))

@@ -21,6 +21,26 @@ from tessera.session import materialize
 PACK = "part int, block long, keys binary, counts binary"
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes, then all second ones: equal bytes stand together, which
+    the compression of stored and shuffled rows thrives on."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: list[bytes], kind) -> np.ndarray:
+    """The numbers of several packs, one after the other."""
+    return np.concatenate([np.frombuffer(d, np.uint8).reshape(8, -1).T.ravel().view(kind) for d in data] or [np.zeros(0, kind)])
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as steps from each to the next."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.cumsum(unpack([d], np.uint64), dtype=np.uint64) for d in data] or [np.zeros(0, np.uint64)])
+
+
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` with ``block``, the number of the partition that each row was read in, and how
     many parts to deal keys to. Stored, as another reading may cut partitions otherwise."""
@@ -55,7 +75,7 @@ def found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, first_part: int = 0, by: np.ndarray | None = None) -> pa.RecordBatch:
-    """Rows of ``PACK`` with distinct ``keys``, dealt to ``parts`` parts by a hash of them, or of ``by``."""
+    """Rows of ``PACK`` with distinct ``keys``, given in order, dealt to ``parts`` parts by a hash of them, or of ``by``."""
     part = (mix(keys if by is None else by, 11) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     keys, counts = keys[order], counts[order].astype(np.int64)
@@ -63,8 +83,8 @@ def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int, first_p
     some = np.flatnonzero(np.diff(cuts))
     columns = [
         pa.array(some + first_part, pa.int32()), pa.array(np.full(len(some), block), pa.int64()),
-        pa.array([keys[cuts[p] : cuts[p + 1]].tobytes() for p in some], pa.binary()),
-        pa.array([counts[cuts[p] : cuts[p + 1]].tobytes() for p in some], pa.binary()),
+        pa.array([pack_keys(keys[cuts[p] : cuts[p + 1]]) for p in some], pa.binary()),
+        pa.array([pack(counts[cuts[p] : cuts[p + 1]]) for p in some], pa.binary()),
     ]
     return pa.RecordBatch.from_arrays(columns, names=["part", "block", "keys", "counts"])
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.packs import PACK, counted, dealt, found, groups, in_blocks, packed, summed
+from tessera.llm.packs import PACK, counted, dealt, found, groups, in_blocks, pack, pack_keys, packed, summed, unpack, unpack_keys
 from tessera.llm.words import mix, words
 from tessera.session import materialize
 
@@ -105,14 +105,14 @@ def _frequent_batches(least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groups(batches):
-            own = [np.frombuffer(keys, np.uint64) for _, keys, _ in rows]
-            keys, totals = summed(np.concatenate(own), np.concatenate([np.frombuffer(counts, np.int64) for _, _, counts in rows]))
+            own = [unpack_keys([keys]) for _, keys, _ in rows]
+            keys, totals = summed(np.concatenate(own), unpack([counts for _, _, counts in rows], np.int64))
             keys, totals = keys[totals >= least], totals[totals >= least]
             out = []
             for (block, _, _), mine in zip(rows, own):
                 at, there = found(keys, mine)
                 if there.any():
-                    out.append((block, mine[there].tobytes(), totals[at[there]].tobytes()))
+                    out.append((block, pack_keys(mine[there]), pack(totals[at[there]])))
             columns = zip(*out) if out else [[]] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["block", "keys", "totals"])
 
@@ -240,9 +240,8 @@ def _pointer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 waiting += zip(segment.column(3).to_pylist(), segment.column(4).to_pylist())
                 continue
             if keys is None:
-                keys = np.frombuffer(b"".join(k for k, _ in waiting), np.uint64)
-                keys, once = np.unique(keys, return_index=True)
-                totals, waiting = np.frombuffer(b"".join(n for _, n in waiting), np.int64)[once], []
+                keys, once = np.unique(unpack_keys([k for k, _ in waiting]), return_index=True)
+                totals, waiting = unpack([n for _, n in waiting], np.int64)[once], []
             languages, names = _language_keys(segment.column(1)), segment.column(1).to_pylist()
             lang_keys, shown = np.unique(languages, return_index=True)
             at, there = found(keys, lang_keys)
