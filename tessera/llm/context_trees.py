@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.packs import PACK, counted, dealt, found, groups, in_blocks, pack, pack_keys, packed, summed, unpack, unpack_keys
-from tessera.llm.words import words
+from tessera.llm.packs import PACK, beside, counted, dealt, found, groups, in_blocks, pack, pack_keys, packed, summed, unpack, unpack_keys
+from tessera.llm.words import text_bytes, words
 from tessera.session import materialize
 
 #: Bytes before the predicted one that its contexts reach back to.
@@ -28,7 +28,9 @@ DEPTH = 5
 #: Contexts of this depth and deeper are weighed where the last bytes of a context meet; the
 #: two levels above have at most 256 contexts and are weighed for all of the corpus.
 ROUTED = 2
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Keys that a task holds before it adds up equal ones.
+AT_ONCE = 2_000_000
 #: The key of the token that ends every text.
 END = np.uint64(1)
 
@@ -56,16 +58,31 @@ class _Strings:
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of some megabytes, with the place of the first."""
-    first, held, size = 0, [], 0
-    for k, text in enumerate(column.cast(pa.binary()).to_pylist()):
-        held.append(text)
-        size += len(text)
-        if size > SLICE_BYTES:
-            yield first, held
-            first, held, size = k + 1, [], 0
-    if held:
-        yield first, held
+    """Consecutive texts of about a megabyte, with the place of the first."""
+    data, offsets = text_bytes(column)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        yield first, [data[a:b].tobytes() for a, b in zip(offsets[first:last], offsets[first + 1 : last + 1])]
+        first = last
+
+
+class _Counts:
+    """Keys with counts; equal ones are added up now and then."""
+
+    def __init__(self):
+        self.held, self.size = [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.held.append((keys, counts))
+        self.size += len(keys)
+        if self.size > AT_ONCE:
+            self.held = [self.total()]
+            # Those that stay don't count, or a large block would be added up at every slice.
+            self.size = 0
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        return summed(*map(np.concatenate, zip(*self.held)))
 
 
 def _count_batches(parts: int):
@@ -73,33 +90,32 @@ def _count_batches(parts: int):
     to the first ``parts`` parts, words to as many behind them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, held = None, 0, ([], [])
+        block, kinds = None, None
 
         def passed_on():
-            for k, kind in enumerate(held):
-                keys, counts = summed(*map(np.concatenate, zip(*kind)))
-                yield packed(block, keys, counts, parts, k * parts)
+            for k, kind in enumerate(kinds):
+                yield packed(block, *kind.total(), parts, k * parts)
 
         for batch in batches:
             blocks = np.asarray(batch.column(0))
             edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
             for first, last in zip(edges, edges[1:]):
-                if size and (first == last or block != blocks[first] or size > 16 * SLICE_BYTES):
-                    yield from passed_on()
-                    size, held = 0, ([], [])
                 if first == last:
                     continue
-                block, segment = int(blocks[first]), batch.slice(first, last - first)
+                if block != blocks[first]:
+                    if kinds:
+                        yield from passed_on()
+                    block, kinds = int(blocks[first]), (_Counts(), _Counts())
+                segment = batch.slice(first, last - first)
                 for learned in (True, False):
                     texts = segment.column(2).filter(pa.array(np.asarray(segment.column(1)) == learned))
                     for _, some in _slices(texts):
                         keys, counts = counted(_Strings(some).keys)
-                        held[0].append((keys, counts * learned))
-                        size += sum(map(len, some)) + 1
+                        kinds[0].add(keys, counts * learned)
                     for part in words(texts):
                         keys, counts = counted(part.hashes())
-                        held[1].append((np.append(keys, END), np.append(counts, part.last - part.first) * learned))
-        if size:
+                        kinds[1].add(np.append(keys, END), np.append(counts, part.last - part.first) * learned)
+        if kinds:
             yield from passed_on()
 
     return run
@@ -346,7 +362,6 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     answers = answers.unionByName(known.select("part", F.lit(-1).cast("long").alias("block"), "keys", F.col("totals").alias("counts")))
     answered = dealt(asked.unionByName(answers), 2 * parts, "block").mapInArrow(_answer_batches, "block long, part int, keys binary, values binary")
 
-    both = texts.unionByName(answered, allowMissingColumns=True).repartition(parts, "block").sortWithinPartitions("block", F.col("keys").isNull())
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = both.mapInArrow(_score_batches(parts, tokens, distinct), f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = beside(texts, answered, parts).mapInArrow(_score_batches(parts, tokens, distinct), f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "learned", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

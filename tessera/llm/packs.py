@@ -104,5 +104,11 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]
 
 
 def dealt(packs: DataFrame, parts: int, *then: str) -> DataFrame:
-    """``packs`` with all rows of a part together, in the order of ``then``."""
-    return packs.repartition(parts, "part").sortWithinPartitions("part", *then)
+    """``packs`` with each part in a task of its own, in the order of ``then``."""
+    return packs.repartitionById(parts, "part").sortWithinPartitions("part", *then)
+
+
+def beside(texts: DataFrame, answers: DataFrame, parts: int) -> DataFrame:
+    """The texts of every block, right behind the rows of ``answers`` for it."""
+    both = texts.unionByName(answers, allowMissingColumns=True).repartitionById(parts, F.col("block").cast("int"))
+    return both.sortWithinPartitions("block", F.col("keys").isNull())

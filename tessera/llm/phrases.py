@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.packs import PACK, counted, dealt, found, groups, in_blocks, pack, pack_keys, packed, summed, unpack, unpack_keys
+from tessera.llm.packs import PACK, beside, counted, dealt, found, groups, in_blocks, pack, pack_keys, packed, summed, unpack, unpack_keys
 from tessera.llm.words import mix, words
 from tessera.session import materialize
 
@@ -207,17 +207,21 @@ class _Pointers:
         self.size += len(start)
 
     def passed_on(self) -> pa.RecordBatch:
-        rows = [(lang, phrase, n, None, None) for (lang, phrase), n in self.known.items()]
+        languages, spelled = [lang for lang, _ in self.known], [phrase for _, phrase in self.known]
+        numbers = np.zeros((3, len(spelled)), np.int64)
+        numbers[0] = list(self.known.values())
+        is_known = np.ones(len(spelled), bool)
         if self.size:
             keys, data = np.concatenate(self.keys, axis=1), b"".join(self.data)
             which, _, counts = equal_prefixes(keys, np.ones(self.size, np.int64), 1, len(keys))
-            starts, ends = np.concatenate(self.ends, axis=1)[:, which].tolist()
-            route, fourth = keys[:, which].view(np.int64).tolist()
-            rows += zip((self.languages[k] for k in which.tolist()), (_spelled(data[s:e]) for s, e in zip(starts, ends)), counts.tolist(), route, fourth)
+            languages += [self.languages[k] for k in which]
+            spelled += [_spelled(data[s:e]) for s, e in np.concatenate(self.ends, axis=1)[:, which].T]
+            numbers = np.concatenate([numbers, np.stack([counts, *keys[:, which].view(np.int64)])], axis=1)
+            is_known = np.append(is_known, np.zeros(len(which), bool))
         self.known = {}
         self.clear()
-        types = pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=["lang", "phrase", "n", "route", "fourth"])
+        columns = [pa.array(languages, pa.string()), pa.array(spelled, pa.string()), pa.array(numbers[0]), *(pa.array(c, mask=is_known) for c in numbers[1:])]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n", "route", "fourth"])
 
 
 def _spelled(text: bytes) -> str:
@@ -248,7 +252,7 @@ def _pointer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             pointers.known |= {(names[k], ""): int(totals[a]) for k, a, yes in zip(shown, at, there) if yes}
             for part in words(segment.column(2), BREAKS + b" \t"):
                 pointers.add(_Piecewise(part, languages), names, keys, totals)
-                if pointers.size > AT_ONCE // 2:
+                if pointers.size > AT_ONCE // 4:
                     yield pointers.passed_on()
     yield pointers.passed_on()
 
@@ -293,10 +297,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, text_col: str = "text", lang
     texts = texts.select("block", "lang", "text")
     packs = dealt(texts.mapInArrow(_key_batches(parts), PACK), parts)
     frequent = materialize(packs.mapInArrow(_frequent_batches(least), "block long, keys binary, totals binary"), "frequent-pairs")
-    both = texts.withColumns({"keys": F.lit(None).cast("binary"), "totals": F.lit(None).cast("binary")})
-    both = both.unionByName(frequent.withColumns({"lang": F.lit(None).cast("string"), "text": F.lit(None).cast("string")}))
-    both = both.repartition(parts, "block").sortWithinPartitions("block", F.col("keys").isNull())
-    pointed = materialize(both.mapInArrow(_pointer_batches, _FOUND), "phrase-pointers")
+    pointed = materialize(beside(texts, frequent, parts).mapInArrow(_pointer_batches, _FOUND), "phrase-pointers")
     longer = pointed.where("route is not null").repartition(parts, "route").sortWithinPartitions("route")
     longer = longer.mapInArrow(_phrase_batches(least), "lang string, phrase string, n long")
     return pointed.where("route is null").groupBy("lang", "phrase").agg(F.max("n").alias("n")).unionByName(longer)
