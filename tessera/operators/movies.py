@@ -51,17 +51,19 @@ def movies_per_genre(movies: DataFrame) -> DataFrame:
     )
 
 
-def unpack_ratings(users: DataFrame) -> DataFrame:
-    """One row ``(user_id, movie_id, rating)`` per packed triple; tokens that are not
-    three ``:``-separated digit runs are dropped. Timestamps are discarded."""
+def unpack_ratings(users: DataFrame, *also: str) -> DataFrame:
+    """One row ``(user_id, movie_id, rating)`` per packed triple, with the columns ``also`` of
+    its user; tokens that are not three ``:``-separated digit runs are dropped. Timestamps are
+    discarded."""
     token = F.regexp_replace(F.col("token"), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     return (
-        users.select("user_id", F.explode(F.split(F.coalesce(F.col("ratings"), F.lit("")), r"\|", -1)).alias("token"))
+        users.select("user_id", *also, F.explode(F.split(F.coalesce(F.col("ratings"), F.lit("")), r"\|", -1)).alias("token"))
         .where(token.rlike(TRIPLE))
         .select(
             "user_id",
             F.regexp_extract(token, TRIPLE, 1).alias("movie_id"),
             F.regexp_extract(token, TRIPLE, 2).try_cast("int").alias("rating"),
+            *also,
         )
     )
 
@@ -91,3 +93,16 @@ def top_movies(ratings: DataFrame, min_ratings: int = 20, k: int = 50) -> DataFr
         .orderBy(F.col("avg_rating").desc(), F.col("n_ratings").desc(), F.col("movie_id").asc())
         .limit(k)
     )
+
+
+def genre_ratings_by_gender(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Number and mean of the ratings of each genre by the viewers of each gender.
+
+    ``ratings`` has the viewer's ``gender``. A rating counts once for every distinct genre of
+    its movie, and not at all if the movie is unknown. Ratings are summed by movie and gender
+    before they meet the genres, so a popular movie is one row a gender by then.
+    """
+    sums = ratings.groupBy("movie_id", "gender").agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+    genres = movies_with_year(movies).select("movie_id", F.explode(F.split(F.coalesce("genres", F.lit("")), r"\|", -1)).alias("genre")).distinct()
+    found = sums.join(genres, "movie_id").groupBy("genre", "gender")
+    return found.agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("rated")).alias("avg_rating"))

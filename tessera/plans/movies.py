@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import movies as ops
+from tessera.operators import similarity
 from tessera.plans.concurrent import output_row_counts, run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_scan, delimited_sink
@@ -124,6 +125,22 @@ def top_movies(spark: SparkSession, data_dir: str, min_ratings: int = 20, k: int
     return ops.top_movies(_ratings(spark, data_dir), min_ratings, k)
 
 
+def genre_ratings_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How women and men rate each genre."""
+    users, _ = json_users_ingest(read_table(spark, data_dir, "viewer_lines"))
+    return ops.genre_ratings_by_gender(ops.unpack_ratings(users, "gender"), _movies(spark, data_dir))
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
+    """For each movie, the ``k`` movies rated most alike by common viewers."""
+    return similarity.similar_movies(_ratings(spark, data_dir), k, min_common)
+
+
+def movie_recommendation_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """From the viewers' files to ``k`` movies, with titles, that each viewer may like next."""
+    return similarity.recommended_movies(_ratings(spark, data_dir), ops.movies_with_year(_movies(spark, data_dir)), k)
+
+
 def run_movie_report(
     spark: SparkSession, movies: DataFrame, user_lines: DataFrame, out_dir: str
 ) -> dict[str, str]:
