@@ -6,9 +6,10 @@ phrase can't be more frequent than the pairs in it, so longer ones are only foll
 frequent pairs. Then pointers to the places where longer phrases start are sorted by multikey
 quicksort, which splits them by one word at a time: the pointers equal to the pivot in every
 word are one phrase, and their number is its count. Each task first sorts its own pointers and
-passes on one row for equal ones. These are routed by their first three words, so that a
-frequent word or pair spreads over many tasks, and sorted again; parts that are too small for a
-frequent phrase are given up at once.
+passes on one for equal ones. These are routed by their first three words, so that a frequent
+word or pair spreads over many tasks, and sorted again; partitions that are too small for a
+frequent phrase are given up at once. Pointers hold the numbers of words and pairs, each of
+which is spelled out only once, by one of the blocks that hold it.
 """
 
 from __future__ import annotations
@@ -100,21 +101,26 @@ def _key_batches(parts: int):
     return run
 
 
-def _frequent_batches(least: int):
-    """For every block, which of its keys are frequent in all of the corpus, with totals."""
+def _frequent_batches(least: int, parts: int):
+    """For every block, which of its keys are frequent in all of the corpus, with totals. Their
+    marks are twice a number of the key's own, and one more where the block must spell it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groups(batches):
+        for part, rows in groups(batches):
             own = [unpack_keys([keys]) for _, keys, _ in rows]
             keys, totals = summed(np.concatenate(own), unpack([counts for _, _, counts in rows], np.int64))
             keys, totals = keys[totals >= least], totals[totals >= least]
+            numbers, unspelled = np.arange(len(keys)) * parts + part, np.ones(len(keys), np.int64)
             out = []
             for (block, _, _), mine in zip(rows, own):
                 at, there = found(keys, mine)
-                if there.any():
-                    out.append((block, pack_keys(mine[there]), pack(totals[at[there]])))
-            columns = zip(*out) if out else [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["block", "keys", "totals"])
+                at = at[there]
+                if len(at):
+                    out.append((block, pack_keys(keys[at]), pack(totals[at]), pack(2 * numbers[at] + unspelled[at])))
+                    unspelled[at] = 0
+            columns = zip(*out) if out else [[]] * 4
+            types = pa.int64(), pa.binary(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["block", "keys", "totals", "marks"])
 
     return run
 
@@ -163,127 +169,120 @@ def equal_prefixes(keys: np.ndarray, weights: np.ndarray, least: int, shortest:
     return np.concatenate(columns), np.concatenate(lengths), np.concatenate(totals)
 
 
-_FOUND = "lang string, phrase string, n long, route long, fourth long"
+_SPELLED = "lang string, phrase string, n long, number long"
+_POINTERS = "part int, pairs binary, thirds binary, fourths binary, counts binary"
+
+
+class _Frequent:
+    """The frequent keys of one block."""
+
+    def __init__(self, rows: list[tuple[bytes, bytes, bytes]]):
+        keys, totals, marks = unpack_keys([r[0] for r in rows]), unpack([r[1] for r in rows], np.int64), unpack([r[2] for r in rows], np.int64)
+        order = np.lexsort((-marks, keys))
+        self.keys, first = np.unique(keys[order], return_index=True)
+        self.totals, marks = totals[order][first], marks[order][first]
+        self.numbers, self.unspelled = marks // 2, marks % 2 == 1
+
+    def to_spell(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``keys`` that this block must spell and has not yet: one place in ``keys``
+        for each, and its place here."""
+        at, there = found(self.keys, keys)
+        there &= self.unspelled[at] if len(self.keys) else False
+        at, where = np.unique(at[there], return_index=True)
+        self.unspelled[at] = False
+        return np.flatnonzero(there)[where], at
 
 
 class _Pointers:
-    """Places where phrases through frequent pairs start, until they are passed on."""
+    """Spelled words and pairs, and pointers to longer phrases, until they are passed on."""
 
-    def __init__(self):
-        self.known: dict[tuple[str, str], int] = {}
-        self.clear()
+    def __init__(self, parts: int):
+        self.parts, self.spelled, self.pointers, self.size = parts, [], [], 0
 
-    def clear(self):
-        self.data, self.languages, self.keys, self.ends, self.size, self.offset = [], [], [], [], 0, 0
+    def spell(self, keys: np.ndarray, frequent: _Frequent, text) -> None:
+        where, at = frequent.to_spell(keys)
+        self.spelled += [(*text(k), n, number) for k, n, number in zip(where.tolist(), frequent.totals[at].tolist(), frequent.numbers[at].tolist())]
 
-    def add(self, pieces: _Piecewise, names: list[str], keys: np.ndarray, totals: np.ndarray) -> None:
-        part, word, joined = pieces.part, pieces.words, pieces.joined
-        at, often = found(keys, pieces.pairs)
+    def add(self, pieces: _Piecewise, names: list[str], frequent: _Frequent) -> None:
+        part, joined = pieces.part, pieces.joined
+
+        def text(first: int, last: int) -> tuple[str, str]:
+            spelled = part.data[part.starts[first] : part.ends[last]].tobytes()
+            return names[pieces.text[first]], b" ".join(spelled.lower().split()).decode()
+
+        self.spell(pieces.words, frequent, lambda k: text(k, k))
+        self.spell(pieces.pairs, frequent, lambda k: text(joined[k], joined[k] + 1))
+        at, often = found(frequent.keys, pieces.pairs)
         first = joined[often]
-        # Totals of frequent words and pairs are known already; only their spelling is not.
-        pairs, shown = np.unique(pieces.pairs[often], return_index=True)
-        singles, seen = np.unique(np.concatenate([word[first], word[first + 1]]), return_index=True)
-        seen = np.concatenate([first, first + 1])[seen]
-        text = part.data.tobytes()
-        for begin, last, total in (
-            (first[shown], first[shown] + 1, totals[at[often][shown]]),
-            (seen, seen, totals[found(keys, singles)[0]]),
-        ):
-            for b, s, e, n in zip(pieces.text[begin].tolist(), part.starts[begin].tolist(), part.ends[last].tolist(), total.tolist()):
-                self.known[names[b], _spelled(text[s:e])] = n
-        goes_on = np.zeros(len(word) + 3, bool)
-        goes_on[first] = True
-        start = first[goes_on[first + 1]]
-        if not len(start):
-            return
-        longer = goes_on[start + 2]
-        route = mix(mix(word[start] * _ODD + word[start + 1], 2) * _ODD + word[start + 2], 4)
-        fourth = np.where(longer, word[np.minimum(start + 3, len(word) - 1)], np.uint64(0))
-        self.keys.append(np.stack([route, fourth]))
-        self.ends.append(np.stack([part.starts[start], part.ends[start + 2 + longer]]) + self.offset)
-        self.languages += [names[t] for t in pieces.text[start].tolist()]
-        self.data.append(text)
-        self.offset += len(text)
-        self.size += len(start)
+        pair = np.zeros(len(pieces.words) + 3, np.int64)
+        pair[first] = frequent.numbers[at[often]] + 1
+        start = first[pair[first + 1] > 0]
+        if len(start):
+            number = lambda place: frequent.numbers[found(frequent.keys, pieces.words[place])[0]] + 1
+            fourth = np.where(pair[start + 2] > 0, number(np.minimum(start + 3, len(pieces.words) - 1)), 0)
+            self.pointers.append(np.stack([pair[start], number(start + 2), fourth]).astype(np.uint64))
+            self.size += len(start)
 
     def passed_on(self) -> pa.RecordBatch:
-        languages, spelled = [lang for lang, _ in self.known], [phrase for _, phrase in self.known]
-        numbers = np.zeros((3, len(spelled)), np.int64)
-        numbers[0] = list(self.known.values())
-        is_known = np.ones(len(spelled), bool)
+        types = pa.string(), pa.string(), pa.int64(), pa.int64()
+        columns = [pa.array(c, t) for c, t in zip(zip(*self.spelled) if self.spelled else [[]] * 4, types)]
+        packs = []
         if self.size:
-            keys, data = np.concatenate(self.keys, axis=1), b"".join(self.data)
+            keys = np.concatenate(self.pointers, axis=1)
             which, _, counts = equal_prefixes(keys, np.ones(self.size, np.int64), 1, len(keys))
-            languages += [self.languages[k] for k in which]
-            spelled += [_spelled(data[s:e]) for s, e in np.concatenate(self.ends, axis=1)[:, which].T]
-            numbers = np.concatenate([numbers, np.stack([counts, *keys[:, which].view(np.int64)])], axis=1)
-            is_known = np.append(is_known, np.zeros(len(which), bool))
-        self.known = {}
-        self.clear()
-        columns = [pa.array(languages, pa.string()), pa.array(spelled, pa.string()), pa.array(numbers[0]), *(pa.array(c, mask=is_known) for c in numbers[1:])]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n", "route", "fourth"])
-
-
-def _spelled(text: bytes) -> str:
-    return b" ".join(text.lower().split()).decode()
-
-
-def _pointer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Frequent words and pairs with totals, and longer phrases with this task's counts."""
-    pointers, block, keys, totals, waiting = _Pointers(), None, None, None, []
-    for batch in batches:
-        blocks, is_text = np.asarray(batch.column(0)), np.asarray(batch.column(3).is_null())
-        edges = [0, *(np.flatnonzero((np.diff(blocks) != 0) | (np.diff(is_text.astype(int)) != 0)) + 1), len(blocks)]
-        for first, last in zip(edges, edges[1:]):
-            if first == last:
-                continue
-            if block != blocks[first]:
-                block, keys, waiting = blocks[first], None, []
-            segment = batch.slice(first, last - first)
-            if not is_text[first]:
-                waiting += zip(segment.column(3).to_pylist(), segment.column(4).to_pylist())
-                continue
-            if keys is None:
-                keys, once = np.unique(unpack_keys([k for k, _ in waiting]), return_index=True)
-                totals, waiting = unpack([n for _, n in waiting], np.int64)[once], []
-            languages, names = _language_keys(segment.column(1)), segment.column(1).to_pylist()
-            lang_keys, shown = np.unique(languages, return_index=True)
-            at, there = found(keys, lang_keys)
-            pointers.known |= {(names[k], ""): int(totals[a]) for k, a, yes in zip(shown, at, there) if yes}
-            for part in words(segment.column(2), BREAKS + b" \t"):
-                pointers.add(_Piecewise(part, languages), names, keys, totals)
-                if pointers.size > AT_ONCE // 4:
-                    yield pointers.passed_on()
-    yield pointers.passed_on()
+            keys = keys[:, which]
+            part = (mix(keys[0] * _ODD + keys[1], 4) % np.uint64(self.parts)).astype(np.int64)
+            order = np.lexsort((keys[2], keys[1], keys[0], part))
+            part, keys, counts = part[order], keys[:, order], counts[order]
+            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+            packs = [(int(part[a]), pack_keys(keys[0, a:b]), *(pack(x[a:b]) for x in (*keys[1:], counts))) for a, b in zip(cuts, cuts[1:])]
+        self.spelled, self.pointers, self.size = [], [], 0
+        more = [pa.array(c, t) for c, t in zip(zip(*packs) if packs else [[]] * 5, (pa.int32(), *[pa.binary()] * 4))]
+        # Rows either spell or point; the columns of the other kind are null.
+        n, m = len(columns[0]), len(more[0])
+        columns = [pa.concat_arrays([c, pa.nulls(m, c.type)]) for c in columns] + [pa.concat_arrays([pa.nulls(n, c.type), c]) for c in more]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n", "number", "part", "pairs", "thirds", "fourths", "counts"])
+
+
+def _pointer_batches(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pointers, block, frequent, waiting = _Pointers(parts), None, None, []
+        for batch in batches:
+            blocks, is_text = np.asarray(batch.column("block")), np.asarray(batch.column("keys").is_null())
+            edges = [0, *(np.flatnonzero((np.diff(blocks) != 0) | (np.diff(is_text.astype(int)) != 0)) + 1), len(blocks)]
+            for first, last in zip(edges, edges[1:]):
+                if first == last:
+                    continue
+                if block != blocks[first]:
+                    block, frequent, waiting = blocks[first], None, []
+                segment = batch.slice(first, last - first)
+                if not is_text[first]:
+                    waiting += zip(*(segment.column(c).to_pylist() for c in ("keys", "totals", "marks")))
+                    continue
+                if frequent is None:
+                    frequent, waiting = _Frequent(waiting), []
+                languages, names = _language_keys(segment.column("lang")), segment.column("lang").to_pylist()
+                pointers.spell(languages, frequent, lambda k: (names[k], ""))
+                for part in words(segment.column("text"), BREAKS + b" \t"):
+                    pointers.add(_Piecewise(part, languages), names, frequent)
+                    if pointers.size > AT_ONCE // 2:
+                        yield pointers.passed_on()
+        yield pointers.passed_on()
 
+    return run
 
-def _phrase_batches(least: int):
-    """Counts of the frequent phrases among rows sorted by their first three words."""
 
-    def phrases(table: pa.Table) -> pa.RecordBatch:
-        keys = np.stack([np.asarray(table.column(c)).view(np.uint64) for c in ("route", "fourth")])
-        which, lengths, counts = equal_prefixes(keys, np.asarray(table.column("n")), least, 1)
-        real = (lengths == 1) | (keys[1, which] != 0)
-        chosen = table.select(["lang", "phrase"]).take(pa.array(which[real])).combine_chunks()
-        spelled = [p if n == 2 else " ".join(p.split(" ")[:3]) for p, n in zip(chosen.column(1).to_pylist(), lengths[real])]
-        return pa.RecordBatch.from_arrays([pa.array(chosen.column(0).to_pylist(), pa.string()), pa.array(spelled, pa.string()), pa.array(counts[real])], names=["lang", "phrase", "n"])
+def _phrase_batches(least: int):
+    """Counts of the frequent phrases of three and four words in each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            route = np.asarray(batch.column("route"))
-            cuts = np.flatnonzero(np.diff(route)) + 1
-            last = waiting[-1].column("route")[-1].as_py() if waiting else None
-            if size > AT_ONCE // 4 and batch.num_rows and (len(cuts) or route[0] != last):
-                # The phrase at the end may go on in the next batch.
-                cut = int(cuts[-1]) if len(cuts) else 0
-                yield phrases(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
-                waiting, size, batch = [], 0, batch.slice(cut)
-            if batch.num_rows:
-                waiting.append(batch)
-                size += batch.num_rows
-        if waiting:
-            yield phrases(pa.Table.from_batches(waiting))
+        for _, rows in groups(batches):
+            keys = np.stack([unpack_keys([r[0] for r in rows]), *(unpack([r[k] for r in rows], np.uint64) for k in (1, 2))])
+            which, lengths, counts = equal_prefixes(keys, unpack([r[3] for r in rows], np.int64), least, 2)
+            real = (lengths == 2) | (keys[2, which] > 0)
+            pair, third, fourth = keys[:, which[real]].astype(np.int64) - 1
+            columns = [pa.array(pair), pa.array(third), pa.array(fourth, mask=lengths[real] == 2), pa.array(counts[real])]
+            yield pa.RecordBatch.from_arrays(columns, names=["pair", "third", "fourth", "n"])
 
     return run
 
@@ -296,11 +295,15 @@ def phrase_counts(docs: DataFrame, least: int = 30, text_col: str = "text", lang
     texts, parts = in_blocks(texts)
     texts = texts.select("block", "lang", "text")
     packs = dealt(texts.mapInArrow(_key_batches(parts), PACK), parts)
-    frequent = materialize(packs.mapInArrow(_frequent_batches(least), "block long, keys binary, totals binary"), "frequent-pairs")
-    pointed = materialize(beside(texts, frequent, parts).mapInArrow(_pointer_batches, _FOUND), "phrase-pointers")
-    longer = pointed.where("route is not null").repartition(parts, "route").sortWithinPartitions("route")
-    longer = longer.mapInArrow(_phrase_batches(least), "lang string, phrase string, n long")
-    return pointed.where("route is null").groupBy("lang", "phrase").agg(F.max("n").alias("n")).unionByName(longer)
+    frequent = materialize(packs.mapInArrow(_frequent_batches(least, parts), "block long, keys binary, totals binary, marks binary"), "frequent-pairs")
+    pointed = materialize(beside(texts, frequent, parts).mapInArrow(_pointer_batches(parts), f"{_SPELLED}, {_POINTERS}"), "phrase-pointers")
+    spelled = pointed.where("number is not null").select("number", "lang", "phrase", "n")
+    longer = dealt(pointed.where("part is not null").select("part", "pairs", "thirds", "fourths", "counts"), parts)
+    longer = longer.mapInArrow(_phrase_batches(least), "pair long, third long, fourth long, n long")
+    word = lambda place: spelled.select(F.col("number").alias(place), F.col("phrase").alias(f"{place}_word"))
+    longer = longer.join(spelled.select(F.col("number").alias("pair"), "lang", "phrase"), "pair").join(word("third"), "third").join(word("fourth"), "fourth", "left")
+    longer = longer.select("lang", F.concat_ws(" ", "phrase", "third_word", "fourth_word").alias("phrase"), "n")
+    return spelled.select("lang", "phrase", "n").unionByName(longer)
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
