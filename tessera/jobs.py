@@ -13,6 +13,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     # Booking warehouse
     "booking_warehouse_load": bookings.booking_warehouse_load,
+    "booking_report_run": bookings.booking_report_run,
+    "hotels_partition_prune": bookings.hotels_partition_prune,
     "list_guests": bookings.list_guests,
     "hotels_in_city": bookings.hotels_in_city,
     "reservation_details": bookings.reservation_details,
@@ -38,7 +40,7 @@ JOBS: dict[str, Job] = {
     "employees_in_city": employees.employees_in_city,
     "salary_by_city": employees.salary_by_city,
     # Flight analysis
-    "flight_report_run": flights.flight_report_run,
+    "carrier_disruptions": flights.carrier_disruptions,
     "valid_flights": flights.valid_flights,
     "flight_delay_flags": flights.flight_delay_flags,
     "airport_volume": flights.airport_volume,
@@ -79,6 +81,9 @@ JOBS: dict[str, Job] = {
     "user_rating_stats": movies.user_rating_stats,
     "movie_rating_stats": movies.movie_rating_stats,
     "top_movies": movies.top_movies,
+    "genre_ratings_by_gender": movies.genre_ratings_by_gender,
+    "similar_movies": movies.similar_movies,
+    "movie_recommendation_run": movies.movie_recommendation_run,
     # Streams
     "stream_word_count": streams.stream_word_count,
     "word_event_producer": streams.word_event_producer,

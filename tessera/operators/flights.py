@@ -175,3 +175,17 @@ def route_frequency(valid: DataFrame) -> DataFrame:
             F.col("airport_2").asc_nulls_last(),
         )
     )
+
+
+#: What airlines report as causes of a delay.
+DELAY_CAUSES = ["carrier", "weather", "nas", "security", "late_aircraft"]
+
+
+def carrier_disruptions(flights: DataFrame) -> DataFrame:
+    """Per carrier, over all of its flights: how many were cancelled and diverted, and the
+    minutes lost to each delay cause. An unreported flag or delay adds nothing."""
+    minutes = [F.coalesce(F.sum(f"{c}_delay"), F.lit(0)).alias(f"{c}_minutes") for c in DELAY_CAUSES]
+    counts = [F.count_if(F.col(c) == 1).alias(f"n_{c}") for c in ("cancelled", "diverted")]
+    totals = flights.groupBy("carrier").agg(F.count(F.lit(1)).alias("n_flights"), *counts, *minutes)
+    share = (F.col("n_cancelled") / F.col("n_flights")).alias("cancelled_share")
+    return totals.select("carrier", "n_flights", "n_cancelled", "n_diverted", share, *[f"{c}_minutes" for c in DELAY_CAUSES])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import bookings as ops
-from tessera.plans.concurrent import run_all
+from tessera.plans.concurrent import run_all, stored_row_counts
 from tessera.session import fresh_name, fresh_path
 from tessera.sources import warehouse
 from tessera.sources.tables import read_table
@@ -124,6 +124,24 @@ SELECT client_id, COUNT(*) AS n_reservations FROM reservations
 GROUP BY client_id ORDER BY n_reservations DESC, client_id NULLS LAST"""
 
 
+#: Every report of the analysis, by name.
+REPORT_SQL = {
+    "list_guests": LIST_GUESTS_SQL,
+    "hotels_in_city": HOTELS_IN_PARIS_SQL,
+    "reservation_details": RESERVATION_DETAILS_SQL,
+    "reservations_per_client": RESERVATIONS_PER_CLIENT_SQL,
+    "clients_over_nights": clients_over_nights_sql(),
+    "hotels_per_client": HOTELS_PER_CLIENT_SQL,
+    "repeat_hotel_names": repeat_hotel_names_sql(),
+    "hotels_without_reservations": HOTELS_WITHOUT_RESERVATIONS_SQL,
+    "clients_of_top_hotels": clients_of_top_hotels_sql(),
+    "revenue_by_hotel": REVENUE_BY_HOTEL_SQL,
+    "revenue_by_city": REVENUE_BY_CITY_SQL,
+    "bucketed_client_counts": BUCKETED_CLIENT_COUNTS_SQL,
+}
+BOOKING_REPORT_RUN_SQL = " UNION ALL ".join(f"SELECT '{name}' AS output_name, COUNT(*) AS n_rows FROM ({sql})" for name, sql in REPORT_SQL.items())
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
@@ -197,15 +215,13 @@ def load_warehouse(
     data_dir: str,
     database: str | None = None,
     n_buckets: int = 4,
-    spread: int = 1,
 ) -> tuple[str, DataFrame]:
     """Loads the booking tables into a new catalog database and reports what was loaded.
 
     Writes ``guests`` (flat), ``hotels`` (partitioned by city), ``reservations`` (flat,
     typed), ``reservations_by_start`` (partitioned by start date) and
-    ``reservations_bucketed`` (``n_buckets`` buckets on ``client_id``); ``spread``
-    splits each partition value over that many writing tasks. Returns the database name
-    and one row per table and partition with its row count.
+    ``reservations_bucketed`` (``n_buckets`` buckets on ``client_id``). Returns the database
+    name and one row per table and partition with its row count.
     """
     db = database or fresh_name("bookings")
     warehouse.create_database(spark, db, fresh_path(spark, db))
@@ -213,7 +229,7 @@ def load_warehouse(
     run_all(
         {
             "guests": lambda: warehouse.load_table(guests, f"{db}.guests"),
-            "hotels": lambda: warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"], spread),
+            "hotels": lambda: warehouse.partitioned_insert(hotels, f"{db}.hotels", ["city"]),
             "reservations": lambda: warehouse.load_table(ops.typed_reservations(raw), f"{db}.reservations"),
         }
     )
@@ -222,9 +238,7 @@ def load_warehouse(
     typed_loaded = spark.table(f"{db}.reservations")
     run_all(
         {
-            "by_start": lambda: warehouse.partitioned_insert(
-                typed_loaded, f"{db}.reservations_by_start", ["start_date"], spread
-            ),
+            "by_start": lambda: warehouse.partitioned_insert(typed_loaded, f"{db}.reservations_by_start", ["start_date"]),
             "bucketed": lambda: warehouse.bucketed_overwrite(typed_loaded, f"{db}.reservations_bucketed", "client_id", n_buckets),
         }
     )
@@ -246,6 +260,40 @@ def booking_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(spark, data_dir)[1]
 
 
+def hotels_partition_prune(spark: SparkSession, data_dir: str, city: str = "Paris") -> DataFrame:
+    """Hotels of ``city``, from a table partitioned by city: the catalog names the one partition
+    that is listed and read, whatever the others hold. An empty name is stored as no city, so
+    it finds nothing."""
+    db = fresh_name("hotels")
+    warehouse.create_database(spark, db, fresh_path(spark, db))
+    warehouse.partitioned_insert(read_table(spark, data_dir, "hotels"), f"{db}.hotels", ["city"])
+    return ops.hotels_in_city(spark.table(f"{db}.hotels"), city)
+
+
+def booking_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loads the warehouse once and stores the twelve booking reports from its tables, each as
+    Parquet under ``out_dir``; one row per report with its row count."""
+    db, _ = load_warehouse(spark, data_dir)
+    guests, hotels, reservations, bucketed = (spark.table(f"{db}.{t}") for t in ("guests", "hotels", "reservations", "reservations_bucketed"))
+    reports = {
+        "list_guests": ops.list_guests(guests),
+        "hotels_in_city": ops.hotels_in_city(hotels, "Paris"),
+        "reservation_details": ops.reservation_details(reservations, guests, hotels),
+        "reservations_per_client": ops.reservations_per_client(reservations, guests),
+        "clients_over_nights": ops.clients_over_nights(reservations, guests, 2),
+        "hotels_per_client": ops.hotels_per_client(reservations, guests, hotels),
+        "repeat_hotel_names": ops.repeat_hotel_names(reservations, hotels, 1),
+        "hotels_without_reservations": ops.hotels_without_reservations(hotels, reservations),
+        "clients_of_top_hotels": ops.clients_of_top_hotels(guests, reservations, hotels, 4),
+        "revenue_by_hotel": ops.revenue_by_hotel(reservations, hotels),
+        "revenue_by_city": ops.revenue_by_city(reservations, hotels),
+        "bucketed_client_counts": ops.bucketed_client_counts(bucketed),
+    }
+    out = out_dir or fresh_path(spark, "booking_report")
+    run_all({name: (lambda df=df, p=f"{out}/{name}": df.write.mode("errorifexists").parquet(p)) for name, df in reports.items()})
+    return stored_row_counts({name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in reports.items()})
+
+
 def load_bucketed_reservations(
     spark: SparkSession, data_dir: str, database: str | None = None, n_buckets: int = 4
 ) -> str:

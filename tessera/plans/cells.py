@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cells as ops
-from tessera.session import fresh_name, fresh_path
+from tessera.session import fresh_name, fresh_path, materialize
 from tessera.sources import cell_tables
 from tessera.sources.tables import read_table
 
@@ -133,3 +133,36 @@ def import_cells(
     cells = ops.cells_from_fields(rows, key, fields, family, 0)
     cell_tables.put_cells(spark, table, cells, on_undeclared="error")
     return cell_tables.read_cells(spark, table)
+
+
+#: The fields of a purchase file.
+PURCHASE_COLUMNS = [cell_tables.ROW_KEY_FIELD, *(f"cf:{q}" for q in ("date", "time", "town", "product", "price", "payment"))]
+
+
+def _imported_products(spark: SparkSession, path: str) -> str:
+    """A new products table with the cells of the purchase files at ``path``. Where lines give
+    the same cell, one value is stored: the greater one."""
+    db = fresh_name("products")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{fresh_path(spark, db)}'")
+    table = f"{db}.products"
+    cell_tables.create_cell_table(spark, table, ["cf"], fresh_path(spark, "products"))
+    cell_tables.put_cells(spark, table, ops.resolve(cell_tables.read_cells_file(spark, path, PURCHASE_COLUMNS)), on_undeclared="error")
+    return table
+
+
+def cells_import_file(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk-loads purchase files into a new products table and returns its cells. Lines without
+    a row key or any other field, or with too many fields, are skipped."""
+    return cell_tables.read_cells(spark, _imported_products(spark, path))
+
+
+def product_store_run(spark: SparkSession, path: str, row_key: str = "8", town: str = "New york") -> tuple[DataFrame, DataFrame]:
+    """Imports purchase files into a products table, counts its rows and sums their prices, then
+    changes the town of one row. Returns the totals from before the change, and the cells of
+    that row after it; a row that did not exist has just its town."""
+    table = _imported_products(spark, path)
+    # Stored before the table changes.
+    totals = materialize(ops.price_total(cell_tables.read_cells(spark, table), "cf:price"), "product-totals")
+    change = spark.createDataFrame([(row_key, "cf", "town", town, 1)], "row_key string, family string, qualifier string, value string, version long")
+    cell_tables.put_cells(spark, table, change, on_undeclared="error")
+    return totals, cell_tables.get_row(spark, table, row_key)

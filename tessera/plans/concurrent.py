@@ -24,13 +24,15 @@ def run_all(actions: dict[str, Callable[[], T]], max_parallel: int = 8) -> dict[
         return {name: f.result() for name, f in futures.items()}
 
 
-def output_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """``(output_name, n_rows)``: the number of lines each written text output holds."""
-    counts = [
-        spark.read.text(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows")
-        for name, path in paths.items()
-    ]
+def stored_row_counts(outputs: dict[str, DataFrame]) -> DataFrame:
+    """``(output_name, n_rows)`` of stored outputs, read back."""
+    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output_name"), "n_rows") for name, df in outputs.items()]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def output_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """``(output_name, n_rows)``: the number of lines each written text output holds."""
+    return stored_row_counts({name: spark.read.text(path) for name, path in paths.items()})

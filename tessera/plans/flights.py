@@ -95,14 +95,36 @@ UNION ALL SELECT 'delay_by_hour', (SELECT COUNT(*) FROM ({delay_rate_sql(['hour'
 UNION ALL SELECT 'carrier_log_volume', (SELECT COUNT(*) FROM ({carrier_year_volume_sql(0)}))"""
 
 
+CARRIER_DISRUPTIONS_SQL = """
+SELECT carrier, COUNT(*) AS n_flights, COUNT(*) FILTER (cancelled = 1) AS n_cancelled,
+       COUNT(*) FILTER (diverted = 1) AS n_diverted, COUNT(*) FILTER (cancelled = 1) / COUNT(*) AS cancelled_share,
+       CAST(coalesce(SUM(carrier_delay), 0) AS BIGINT) AS carrier_minutes,
+       CAST(coalesce(SUM(weather_delay), 0) AS BIGINT) AS weather_minutes,
+       CAST(coalesce(SUM(nas_delay), 0) AS BIGINT) AS nas_minutes,
+       CAST(coalesce(SUM(security_delay), 0) AS BIGINT) AS security_minutes,
+       CAST(coalesce(SUM(late_aircraft_delay), 0) AS BIGINT) AS late_aircraft_minutes
+FROM flights GROUP BY carrier"""
+
+
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid flights of the folder's flight table."""
     return ops.valid_flights(read_table(spark, data_dir, "flights"))
 
 
 def read_flights_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Reads the 29-column headerless flight file; ``NA`` and empty fields are NULL."""
-    return delimited_scan(spark, path, ops.FLIGHT_SCHEMA, sep=sep, null_values=("NA", ""))
+    """Reads 29-column headerless flight files; ``NA`` and empty fields are NULL, and other
+    text stays as written, blanks included."""
+    return delimited_scan(spark, path, ops.FLIGHT_SCHEMA, sep=sep, trim=False, null_values=("NA", ""))
+
+
+def flights_csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """The valid flights of the flight files at ``path``."""
+    return ops.valid_flights(read_flights_csv(spark, path))
+
+
+def carrier_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, cancelled and diverted flights and the minutes lost to each delay cause."""
+    return ops.carrier_disruptions(read_table(spark, data_dir, "flights"))
 
 
 def valid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +235,8 @@ def run_flight_report(flights: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def flight_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Runs the flight analysis; one row per stored output with its row count, counted
-    from the written files."""
+def flight_report_run(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the flight analysis on the flight files at ``path``; one row per stored output with
+    its row count, counted from the written files."""
     out = out_dir or fresh_path(spark, "flight_report")
-    paths = run_flight_report(read_table(spark, data_dir, "flights"), out)
-    return output_row_counts(spark, paths)
+    return output_row_counts(spark, run_flight_report(read_flights_csv(spark, path), out))

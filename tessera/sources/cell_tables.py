@@ -86,7 +86,7 @@ def read_cells_file(
     key_at = list(columns).index(ROW_KEY_FIELD)
     sep_re = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
     lines = spark.read.option("lineSep", "\n").text(path)
-    parts = F.split(F.regexp_replace(F.col("value"), "\r$", ""), sep_re, -1)
+    parts = F.split(F.regexp_replace(F.col("value"), r"\r\z", ""), sep_re, -1)
     usable = (F.size(parts) <= len(columns)) & (F.size(parts) > key_at) & (F.get(parts, key_at) != "")
     cells = []
     for i, name in enumerate(columns):

@@ -1,8 +1,8 @@
 """Delimited text: positional typed reads and headerless writes.
 
 Reads take every field as text, split each line on the separator with no quoting, bind
-fields by position (or by header name), trim them and convert them leniently: a missing,
-``NA``, empty or unparseable field becomes NULL and extra fields are dropped. The work is
+fields by position (or by header name) and convert them leniently: a missing or unparseable field,
+or one that means no value (such as ``NA``), becomes NULL and extra fields are dropped. The work is
 built-in expressions over ``spark.read.text``, so it runs inside whole-stage code
 generation and splits large files across tasks.
 """
@@ -61,12 +61,13 @@ def delimited_scan(
     file names the fields (all files are expected to share it) and columns bind by name,
     so a file whose columns are in another order than the schema still reads correctly;
     every line equal to the header, wherever it recurs, is skipped. Lines end at LF, with
-    a CR before it removed.
+    a CR before it removed. A field that is one of ``null_values`` but for blanks around it
+    is NULL; with ``trim=False`` other text keeps its blanks.
     """
     st = _schema(schema)
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.option("lineSep", "\n").text(paths)
-    text = F.regexp_replace(F.col("value"), "\r$", "")
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
     parts = F.split(text, _regex_quote(sep), -1)
     if header:
         first = (
@@ -89,7 +90,7 @@ def delimited_scan(
     for f, field in zip(st.fields, fields):
         v = strip_blanks(field) if trim else field
         if null_values:
-            v = F.when(~v.isin(*null_values), v)
+            v = F.when(~strip_blanks(field).isin(*null_values), v)
         cols.append(_typed(v, f.dataType).alias(f.name))
     return raw.select(*cols)
 

@@ -118,3 +118,38 @@ def test_bulk_load_file(spark, scratch):
     assert {k for k in cells if k[0] == "k2"} == {("k2", "date")}
     assert cells[("k3", "date")] == "" and cells[("k3", "time")] == "10:00"
     assert not any(k[0] in ("k4", "") for k in cells)
+
+
+def purchase_file(scratch):
+    # Made-up purchase lines: a carriage return, a key used again, no comma, no key, a price cut
+    # in two by its comma, missing fields, a key with a blank, an empty value and an empty line.
+    lines = [
+        "8,2012-01-01,09:00,Lyon,Toys,12.5,Visa\r", "8,2012-01-02,09:00,Arles,Toys, 2 ,Visa", "no comma", ",2012-01-01,09:00,Lyon,Toys,1,Visa",
+        "9,2012-01-01,09:00,Lyon,Toys,1,234,Visa", "10,2012-01-01,09:00", "8 ,,,,,abc,", "",
+    ]
+    with open(f"{scratch}/purchases.csv", "w", newline="") as f:
+        f.write("\n".join(lines))
+    return f"{scratch}/purchases.csv"
+
+
+def test_purchase_files_become_cells(spark, scratch):
+    from tessera.plans import cells as plans
+
+    got = {(r.row_key, r.qualifier): r.value for r in plans.cells_import_file(spark, purchase_file(scratch)).collect()}
+    assert got == {
+        ("8", "date"): "2012-01-02", ("8", "time"): "09:00", ("8", "town"): "Lyon", ("8", "product"): "Toys", ("8", "price"): "12.5", ("8", "payment"): "Visa",
+        ("10", "date"): "2012-01-01", ("10", "time"): "09:00",
+        **{("8 ", q): "" for q in ("date", "time", "town", "product", "payment")}, ("8 ", "price"): "abc",
+    }
+
+
+def test_totals_come_from_before_the_change(spark, scratch):
+    from tessera.plans import cells as plans
+
+    path = purchase_file(scratch)
+    totals, row = plans.product_store_run(spark, path)
+    assert {r.qualifier: r.value for r in row.collect()} == {"date": "2012-01-02", "time": "09:00", "town": "New york", "product": "Toys", "price": "12.5", "payment": "Visa"}
+    assert tuple(totals.first()) == (3, 12.5)
+    totals, row = plans.product_store_run(spark, path, "new", "Nice")
+    assert [(r.row_key, r.qualifier, r.value) for r in row.collect()] == [("new", "town", "Nice")]
+    assert tuple(totals.first()) == (3, 12.5)

@@ -20,7 +20,7 @@ CASES = [
     (plans.delay_rate_by_day, plans.delay_rate_sql(["year", "month", "day"]), False),
     (plans.carrier_delay_by_month, plans.CARRIER_DELAY_BY_MONTH_SQL, True),
     (plans.route_frequency, plans.ROUTE_FREQUENCY_SQL, True),
-    (plans.flight_report_run, plans.FLIGHT_REPORT_RUN_SQL, False),
+    (plans.carrier_disruptions, plans.CARRIER_DISRUPTIONS_SQL, False),
 ]
 
 
@@ -98,7 +98,8 @@ def test_csv_reader_round_trip(spark, scratch):
     df = plans.read_flights_csv(spark, path)
     rows = df.collect()
     assert rows[0].dep_time is None and rows[0].arr_delay is None and rows[0].cancelled == 1
-    assert rows[1].dep_time == "845" and rows[1].arr_delay == 20 and rows[1].late_aircraft_delay == 0
+    # Text stays as written.
+    assert rows[1].dep_time == " 845 " and rows[1].arr_delay == 20 and rows[1].late_aircraft_delay == 0
     assert ops.valid_flights(df).count() == 1
 
 

@@ -130,3 +130,36 @@ def test_row_numbers_longer_than_the_key_are_whole(spark):
 
     keys = [r[0] for r in number_rows(spark.range(12), ["id"], width=1).select("row_key").collect()]
     assert sorted(keys, key=int) == [str(k) for k in range(1, 13)]
+
+
+def test_one_file_for_each_partition_value(spark, sf01):
+    db, _ = plans.load_warehouse(spark, sf01)
+    for table, column in (("hotels", "city"), ("reservations_by_start", "start_date")):
+        values = spark.table(f"{db}.{table}").select(column).distinct().count()
+        assert len(spark.table(f"{db}.{table}").inputFiles()) <= values + 1
+
+
+def test_one_city_is_read_from_its_partition_alone(spark, scratch):
+    def found_in(rows, city):
+        folder = f"{scratch}/{len(rows)}"
+        spark.createDataFrame(rows, "hotel_id long, hotel_name string, city string, stars int").write.parquet(f"{folder}/hotels.parquet")
+        found = plans.hotels_partition_prune(spark, folder, city)
+        plan = found._jdf.queryExecution().toString()
+        assert "PartitionFilters: [isnotnull(city" in plan
+        return sorted(map(tuple, found.collect()))
+
+    # Made-up hotels: a city that looks like a number, other spellings, and none.
+    rows = [(1, "A", "007", 3), (2, "B", "7", 4), (3, "C", " 007", None), (4, "D", None, 1), (5, "E", "007", None)]
+    want = [(1, "A", "007", 3), (5, "E", "007", None)]
+    assert found_in(rows, "007") == want
+    assert found_in(rows + [(k, "Z", f"town {k}", 1) for k in range(10, 60)], "007") == want
+    assert found_in(rows[:3], "nowhere") == []
+
+
+def test_booking_reports_share_one_load(spark, odd, monkeypatch):
+    loads, load = [], plans.load_warehouse
+    monkeypatch.setattr(plans, "load_warehouse", lambda *a: loads.append(1) or load(*a))
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(plans.booking_report_run(spark, odd), odd, plans.BOOKING_REPORT_RUN_SQL)
+    assert len(loads) == 1
