@@ -7,15 +7,18 @@ it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import materialize
+
 RECORD_SCHEMA = "key string, value string, partition int, offset bigint"
-#: Row numbers of one batch stay below this; see ``monotonically_increasing_id``.
-BATCH_ROWS = 1 << 46
+#: ``monotonically_increasing_id`` holds the row's number in its task in so many bits.
+ROW_BITS = 33
 
 
 def _as_records(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
@@ -25,23 +28,30 @@ def _as_records(df: DataFrame, key: str | Column, value: str | Column) -> DataFr
 
 
 def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a write job committed ``folder`` (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    """Whether a batch was stored at ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def write_batch_once(df: DataFrame, folder: str) -> None:
-    """Writes ``df`` to ``folder`` unless an earlier attempt of the same batch already
-    committed it. Nothing is removed: an attempt that failed before committing left only
-    temporary files, which readers skip.
+    """Writes ``df`` to ``folder`` unless an earlier attempt of the same batch did.
 
-    An already committed batch still runs through the ``noop`` sink, so every partition
+    Each attempt writes to a hidden folder of its own, which readers skip, and then gets its
+    real name in one step. So an attempt that was stopped halfway leaves nothing that counts,
+    and nothing has to be removed. (On an object store, where folders can't be renamed in one
+    step, use a committer that can.)
+    A batch that is already there still runs through the ``noop`` sink, so every partition
     is processed and the stream's state stores commit the batch as usual."""
-    if committed(df.sparkSession, folder):
+    spark = df.sparkSession
+    if committed(spark, folder):
         df.write.format("noop").mode("overwrite").save()
-    else:
-        df.write.mode("append").parquet(folder)
+        return
+    parent, _, name = folder.rpartition("/")
+    attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, folder))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise RuntimeError(f"{attempt} could not be renamed to {folder}")
 
 
 def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, mode: str = "append") -> StreamingQuery:
@@ -66,15 +76,27 @@ def publish_stream(
 ) -> StreamingQuery:
     """Appends a stream's rows to the folder ``channel``, which only this query writes.
 
-    ``partition`` is a hash of the key, or of the value where the key is null; ``offset`` is
-    the row's number in its batch, above those of earlier batches. Neither needs a shuffle.
+    ``partition`` is a hash of the key, or of the value where the key is null; ``offset`` counts
+    all rows of the channel, from 0. Rows are numbered by task and stored first; the sizes of
+    the tasks then give each its first offset, without a shuffle.
     """
     partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(partitions)).cast("int")
 
+    root = channel.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        offset = F.monotonically_increasing_id() + F.lit(batch_id * BATCH_ROWS)
-        placed = batch.select("key", "value", partition.alias("partition"), offset.alias("offset"))
-        write_batch_once(placed, f"{channel.rstrip('/')}/batch-{batch_id:012d}")
+        spark = batch.sparkSession
+        rows = materialize(batch.select("key", "value", partition.alias("partition"), F.monotonically_increasing_id().alias("_id")), "numbered")
+        task = F.shiftright("_id", ROW_BITS)
+        sizes = rows.groupBy(task.alias("_task")).agg(F.count("*").alias("_size"))
+        # One row for each task.
+        firsts = sizes.select("_task", (F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")).alias("_first"))
+        begin = spark.read.schema("next long").parquet(f"{root}/_next/batch-{batch_id - 1:012d}").first().next if batch_id else 0
+        # Stored before the rows: a batch that is run again holds the same number of them.
+        write_batch_once(rows.agg((F.count("*") + begin).alias("next")), f"{root}/_next/batch-{batch_id:012d}")
+        offset = F.lit(begin) + F.col("_first") + F.col("_id") - F.shiftleft(task, ROW_BITS)
+        placed = rows.join(F.broadcast(firsts), task == F.col("_task")).select("key", "value", "partition", offset.alias("offset"))
+        write_batch_once(placed, f"{root}/batch-{batch_id:012d}")
 
     return run_batches(_as_records(stream, key, value), write, checkpoint, available_now)
 

@@ -8,9 +8,14 @@ recounting records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.tokenize import lower_ascii_words, lower_space_words
 from tessera.streaming.channel import run_batches, write_batch_once
@@ -42,11 +47,46 @@ def read_parquet_stream(
     return reader.option("recursiveFileLookup", True).parquet(path)
 
 
+#: Consecutive offsets of a partition that are remembered together.
+OFFSETS_TOGETHER = 1 << 20
+
+
+def add_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges ``starts`` to ``ends`` (inclusive, in order, apart) with ``offsets`` added."""
+    order = np.argsort(firsts := np.concatenate([starts, offsets]), kind="stable")
+    firsts, lasts = firsts[order], np.maximum.accumulate(np.concatenate([ends, offsets])[order])
+    new = np.concatenate([[True], firsts[1:] > lasts[:-1] + 1])
+    return firsts[new], lasts[np.append(new[1:], True)]
+
+
+def _first_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    starts, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for rows in batches:
+        rows = rows.drop(columns="_part")
+        if rows["offset"].isna().any():
+            # Without an offset there is nothing to tell a second delivery by.
+            yield rows
+            continue
+        offsets = rows["offset"].to_numpy(np.int64)
+        at = np.searchsorted(starts, offsets, "right") - 1
+        seen = (at >= 0) & (offsets <= ends[at]) if len(starts) else np.zeros(len(rows), bool)
+        fresh = ~seen & ~rows["offset"].duplicated().to_numpy()
+        if fresh.any():
+            starts, ends = add_offsets(starts, ends, offsets[fresh])
+            yield rows[fresh]
+    state.update((starts.tolist(), ends.tolist()))
+
+
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Drops a record delivered again at the same ``(topic, partition, offset)``, however
-    late. A stream remembers every position it has seen, so its state grows with the
-    records; use the RocksDB state store for long streams."""
-    return records.dropDuplicates(RECORD_POSITION)
+    late. A stream remembers the ranges of offsets that it has seen: one range for each million
+    of gapless offsets, not one entry for each record."""
+    if not records.isStreaming:
+        return records.dropDuplicates(RECORD_POSITION)
+    parts = records.withColumn("_part", F.floor(F.col("offset") / OFFSETS_TOGETHER))
+    return parts.groupBy("topic", "partition", "_part").applyInPandasWithState(
+        _first_deliveries, records.schema, "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def text_line_values(records: DataFrame, topic: str = "text-lines") -> DataFrame:
@@ -86,10 +126,27 @@ def word_event_words(records: DataFrame, topic: str = "word-events") -> DataFram
 RUNNING_COUNT_SCHEMA = "word string, n bigint, partition int, offset bigint"
 
 
+#: Totals of so many batches are merged into one table.
+MERGE_EVERY = 50
+
+
+def _totals_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """``(word, total)`` after the batches before ``batch_id``: the last merged totals, and the
+    changes since. Totals only grow, so a word's greatest one is its last."""
+    merged = (batch_id - 1) // MERGE_EVERY * MERGE_EVERY if batch_id else 0
+    paths = [f"{folder}/totals/merged-{merged:012d}"] if merged else []
+    paths += [f"{folder}/totals/batch-{k:012d}" for k in range(merged, batch_id)]
+    if not paths:
+        return spark.createDataFrame([], "word string, total bigint")
+    changes = spark.read.schema("word string, total bigint").parquet(*paths)
+    return changes.groupBy("word").agg(F.max("total").alias("total"))
+
+
 def write_running_counts(words: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """For every word record, the number of records of that word so far, under
     ``folder/counts``: in ``(partition, offset)`` order within each batch, continuing from
-    the totals of the batch before, which are kept under ``folder/totals``.
+    the totals of earlier batches. Of these, each batch stores those of its own words, under
+    ``folder/totals``; every ``MERGE_EVERY`` batches they are merged.
 
     Each batch is counted as ``running_count_batch`` counts a table, so no task holds all
     records of a frequent word. A replayed batch is stored once.
@@ -97,15 +154,17 @@ def write_running_counts(words: DataFrame, folder: str, checkpoint: str, availab
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, batch = batch.sparkSession, batch.persist()
-        earlier = spark.createDataFrame([], "word string, total bigint")
-        if batch_id:
-            earlier = spark.read.parquet(f"{folder}/totals/batch-{batch_id - 1:012d}")
-        counts = running_count_batch(batch).join(earlier, "word", "left")
-        counts = counts.select("word", (F.col("n") + F.coalesce("total", F.lit(0))).alias("n"), "partition", "offset")
-        write_batch_once(counts, f"{folder}/counts/batch-{batch_id:012d}")
-        totals = batch.groupBy("word").agg(F.count("*").alias("total")).unionByName(earlier)
-        write_batch_once(totals.groupBy("word").agg(F.sum("total").alias("total")), f"{folder}/totals/batch-{batch_id:012d}")
-        batch.unpersist()
+        try:
+            earlier = _totals_before(spark, folder, batch_id)
+            if batch_id and batch_id % MERGE_EVERY == 0:
+                write_batch_once(earlier, f"{folder}/totals/merged-{batch_id:012d}")
+            counts = running_count_batch(batch).join(earlier, "word", "left")
+            counts = counts.select("word", (F.col("n") + F.coalesce("total", F.lit(0))).alias("n"), "partition", "offset")
+            write_batch_once(counts, f"{folder}/counts/batch-{batch_id:012d}")
+            own = batch.groupBy("word").agg(F.count("*").alias("n")).join(earlier, "word", "left")
+            write_batch_once(own.select("word", (F.col("n") + F.coalesce("total", F.lit(0))).alias("total")), f"{folder}/totals/batch-{batch_id:012d}")
+        finally:
+            batch.unpersist()
 
     return run_batches(words, write, checkpoint, available_now)
 

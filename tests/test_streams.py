@@ -150,3 +150,66 @@ def test_replayed_batch_is_stored_once(spark, scratch):
     ch.write_updates(counts, updates, f"{scratch}/cp2").awaitTermination()
     assert sorted((r.key, r.value) for r in ch.latest_updates(spark, updates).collect()) == [("a", "1"), ("b", "1"), ("c", "1")]
     assert spark.read.parquet(updates).count() == 3
+
+
+def test_offset_ranges(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(1)
+    starts = ends = np.zeros(0, np.int64)
+    seen = set()
+    for _ in range(200):
+        new = [o for o in {rng.randint(0, 400) for _ in range(rng.randint(1, 9))} if o not in seen]
+        if new:
+            starts, ends = rec.add_offsets(starts, ends, np.array(new))
+            seen.update(new)
+        assert {o for a, b in zip(starts, ends) for o in range(a, b + 1)} == seen
+        assert all(a > b + 1 for a, b in zip(starts[1:], ends[:-1]))
+
+
+def test_state_of_gapless_offsets_stays_small(spark, scratch):
+    rows = spark.range(5000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "string(id) AS key")
+    src = f"{scratch}/records"
+    for part in (rows.where("offset % 3 = 0"), rows.where("offset % 3 > 0"), rows):
+        part.write.mode("append").parquet(src)
+        query = ch.run_batches(rec.dedupe_records(rec.read_parquet_stream(spark, src)), lambda b, k: ch.write_batch_once(b, f"{scratch}/out/batch-{k}"), f"{scratch}/cp")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    out = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/out")
+    assert (out.count(), out.select("offset").distinct().count()) == (5000, 5000)
+
+
+def test_a_batch_stores_totals_of_its_own_words(spark, scratch, monkeypatch):
+    monkeypatch.setattr(rec, "MERGE_EVERY", 2)
+    src, given = f"{scratch}/words", [["a", "b", "a"], ["a"], ["c"], ["b", "b"], ["a", "d"], ["a"]]
+    seen = {}
+    for k, words in enumerate(given):
+        spark.createDataFrame([(w, 0, 10 * k + i) for i, w in enumerate(words)], "word string, partition int, offset long").write.mode("append").parquet(src)
+        # Started anew for every batch.
+        rec.write_running_counts(rec.read_parquet_stream(spark, src), f"{scratch}/run", f"{scratch}/cp").awaitTermination()
+        for w in words:
+            seen[w] = seen.get(w, 0) + 1
+        totals = {r.word: r.total for r in spark.read.parquet(f"{scratch}/run/totals/batch-{k:012d}").collect()}
+        assert totals == {w: seen[w] for w in words}
+    counts = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/run/counts").collect()
+    assert sorted((r.word, r.n) for r in counts) == sorted((w, n + 1) for w, total in seen.items() for n in range(total))
+
+
+def test_offsets_go_on_without_gaps(spark, scratch):
+    source, channel = f"{scratch}/source", f"{scratch}/channel"
+    for size in (70, 1, 9):
+        spark.range(size).selectExpr("string(id) AS key", "'v' AS value").repartition(7).write.mode("append").parquet(source)
+        ch.publish_stream(rec.read_parquet_stream(spark, source), channel, f"{scratch}/publish").awaitTermination()
+    got = spark.read.option("recursiveFileLookup", True).parquet(channel).collect()
+    assert sorted(r.offset for r in got) == list(range(80))
+
+
+def test_a_stopped_attempt_does_not_count(spark, scratch):
+    rows = spark.createDataFrame([("a", 1)], "key string, n int")
+    # What an attempt leaves that was stopped before it got its name.
+    rows.write.parquet(f"{scratch}/out/_attempt-batch-0-stopped")
+    for _ in range(2):
+        ch.write_batch_once(rows, f"{scratch}/out/batch-0")
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/out").count() == 1
