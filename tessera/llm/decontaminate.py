@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import mix, shingles, words
+from tessera.llm.words import Words, mix, shingles, words
 from tessera.session import fresh_path
 
 #: Everything in ASCII but letters and digits ends a word.
@@ -48,10 +48,15 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.counts, self.sizes, prints = [], [], [], []
+        #: By number of words: items too short for a shingle, each as one of its own length.
+        self.short: dict[int, list[tuple[int, int]]] = {}
         for w in words(pa.array([text for _, text in items], pa.large_string()), PUNCTUATION):
             found, cuts = shingles(w.hashes(), w.bounds, SHINGLE)
             for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if w.bounds[k + 1] - w.bounds[k] >= SHINGLE:
+                n_words = int(w.bounds[k + 1] - w.bounds[k])
+                if 0 < n_words < SHINGLE:
+                    self.short.setdefault(n_words, []).append((int(found[a]), items[w.first + k][0]))
+                elif n_words:
                     self.ids.append(items[w.first + k][0])
                     self.counts.append(Counter(found[a:b].tolist()))
                     self.sizes.append(int(b - a))
@@ -72,6 +77,16 @@ class Benchmark:
         out[at] = self.known[where] == found[at]
         return out
 
+    def short_matches(self, w: Words) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, first word, words)`` where a text holds a short item, once for each."""
+        for n_words, items in self.short.items():
+            found, cuts = shingles(w.hashes(), w.bounds, n_words)
+            text = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+            for key, item in items:
+                at = np.flatnonzero((found == np.uint64(key)) & (np.diff(w.bounds)[text] >= n_words))
+                held, first = np.unique(text[at], return_index=True)
+                yield from ((int(k), item, int(at[f] - cuts[k]), n_words) for k, f in zip(held, first))
+
     def within_radius(self, prints: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a window and one of ``items`` whose fingerprints differ in at most
         ``RADIUS`` bits."""
@@ -111,7 +126,10 @@ def _search(items: list[tuple[int, str]], least: float):
         benchmark = Benchmark(items)
         for batch in batches:
             rows = []
-            for w in words(batch.column(1), PUNCTUATION) if benchmark.ids else ():
+            for w in words(batch.column(1), PUNCTUATION) if benchmark.ids or benchmark.short else ():
+                rows += [(batch.column(0)[w.first + k].as_py(), item, 1.0, first, n) for k, item, first, n in benchmark.short_matches(w)]
+                if not benchmark.ids:
+                    continue
                 found, cuts = shingles(w.hashes(), w.bounds, SHINGLE)
                 hits = np.concatenate([[0], np.cumsum(benchmark.is_known(found))])[cuts]
                 for k in np.flatnonzero(np.diff(hits)):
@@ -148,9 +166,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
     document holds, with the passage most similar to it.
 
     Similarity is that of the two bags of five-word shingles: common occurrences over all.
-    Case and ASCII punctuation do not count. Null and empty texts hold nothing; items of
-    fewer than five words are too common to tell and are left out, as are rows without an
-    id. A document shorter than an item is compared as a whole. Repeated rows are reported
+    Case and ASCII punctuation do not count. Null and empty texts hold nothing; an item of
+    fewer than five words is found where just these stand. Rows without an id are left out. A document shorter than an item is compared as a whole. Repeated rows are reported
     each. The items are sent to every task in parts of at most ``ITEMS_PER_PASS`` items and
     ``BYTES_PER_PASS`` bytes; the matches of a part are stored before the next is fetched.
     """

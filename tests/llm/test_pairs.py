@@ -77,8 +77,13 @@ def test_benchmark_passages(spark):
     ]
     docs = spark.createDataFrame(rows(texts), SCHEMA)
     found = decontaminate.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (8, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (8, 1), (4, 9)}
     assert {r.doc_id: r.first_word for r in found}[0] == 300
+    assert {r.doc_id: (r.first_word, r.n_words) for r in found}[4] == (300, 2)
+    # A short item alone; a text that is only its first word doesn't hold it.
+    few = spark.createDataFrame(rows(["say Too short, too short.", "too", "short too", None]), SCHEMA)
+    short = decontaminate.benchmark_matches(few, spark.createDataFrame([(9, "too short"), (10, "")], "item_id long, text string"))
+    assert [tuple(r) for r in short.collect()] == [(0, 9, 1.0, 1, 2)]
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.benchmark_matches(docs, none).collect() == []
 
