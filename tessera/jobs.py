@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import bookings, cells, employees, flights, movies, streams, text
+from tessera.plans import bookings, cells, employees, flights, movies, purchases, streams, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,6 +15,8 @@ JOBS: dict[str, Job] = {
     "booking_warehouse_load": bookings.booking_warehouse_load,
     "booking_report_run": bookings.booking_report_run,
     "hotels_partition_prune": bookings.hotels_partition_prune,
+    "hotel_peak_nights": bookings.hotel_peak_nights,
+    "reservation_intake_run": bookings.reservation_intake_run,
     "list_guests": bookings.list_guests,
     "hotels_in_city": bookings.hotels_in_city,
     "reservation_details": bookings.reservation_details,
@@ -59,6 +61,7 @@ JOBS: dict[str, Job] = {
     "carrier_delay_by_month": flights.carrier_delay_by_month,
     "route_frequency": flights.route_frequency,
     # Keyed tables
+    "sales_by_town_and_product": purchases.sales_by_town_and_product,
     "product_price_total": cells.product_price_total,
     "user_cells_put_get": cells.user_cells_put_get,
     "cells_upsert": cells.cells_upsert,
@@ -68,6 +71,7 @@ JOBS: dict[str, Job] = {
     "cells_row_count": cells.cells_row_count,
     # Text
     "python_streaming_word_count": text.python_streaming_word_count,
+    "text_search_index": text.text_search_index,
     "partial_count_merge": text.partial_count_merge,
     "distinct_words_approx": text.distinct_words_approx,
     # Movies
@@ -87,6 +91,7 @@ JOBS: dict[str, Job] = {
     # Streams
     "stream_word_count": streams.stream_word_count,
     "word_event_producer": streams.word_event_producer,
+    "stream_hourly_top_words": streams.stream_hourly_top_words,
     "stream_running_count": streams.stream_running_count,
     "event_publish_consume": streams.event_publish_consume,
     "running_count_batch": streams.running_count_batch,

@@ -9,7 +9,7 @@ join then sees one row per key instead of one row per booking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import decimal_or_null, iso_date_or_null
@@ -215,3 +215,45 @@ def bucketed_client_counts(reservations_bucketed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_reservations"))
         .orderBy(F.col("n_reservations").desc(), F.col("client_id").asc_nulls_last())
     )
+
+
+def reservation_faults(staged: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Staged reservations, each once, with ``faults``: every reason against accepting it.
+
+    These are the fields that can't be read (``start_date``, ``end_date``, ``total_price``), a
+    ``period`` that ends before it starts, and a ``client`` or ``hotel`` that is not known.
+    """
+    staged = staged.dropDuplicates(["reservation_id"])
+    start, end, price = iso_date_or_null(F.col("start_date")), iso_date_or_null(F.col("end_date")), decimal_or_null(F.col("total_price"))
+    checks = {
+        "start_date": start.isNull(), "end_date": end.isNull(), "total_price": price.isNull(), "period": end < start,
+        "client": F.col("_client").isNull(), "hotel": F.col("_hotel").isNull(),
+    }
+    for name, table in (("client", guests), ("hotel", hotels)):
+        known = table.select(f"{name}_id").distinct().withColumn(f"_{name}", F.lit(True))
+        staged = staged.join(known, f"{name}_id", "left")
+    faults = F.array_compact(F.array(*(F.when(wrong, F.lit(name)) for name, wrong in checks.items())))
+    return staged.withColumn("faults", faults).drop("_client", "_hotel")
+
+
+def hotel_peak_nights(reservations: DataFrame, hotels: DataFrame) -> DataFrame:
+    """For each hotel the nights sold, and the first of its busiest nights with the number of
+    stays in it.
+
+    A stay adds one guest on its first night and takes one away on its last day. These changes
+    are summed by day before they are added up, so neither a long stay nor a hotel with very
+    many takes more than a row for each day.
+    """
+    stays = typed_reservations(reservations.dropDuplicates(["reservation_id"])).where("end_date > start_date")
+    changes = F.array(*(F.struct(F.col(day).alias("night"), F.lit(n).alias("change")) for day, n in (("start_date", 1), ("end_date", -1))))
+    days = stays.select("hotel_id", F.datediff("end_date", "start_date").alias("nights"), F.inline(changes))
+    # A stay has two changes; its nights count with the first.
+    sold = F.sum(F.when(F.col("change") > 0, F.col("nights")).otherwise(0)).alias("sold")
+    days = days.groupBy("hotel_id", "night").agg(F.sum("change").alias("change"), sold)
+    present = F.sum("change").over(Window.partitionBy("hotel_id").orderBy("night"))
+    busiest = F.min(F.struct((-F.col("stays")).alias("less"), "night")).alias("peak")
+    peaks = days.withColumn("stays", present).groupBy("hotel_id").agg(F.sum("sold").alias("sold"), busiest)
+    none = F.lit(0).cast("long")
+    return hotels.select("hotel_id", "hotel_name").join(peaks, "hotel_id", "left").select(
+        "hotel_id", "hotel_name", F.coalesce("sold", none).alias("nights_sold"), F.coalesce(-F.col("peak.less"), none).alias("peak_stays"), F.col("peak.night").alias("peak_night")
+    )

@@ -90,3 +90,23 @@ def distinct_words_approx(
         .cast("double")
         .alias("approx_distinct"),
     )
+
+
+#: A search term: letters, combining marks and decimal digits of any script.
+TERM = r"([\p{L}\p{M}\p{Nd}]+)"
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """``(term, file_name, n, line_nos, weight)``: where each lower-cased term stands.
+
+    The weight is the number of occurrences times the logarithm of how rare files with the term
+    are, so a term that every file holds weighs nothing. ``lines`` has ``file_name``,
+    ``line_no`` and ``line``.
+    """
+    terms = lines.select("file_name", "line_no", F.explode(F.regexp_extract_all("line", F.lit(TERM))).alias("term"))
+    by_line = terms.groupBy(F.lower("term").alias("term"), "file_name", "line_no").agg(F.count("*").alias("n"))
+    places = by_line.groupBy("term", "file_name").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    files = lines.agg(F.count_distinct("file_name").alias("_files"))
+    spread = by_line.select("term", "file_name").distinct().groupBy("term").agg(F.count("*").alias("_holding"))
+    weight = F.col("n") * F.ln(F.col("_files") / F.col("_holding"))
+    return places.join(spread, "term").crossJoin(F.broadcast(files)).select("term", "file_name", "n", "line_nos", weight.alias("weight"))

@@ -8,10 +8,11 @@ suite runs both and compares the rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import bookings as ops
 from tessera.plans.concurrent import run_all, stored_row_counts
-from tessera.session import fresh_name, fresh_path
+from tessera.session import fresh_name, fresh_path, materialize
 from tessera.sources import warehouse
 from tessera.sources.tables import read_table
 
@@ -124,6 +125,25 @@ SELECT client_id, COUNT(*) AS n_reservations FROM reservations
 GROUP BY client_id ORDER BY n_reservations DESC, client_id NULLS LAST"""
 
 
+RESERVATION_INTAKE_RUN_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({TYPED_RESERVATIONS_SQL}))
+SELECT reservation_id, reason FROM (
+  SELECT reservation_id, unnest([
+    CASE WHEN start_date IS NULL THEN 'start_date' END, CASE WHEN end_date IS NULL THEN 'end_date' END,
+    CASE WHEN total_price IS NULL THEN 'total_price' END, CASE WHEN end_date < start_date THEN 'period' END,
+    CASE WHEN client_id IS NULL OR client_id NOT IN (SELECT client_id FROM guests) THEN 'client' END,
+    CASE WHEN hotel_id NOT IN (SELECT hotel_id FROM hotels) THEN 'hotel' END]) AS reason FROM r)
+WHERE reason IS NOT NULL"""
+
+HOTEL_PEAK_NIGHTS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({TYPED_RESERVATIONS_SQL}) WHERE end_date > start_date),
+n AS (SELECT hotel_id, unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS night FROM r),
+c AS (SELECT hotel_id, CAST(night AS DATE) AS night, COUNT(*) AS stays FROM n GROUP BY ALL),
+p AS (SELECT hotel_id, CAST(SUM(stays) AS BIGINT) AS sold, MAX(stays) AS peak FROM c GROUP BY hotel_id)
+SELECT h.hotel_id, h.hotel_name, coalesce(sold, 0), coalesce(peak, 0),
+       (SELECT MIN(night) FROM c WHERE c.hotel_id = h.hotel_id AND stays = peak)
+FROM hotels h LEFT JOIN p USING (hotel_id)"""
+
 #: Every report of the analysis, by name.
 REPORT_SQL = {
     "list_guests": LIST_GUESTS_SQL,
@@ -311,3 +331,26 @@ def bucketed_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations per client, read through the table bucketed on ``client_id``."""
     table = load_bucketed_reservations(spark, data_dir)
     return ops.bucketed_client_counts(spark.table(table))
+
+
+def reservation_intake_run(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Splits the staged reservations into tables ``accepted`` (typed) and ``rejected`` (as
+    staged) of a new database; returns each rejected one with every reason."""
+    staged, guests, hotels = _tables(spark, data_dir, "reservations", "guests", "hotels")
+    checked = materialize(ops.reservation_faults(staged, guests, hotels), "checked-reservations")
+    db = database or fresh_name("intake")
+    warehouse.create_database(spark, db, fresh_path(spark, db))
+    is_good = F.size("faults") == 0
+    run_all(
+        {
+            "accepted": lambda: warehouse.load_table(ops.typed_reservations(checked.where(is_good)), f"{db}.accepted"),
+            "rejected": lambda: warehouse.load_table(checked.where(~is_good).select(*staged.columns), f"{db}.rejected"),
+        }
+    )
+    return checked.select("reservation_id", F.explode("faults").alias("reason"))
+
+
+def hotel_peak_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights sold and the busiest night of each hotel."""
+    r, h = _tables(spark, data_dir, "reservations", "hotels")
+    return ops.hotel_peak_nights(r, h)

@@ -36,6 +36,14 @@ FROM (SELECT lower(coalesce(key, value)) AS word, "partition", "offset"
       FROM ({_DISTINCT_RECORDS}) WHERE topic = 'word-events')
 WHERE word IS NOT NULL"""
 
+STREAM_HOURLY_TOP_WORDS_SQL = rf"""
+SELECT day, hour, row_number() OVER w AS rank, word, n FROM (
+  SELECT CAST(event_time AS DATE) AS day, hour(event_time) AS hour, lower(word) AS word, COUNT(*) AS n FROM (
+    SELECT event_time, unnest(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+')) AS word
+    FROM (SELECT DISTINCT * FROM topic_records) WHERE topic = 'text-lines' AND value IS NOT NULL)
+  WHERE word <> '' GROUP BY ALL)
+WINDOW w AS (PARTITION BY day, hour ORDER BY n DESC, word) QUALIFY row_number() OVER w <= 10"""
+
 # The records the channel must carry; partitions and offsets are assigned on publishing.
 PUBLISHED_RECORDS_SQL = f"SELECT key, value FROM ({_DISTINCT_RECORDS})"
 
@@ -81,6 +89,16 @@ def stream_word_count(
     return ch.latest_updates(spark, f"{root}/updates", "key")
 
 
+def stream_hourly_top_words(
+    spark: SparkSession, data_dir: str, k: int = 10, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The ``k`` most frequent words of each hour, late lines included."""
+    root = fresh_path(spark, "hourly_words")
+    counts = rec.words_by_hour(_records(spark, data_dir, "text-lines", max_files_per_trigger))
+    ch.write_updates(counts, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
+    return rec.top_words_by_hour(ch.latest_updates(spark, f"{root}/updates", "slot"), k)
+
+
 def stream_running_count(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import mapreduce
 from tessera.operators import text as ops
+from tessera.session import materialize
 from tessera.sources.delimited import delimited_sink
 from tessera.sources.tables import read_table
 from tessera.sources.text import text_scan
@@ -85,3 +86,16 @@ def partial_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per text file."""
     return ops.distinct_words_approx(read_table(spark, data_dir, "text_lines"))
+
+
+TEXT_SEARCH_INDEX_SQL = r"""
+WITH t AS (SELECT file_name, line_no, lower(unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+'))) AS term FROM text_lines),
+f AS (SELECT term, COUNT(DISTINCT file_name) AS holding FROM t GROUP BY term)
+SELECT term, file_name, COUNT(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos,
+       COUNT(*) * ln((SELECT COUNT(DISTINCT file_name) FROM text_lines) / any_value(holding)) AS weight
+FROM t JOIN f USING (term) GROUP BY term, file_name"""
+
+
+def text_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the search index of the text files and returns it as stored."""
+    return materialize(ops.search_index(read_table(spark, data_dir, "text_lines")), "search-index")

@@ -112,6 +112,23 @@ def stream_word_count(lines: DataFrame) -> DataFrame:
     )
 
 
+def words_by_hour(records: DataFrame, topic: str = "text-lines") -> DataFrame:
+    """Running count ``n`` per ``slot``: the day, hour and word of the lines of ``topic``, by
+    the time written in the record. As a stream it runs in update mode, and a late record
+    changes its own hour."""
+    lines = records.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
+    hour = F.to_date("event_time").alias("day"), F.hour("event_time").alias("hour")
+    words = lines.select(*hour, F.explode(lower_space_words(F.col("value"))).alias("word"))
+    return words.groupBy(F.struct("day", "hour", "word").alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_words_by_hour(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each hour of ``words_by_hour``."""
+    counts = counts.select("slot.*", "n")
+    place = F.row_number().over(Window.partitionBy("day", "hour").orderBy(F.desc("n"), "word"))
+    return counts.withColumn("rank", place).where(F.col("rank") <= k).select("day", "hour", "rank", "word", "n")
+
+
 def word_event_words(records: DataFrame, topic: str = "word-events") -> DataFrame:
     """``(word, partition, offset)`` of the records of ``topic``: the word is the key,
     else the value, lower-cased; records with neither are skipped."""
