@@ -10,14 +10,16 @@ then, for suffixes still equal, a blind trie, which looks at single bytes on the
 and compares each suffix in full just once. Neighbours in the order share the longest
 prefixes; the bytes before the anchors are compared to extend matches to the left.
 
-One task sorts all suffixes of a seed. Where a seed has more than ``MOST_SORTED`` different
-surroundings, the windows around its anchors are hashed and counted instead, which spreads
-over all tasks.
+The suffixes of a seed are one group, sorted in one task. A group of more than ``MOST_SORTED``
+is first split as quicksort splits: by more of the bytes that a match must have in common,
+which deals it over all tasks. Parts that are equal throughout need no sorting, only their
+number; one of each goes on with the rest, until every group is small enough to sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from tessera.llm.words import mix, rolling, text_bytes
 from tessera.session import materialize
 
 SEED, SHALLOW = 128, 16
-#: Different surroundings of one seed that are sorted together.
+#: Different surroundings that one task sorts together; larger groups are split.
 MOST_SORTED = 2000
+#: Into so many parts.
+PARTS = 8
 
 
 def _window_least(values: np.ndarray, width: int, worst) -> np.ndarray:
@@ -213,15 +217,17 @@ def _context_batches(length: int):
 
 def _match_batches(length: int):
     def matched(rows: list[tuple]) -> pa.RecordBatch:
-        found = repeated_around([r[2] for r in rows], [r[3] for r in rows], length)
-        columns = zip(*((rows[k][0], rows[k][1], left, right) for k, left, right in found)) if found else [[]] * 4
+        # The same surroundings may be in several groups, and must not match themselves.
+        rows = list({r[1:3]: r for r in rows}.values())
+        found = repeated_around([r[3] for r in rows], [r[4] for r in rows], length)
+        columns = zip(*((rows[k][1], rows[k][2], left, right) for k, left, right in found)) if found else [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["seed", "around", "before", "after"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
         for batch in batches:
             waiting += zip(*(c.to_pylist() for c in batch.columns))
-            # Rows come sorted by seed; the last seed may go on in the next batch.
+            # Rows come sorted by group; the last group may go on in the next batch.
             cut = next((k for k in range(len(waiting), 0, -1) if waiting[k - 1][0] != waiting[-1][0]), 0)
             if cut:
                 yield matched(waiting[:cut])
@@ -232,38 +238,70 @@ def _match_batches(length: int):
     return run
 
 
-def _window_batches(length: int):
-    names = ["seed", "around", "before", "window"]
+def _part_batches(length: int):
+    """Parts of the windows around each anchor, by how many bytes they have before it: from
+    ``low`` to ``high``. ``core`` hashes the bytes that all windows of a part hold, ``whole``
+    those that any of them holds."""
+    names = ["seed", "around", "low", "high", "core", "whole"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
-            rows, befores, windows = [], [], []
-            for k, (left, right) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                text = np.frombuffer(left + right, np.uint8)
-                hashes = rolling(text)
-                begin = np.arange(len(text) - SEED + 1)
+            found = []
+            arounds = batch.column(1).to_numpy().view(np.uint64)
+            for k, (left, right, low, high) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(2, 6)))):
+                hashes = rolling(np.frombuffer(left + right, np.uint8))
+                begin = np.arange(len(left) + len(right) - SEED + 1)
                 seeds = hashes(begin, begin + SEED)
                 # Windows with a lesser seed are found at that seed's anchor.
-                starts = np.flatnonzero(_window_least(seeds, length - SEED + 1, np.uint64(2**64 - 1)) == seeds[len(left)])
-                before = len(left) - starts
-                rows.append(np.full(len(starts), k))
-                befores.append(before)
-                windows.append(mix(hashes(starts, starts + length) ^ (before.astype(np.uint64) << np.uint64(40))))
-            row = pa.array(np.concatenate(rows))
-            columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(befores).astype(np.int16)), pa.array(np.concatenate(windows).view(np.int64))]
+                own = len(left) - np.flatnonzero(_window_least(seeds, length - SEED + 1, np.uint64(2**64 - 1)) == seeds[len(left)])
+                edges = np.unique(low + (high + 1 - low) * np.arange(PARTS + 1) // PARTS)
+                lows, highs = edges[:-1], edges[1:] - 1
+                some = (lows <= own.max(initial=-1)) & (highs >= own.min(initial=length)) & (lows <= len(left)) & (length - highs <= len(right))
+                lows, highs = lows[some], highs[some]
+                core = hashes(len(left) - lows, len(left) + length - highs)
+                full = (highs <= len(left)) & (length - lows <= len(right))
+                # Where the text ends within a part, no other text is equal throughout.
+                whole = np.full(len(lows), arounds[k])
+                whole[full] = hashes(len(left) - highs[full], len(left) + length - lows[full])
+                found.append((np.full(len(lows), k), lows, highs, mix(core ^ (lows.astype(np.uint64) << np.uint64(40))), whole))
+            row, low, high, core, whole = map(np.concatenate, zip(*found))
+            columns = [batch.column(c).take(pa.array(row)) for c in (0, 1)] + [pa.array(c) for c in (low.astype(np.int16), high.astype(np.int16), core.view(np.int64), whole.view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
-def _counted_matches(contexts: DataFrame, length: int) -> DataFrame:
-    """What ``_match_batches`` finds, from counts of all windows around the anchors. Counts
-    are combined before they are shuffled, so no task holds all surroundings of a seed."""
-    windows = materialize(contexts.mapInArrow(_window_batches(length), "seed long, around long, before short, window long"), "windows")
-    # Stored first, so that Spark can split the join at windows which very many places share.
-    often = materialize(windows.groupBy("seed", "window").agg(F.count("*").alias("n")).where("n > 1").select("seed", "window"), "common-windows")
-    found = windows.join(often, ["seed", "window"]).groupBy("seed", "around")
-    return found.agg(F.max("before").cast("int").alias("before"), (F.lit(length) - F.min("before")).cast("int").alias("after"))
+def _matches(contexts: DataFrame, length: int) -> DataFrame:
+    """How far around each anchor another one has the same bytes, at least ``length`` in all.
+
+    Rows of ``contexts`` are distinct; ``crowded`` marks those of groups too large to sort.
+    Every round splits such groups; counts are combined before they are shuffled, so no task
+    holds a whole group. A part of one window is equal throughout, so rounds come to an end.
+    """
+    columns = ["group", "seed", "around", "left", "right"]
+    contexts = contexts.withColumn("group", F.col("seed"))
+    small, equal, waiting = [contexts.where("not crowded").select(columns)], [], contexts.where("crowded")
+    every, waiting = waiting.select("seed", "around", "left", "right"), waiting.withColumns({"low": F.lit(0), "high": F.lit(length - SEED)})
+    while waiting.take(1):
+        parts = waiting.select("seed", "around", "left", "right", "low", "high").mapInArrow(_part_batches(length), "seed long, around long, low short, high short, core long, whole long")
+        parts = materialize(parts, "parts")
+        kinds = parts.groupBy("core", "whole").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("seed", "around", "low", "high")))
+        # Stored first, so that Spark can split the joins at parts which very many places share.
+        kinds = materialize(kinds, "kinds")
+        common = parts.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
+        equal.append(common.select("seed", "around", F.col("high").cast("int").alias("before"), (length - F.col("low")).cast("int").alias("after")))
+        unsettled = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+        unsettled = materialize(unsettled.select("core", (F.col("kinds") > MOST_SORTED).alias("crowded")), "unsettled")
+        heads = kinds.join(unsettled, "core").select(F.col("core").alias("group"), "seed", "around", "low", "high", "crowded")
+        split = materialize(heads.join(every, ["seed", "around"]), "split")
+        small.append(split.where("not crowded").select(columns))
+        waiting = split.where("crowded")
+    # Sorting is costly for its bytes: a fixed number of tasks, which Spark won't merge.
+    tasks = int(contexts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = reduce(DataFrame.unionByName, small).repartition(tasks, "group").sortWithinPartitions("group")
+    matches = ordered.mapInArrow(_match_batches(length), "seed long, around long, before int, after int")
+    # All matches of an anchor hold the anchor, so together they are one run of bytes.
+    return reduce(DataFrame.unionByName, equal, matches).groupBy("seed", "around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,11 +328,11 @@ def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text
     ``removed`` lists the runs of bytes (of the UTF-8 text) covered by strings of ``length``
     bytes that also start at another place, in the same text or any other; ``kept`` is the
     rest. All occurrences are removed, judged on the texts as given. Null texts are empty.
-    A repeated row repeats its whole text. Other columns are not read. ``length`` must be
-    above ``SEED``.
+    A repeated row repeats its whole text. Ids may be of any type and may be missing. Other
+    columns are not read. ``length`` must be above ``SEED``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)).alias("id"), F.crc32(text).alias("check"), text.alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), text).alias("id"), F.crc32(text).alias("check"), text.alias("text"))
     schema = "id long, check long, place int, seed long, around long, before short, after short"
     found = materialize(texts.select("id", "check", "text").mapInArrow(_anchor_batches(length), schema), "anchors")
     # Stored first, so that Spark can split the join at seeds which very many places share.
@@ -308,15 +346,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text
     heads = variants.join(open_seeds, "seed").select("head.id", "head.check", F.struct("head.place", "seed", "around", "crowded").alias("at"))
     heads = heads.groupBy("id", "check").agg(F.collect_list("at").alias("places"))
     contexts = texts.join(heads.hint("shuffle_hash"), ["id", "check"]).select("text", "places").mapInArrow(_context_batches(length), "seed long, around long, left binary, right binary, crowded boolean")
-    crowded = bool(open_seeds.where("crowded").take(1))
-    if crowded:
-        contexts = materialize(contexts, "contexts")
-    # Sorting is costly for its bytes: a fixed number of tasks, which Spark won't merge.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = contexts.where("not crowded").drop("crowded").repartition(tasks, "seed").sortWithinPartitions("seed")
-    matches = few.mapInArrow(_match_batches(length), "seed long, around long, before int, after int")
-    if crowded:
-        matches = matches.unionByName(_counted_matches(contexts.where("crowded"), length))
+    matches = _matches(materialize(contexts, "contexts"), length)
 
     # A variant that occurs twice is repeated as a whole; the others as far as they match.
     whole = shared.join(variants.where("n > 1").select("seed", "around"), ["seed", "around"], "left_semi").where(F.col("before") + F.col("after") >= length)

@@ -153,6 +153,24 @@ def test_passage_amid_very_many_different_texts(spark, monkeypatch):
     check_repeats(spark, texts)
 
 
+def test_groups_split_down_to_single_windows(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = " ".join(prose(rng, 130))
+    texts = [passage[:500], passage[20:], None, ""]
+    for _ in range(150):
+        start = rng.choice((0, 0, 3, 40, rng.randint(0, 200)))
+        texts.append(rng.choice(("", "a ", " ".join(prose(rng, 30)))) + passage[start : start + rng.choice((399, 400, 401, 430, 700))] + " ".join(prose(rng, rng.choice((1, 30)))))
+    monkeypatch.setattr(repeats, "MOST_SORTED", 3)
+    check_repeats(spark, texts)
+
+
+def test_repeats_of_texts_with_names_as_ids(spark):
+    text = " ".join(prose(random.Random(9), 90))
+    docs = spark.createDataFrame([("urn:a", text), ("urn:b", text + " more"), (None, text), ("urn:c", "short")], "doc_id string, text string")
+    got = sorted((r.doc_id or "", bytes(r.kept)) for r in repeats.cut_repeats(docs).collect())
+    assert got == [("", b""), ("urn:a", b""), ("urn:b", b" more"), ("urn:c", b"short")]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 24)).astype(np.float32)
