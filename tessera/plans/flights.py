@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import flights as ops
+from tessera.operators import forecast
 from tessera.plans.concurrent import output_row_counts, run_all
 from tessera.session import fresh_path
 from tessera.sources.delimited import delimited_scan, delimited_sink
@@ -127,6 +128,11 @@ def carrier_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.carrier_disruptions(read_table(spark, data_dir, "flights"))
 
 
+def flight_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each flight of the last year arrives late, learned from earlier years."""
+    return forecast.forecast_delays(valid(spark, data_dir))
+
+
 def valid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights neither cancelled nor diverted."""
     return valid(spark, data_dir)
