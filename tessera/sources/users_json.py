@@ -57,12 +57,17 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, f"^{UNICODE_SEPARATORS}|{UNICODE_SEPARATORS}$", "")
 
 
-def user_json(line: Column) -> Column:
-    """The line's JSON text when it parses (as JSON, or as a Python literal dict, which is
-    put into JSON); NULL for blank or unreadable lines."""
-    t = _strip(line)
+def with_user_json(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``json``, the line's JSON text when it parses (as JSON, or as a Python
+    literal dict, which is put into JSON), NULL for blank or unreadable lines; and ``begins``,
+    the first character of the line after blanks."""
+    t = F.col("_stripped")
     strict = F.when(t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull(), t)
-    return F.coalesce(strict, python_literal_as_json(F.when(strict.isNull() & (t != ""), t)))
+    # Each step is a projection of its own, so that no later use computes it again.
+    read = lines.withColumn("_stripped", _strip(F.col("line"))).withColumn("_strict", strict)
+    literal = python_literal_as_json(F.when(F.col("_strict").isNull() & (t != ""), t))
+    read = read.withColumns({"json": F.coalesce("_strict", literal), "begins": t.substr(1, 1)})
+    return read.drop("_stripped", "_strict")
 
 
 def _get(v: Column, path: str, dtype: str) -> Column:
@@ -96,58 +101,61 @@ def _first_values(e: Column, text: Column) -> Column:
     return F.when((F.size(first) >= 3) & F.forall(first, lambda x: x.isNotNull()), F.array_join(first, ":"))
 
 
-def packed_ratings(src: Column, text: Column) -> Column:
-    """Ratings as ``movie:rating:timestamp`` triples joined by ``|``, in input order;
-    ``text`` is the JSON text of ``src``.
-
-    A list gives one triple per entry: the movie id from ``movieid``, else ``movieId``,
-    else ``id``, with ``rating`` and ``timestamp``, each truncated to an integer; failing
-    that the entry's first three values as integers; else the entry is dropped. Anything
-    else is cut into runs of digits taken three at a time. Nothing gives ``''``.
-    """
-    entries = _get(src, "$", "array<variant>")
-    texts = F.when(F.exists(entries, lambda e: _named_triple(e).isNull()), F.from_json(text, "array<string>"))
-    triples = F.transform(entries, lambda e, i: F.coalesce(_named_triple(e), _first_values(e, F.get(texts, i))))
-    from_list = F.array_join(F.filter(triples, lambda x: x.isNotNull()), "|")
+def _ratings_of_text(src: Column) -> Column:
+    """Triples from the runs of digits of a value that is no list; NULL with fewer than three."""
     digits = F.regexp_extract_all(
         F.coalesce(_get(src, "$", "string"), F.lit("")), F.lit(r"(\d+)"), 1
     )
     n = F.floor(F.size(digits) / 3).cast("int")
-    from_text = F.when(
+    return F.when(
         n >= 1,
         F.array_join(
             F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.array_join(F.slice(digits, i * 3 + 1, 3), ":")),
             "|",
         ),
     )
-    return F.coalesce(F.when(entries.isNotNull(), from_list), from_text, F.lit(""))
 
 
-def user_fields(json_text: Column) -> list[Column]:
-    """The six user columns of an object's JSON text; absent or null attributes give ``''``."""
-    v = F.try_parse_json(json_text)
-    top = F.from_json(json_text, "map<string,string>")
+def user_rows(objects: DataFrame, *also: str) -> DataFrame:
+    """The columns ``also`` and the six user columns of each object's JSON text ``json``; absent
+    or null attributes give ``''``.
+
+    Ratings are ``movie:rating:timestamp`` triples joined by ``|``, in input order. A list gives
+    one triple per entry: the movie id from ``movieid``, else ``movieId``, else ``id``, with
+    ``rating`` and ``timestamp``, each truncated to an integer; failing that the entry's first
+    three values as integers; else the entry is dropped. Anything else is cut into runs of
+    digits taken three at a time. Nothing gives ``''``.
+    """
+    v, src, entries, named = (F.col(c) for c in ("_object", "_src", "_entries", "_named"))
 
     def text(key: str) -> Column:
         return F.coalesce(_get(v, f"$.{key}", "string"), F.lit(""))
 
-    src = F.coalesce(_given(v, "$.movies"), _given(v, "$.ratings"))
-    src_text = F.when(_given(v, "$.movies").isNotNull(), F.element_at(top, "movies")).otherwise(F.element_at(top, "ratings"))
-    return [
+    # Each step is a projection of its own: a list is parsed once, not once for each entry.
+    users = objects.select(*also, "json", F.try_parse_json("json").alias("_object")).select(
+        *also,
+        "json",
         _get(v, "$._id", "string").alias("user_id"),
-        text("name").alias("name"),
-        text("gender").alias("gender"),
-        text("age").alias("age"),
-        text("occupation").alias("occupation"),
-        packed_ratings(src, src_text).alias("ratings"),
-    ]
+        *(text(key).alias(key) for key in ("name", "gender", "age", "occupation")),
+        _given(v, "$.movies").isNotNull().alias("_has_movies"),
+        F.coalesce(_given(v, "$.movies"), _given(v, "$.ratings")).alias("_src"),
+    )
+    users = users.withColumn("_entries", _get(src, "$", "array<variant>")).withColumn("_named", F.transform(entries, _named_triple))
+    top = F.from_json("json", "map<string,string>")
+    src_text = F.when(F.col("_has_movies"), F.element_at(top, "movies")).otherwise(F.element_at(top, "ratings"))
+    texts = F.coalesce(F.from_json(src_text, "array<string>"), F.array().cast("array<string>"))
+    # Only lists with an entry that lacks a name need the order of its values.
+    others = F.when(F.exists(named, lambda x: x.isNull()), F.zip_with(entries, texts, lambda e, t: F.when(_named_triple(e).isNull(), _first_values(e, t))))
+    triples = F.when(others.isNull(), named).otherwise(F.zip_with(named, others, lambda x, y: F.coalesce(x, y)))
+    from_list = F.array_join(F.filter(triples, lambda x: x.isNotNull()), "|")
+    ratings = F.coalesce(F.when(entries.isNotNull(), from_list), _ratings_of_text(src), F.lit(""))
+    return users.select(*also, *USER_COLUMNS[:-1], ratings.alias("ratings"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line of ``(source_file, line_no, line)`` with its parse: the six user columns,
-    NULL ``user_id`` when the line yields no user."""
-    parsed = lines.select("source_file", "line_no", user_json(F.col("line")).alias("json"))
-    return parsed.select("source_file", "line_no", *user_fields(F.col("json")))
+    NULL ``user_id`` when the line yields no user, and the character that it ``begins`` with."""
+    return user_rows(with_user_json(lines), "source_file", "line_no", "begins")
 
 
 def _array_docs(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -194,19 +202,13 @@ def json_users_ingest(lines: DataFrame, materialize: bool = True) -> tuple[DataF
         F.count("user_id").alias("written"),
     )
     # Only a file that begins with a bracket can be an array; no other is gathered.
-    begins = lines.where(_strip(F.col("line")) != "").groupBy("source_file").agg(F.min_by(_strip(F.col("line")).substr(1, 1), "line_no").alias("first"))
+    begins = parsed.where("begins != ''").groupBy("source_file").agg(F.min_by("begins", "line_no").alias("first"))
     empty_files = per_file.where(F.col("written") == 0).join(begins.where("first = '['"), "source_file", "left_semi").select("source_file")
     docs = _array_docs(lines, empty_files)
-    from_lines = parsed.where(F.col("user_id").isNotNull())
-    from_arrays = (
-        docs.select("source_file", F.explode("texts").alias("json"))
-        .select(
-            "source_file",
-            F.lit(None).cast(lines.schema["line_no"].dataType).alias("line_no"),
-            *user_fields(F.col("json")),
-        )
-        .where(F.col("user_id").isNotNull())
-    )
+    from_lines = parsed.drop("begins").where(F.col("user_id").isNotNull())
+    no_line = F.lit(None).cast(lines.schema["line_no"].dataType).alias("line_no")
+    from_arrays = user_rows(docs.select("source_file", no_line, F.explode("texts").alias("json")), "source_file", "line_no")
+    from_arrays = from_arrays.where(F.col("user_id").isNotNull())
     users = from_lines.unionByName(from_arrays)
     array_counts = docs.select(
         "source_file",

@@ -1,8 +1,11 @@
+import json
+import time
 from collections import defaultdict
 
 import pytest
 
 from tessera.plans import movies as plans
+from tessera.sources.users_json import json_users_ingest
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -187,3 +190,13 @@ def test_user_files_read_from_disk(spark, scratch):
     assert got == [("1", "A", "", "", "", "5:4:9"), ("2", "", "", "", "", "7:3:1"), ("3", "", "", "", "", "8:2:4")]
     rep = sorted((os.path.basename(r.source_file), r.lines_read, r.written, r.skipped) for r in report.collect())
     assert rep == [("a.json", 3, 2, 1), ("b.json", None, 1, None)]
+
+
+def test_long_lists_without_names_are_parsed_once(spark):
+    # A made-up viewer whose 4,000 ratings are all plain lists.
+    entries = [[k, k % 5, 9] for k in range(4000)]
+    lines = spark.createDataFrame([("f", 1, json.dumps({"_id": 1, "movies": entries}))], "source_file string, line_no long, line string")
+    start = time.monotonic()
+    users, _ = json_users_ingest(lines)
+    assert users.first().ratings == "|".join(f"{m}:{r}:{t}" for m, r, t in entries)
+    assert time.monotonic() - start < 20
