@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -137,6 +138,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, untrained).collect()} == {0.5}
 
 
+def test_toxicity_is_learned_from_every_document(spark):
+    # Made-up words, one for each document.
+    docs = spark.createDataFrame([(k, f"word{k:03}x".translate(str.maketrans("0123456789", "abcdefghij"))) for k in range(200)], "doc_id long, text string")
+    labels = spark.range(200).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    network = toxicity.train_toxicity(docs, labels, "toxic", F.lit(True), per_class=5)
+    moved = (network.embeddings[0] != toxicity.Network.new().embeddings[0]).any(axis=1).sum()
+    assert moved > 100
+    scores, labels, counts = np.array([-1.0, -0.2, 0.5, 2.0]), np.array([0, 1, 0, 1]), np.array([3, 1, 2, 4])
+    assert toxicity.threshold_of_counts(scores, labels, counts) == toxicity.best_threshold(np.repeat(scores, counts), np.repeat(labels, counts)) == 1.25
+
+
 def test_targets_fill_small_sources_first(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 10), ("c", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, [3, 1, 2]).collect()}
