@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tessera.llm import phrases
+from tessera.llm import packs, phrases
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string, block int"
 
@@ -62,3 +63,12 @@ def test_collocations_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(table).collect())) == want
     assert sorted(map(tuple, phrases.collocations(table.repartition(5), least=9, top=7).collect())) == brute_collocations(rows, 9, 7)
     assert phrases.collocations(table.limit(0)).collect() == []
+
+
+def test_blocks_stay_small_in_a_large_partition(spark, monkeypatch):
+    monkeypatch.setattr(packs, "BLOCK_BYTES", 1000)
+    docs = spark.range(0, 400, 1, 1).select(F.lit("en").alias("lang"), F.repeat(F.lit("one two "), 5).alias("text"))
+    blocks, _ = packs.in_blocks(docs)
+    assert {r["count"] for r in blocks.groupBy("block").count().collect()} == {25}
+    got = {r.phrase: r.n for r in phrases.phrase_counts(docs).collect()}
+    assert got["one two"] == 2000 and got["one two one two"] == 1600 and got[""] == 4000
