@@ -1,5 +1,6 @@
 """The byte model against context-tree weighting written out node by node."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -8,7 +9,9 @@ from math import exp, lgamma, log, log10, pi
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import packs
 from tessera.llm.context_trees import DEPTH, score_texts
+from tessera.session import shared_root
 
 SCHEMA = "doc_id string, text string, learn int, score string, block string, keys int"
 
@@ -94,6 +97,19 @@ def test_no_texts(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
 
 
+def test_strings_are_stored_once_not_for_every_block(spark, monkeypatch):
+    monkeypatch.setattr(packs, "BLOCK_BYTES", 20_000)
+    rng = random.Random(6)
+    known = ["".join(rng.choice("abcdefghijklmnop") for _ in range(8)) for _ in range(40)]
+    texts = [" ".join(rng.choice(known) for _ in range(200)) for _ in range(400)]
+    root = shared_root(spark).removeprefix("file:")
+    stored = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+    before = stored()
+    rows = [(str(k), t, 1, "", "", 1) for k, t in enumerate(texts)]
+    score_texts(spark.createDataFrame(rows, SCHEMA).repartition(2), F.lit(True)).collect()
+    assert stored() - before < 1.5 * sum(map(len, texts))
+
+
 def test_text_like_the_corpus_is_likelier(spark):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(80))
