@@ -149,6 +149,18 @@ def test_toxicity_is_learned_from_every_document(spark):
     assert toxicity.threshold_of_counts(scores, labels, counts) == toxicity.best_threshold(np.repeat(scores, counts), np.repeat(labels, counts)) == 1.25
 
 
+def test_toxicity_does_not_depend_on_how_labels_are_joined(spark):
+    docs, labels = _labelled(spark, ["zzzzo", "zzzze"], times=2)
+    limit, networks = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+    try:
+        for most in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            networks.append(toxicity.train_toxicity(docs.repartition(4), labels, "y", F.lit(True), per_class=20))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert all(np.array_equal(a, b) for a, b in zip(*(vars(n).values() for n in networks)))
+
+
 def test_targets_fill_small_sources_first(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 10), ("c", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, [3, 1, 2]).collect()}
