flight_report_run: read the flights once for all four outputs

Symptom: The flight files were read and parsed once for each of the four outputs, which made up nearly all of the job's CPU time.
Evidence: On 1,003,000 flight lines, four stages of 26 to 30 seconds each scanned the same text; 5,060,192 rows were read in all.
Fix: One scan counts the flights by route, by hour and delay, and by carrier and year (grouping sets). The counts are stored in spark.checkpoint.dir, which a cluster must therefore set for this job, and the four reports start from them.
Effect: at 1 GB of input CPU 1312 -> 631 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 1.46 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6559 -> 2887 s, shuffle 4.72 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 26.99 -> 8.74 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1298 -> 663 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 1.46 GB, longest task 24 -> 40 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,13 +5,16 @@ counts come from one scan: each flight is expanded into its two ends, tagged out
 inbound, and summed per airport, instead of counting origins and destinations separately
 and joining the two. Per-period rankings partition a window by period only, so each
 window holds one period's airports, never the flights themselves.
+
+A job that needs several reports counts its flights once with ``flight_counts``. Reports that
+take ``n``, the name of a column, read such counts: a row then stands for ``n`` flights.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import strip_blanks
@@ -66,16 +69,38 @@ def flight_delay_flags(valid: DataFrame, minutes: int = 15) -> DataFrame:
     )
 
 
-def airport_volume(valid: DataFrame) -> DataFrame:
+def flight_counts(valid: DataFrame) -> DataFrame:
+    """Numbers of valid flights (``n_flights``) by route, by hour and delay, and by carrier and
+    year, from one reading of the flights.
+
+    ``by_route``, ``by_hour`` and ``by_carrier`` tell what a row counts by; its other columns are
+    NULL. Both directions of a route are one row: ``origin`` has the lower code, or the only one.
+    """
+    both = F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    keyed = valid.select(
+        F.least("origin", "dest").alias("origin"), F.when(both, F.greatest("origin", "dest")).alias("dest"),
+        departure_hour().alias("hour"), delayed_flag().alias("delayed"), "carrier", "year",
+    )
+    sets = {"by_route": ["origin", "dest"], "by_hour": ["hour", "delayed"], "by_carrier": ["carrier", "year"]}
+    kinds = [(F.grouping(columns[0]) == 0).alias(name) for name, columns in sets.items()]
+    return keyed.groupingSets(list(sets.values()), *keyed.columns).agg(*kinds, F.count(F.lit(1)).alias("n_flights"))
+
+
+def _number(n: str | None) -> Column:
+    """How many flights: the rows, or the sum of ``n`` where rows are counts."""
+    return F.count(F.lit(1)) if n is None else F.sum(n)
+
+
+def airport_volume(valid: DataFrame, n: str | None = None) -> DataFrame:
     """Flights touching each airport: every flight counts at its origin and destination."""
-    ends = valid.select(F.explode(F.array("origin", "dest")).alias("airport"))
-    return ends.groupBy("airport").agg(F.count(F.lit(1)).alias("n_flights"))
+    ends = valid.select(F.explode(F.array("origin", "dest")).alias("airport"), *([n] if n else []))
+    return ends.groupBy("airport").agg(_number(n).alias("n_flights"))
 
 
-def top_airports(valid: DataFrame, k: int = 20) -> DataFrame:
+def top_airports(valid: DataFrame, k: int = 20, n: str | None = None) -> DataFrame:
     """The ``k`` busiest airports; ties broken by airport code."""
     return (
-        airport_volume(valid)
+        airport_volume(valid, n)
         .where(F.col("airport").isNotNull())
         .orderBy(F.col("n_flights").desc(), F.col("airport").asc())
         .limit(k)
@@ -122,11 +147,11 @@ def top_airports_by_period(
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def carrier_year_volume(valid: DataFrame, log_offset: float = 0) -> DataFrame:
+def carrier_year_volume(valid: DataFrame, log_offset: float = 0, n: str | None = None) -> DataFrame:
     """Valid flights per carrier and year, with ``log10(n_flights + log_offset)``."""
     return (
         valid.groupBy("carrier", "year")
-        .agg(F.count(F.lit(1)).alias("n_flights"))
+        .agg(_number(n).alias("n_flights"))
         .withColumn("log_volume", F.log10(F.col("n_flights") + F.lit(log_offset)))
     )
 
@@ -144,8 +169,12 @@ def carrier_ranking(valid: DataFrame) -> DataFrame:
     )
 
 
-def delay_rate(valid: DataFrame, by: Sequence[str], minutes: int = 15) -> DataFrame:
-    """Mean of the delayed flag per ``by`` (a NULL key is its own group)."""
+def delay_rate(valid: DataFrame, by: Sequence[str], minutes: int = 15, n: str | None = None) -> DataFrame:
+    """Mean of the delayed flag per ``by`` (a NULL key is its own group). Flights already counted
+    have their hour and flag."""
+    if n:
+        known = F.when(F.col("delayed").isNotNull(), F.col(n))
+        return valid.groupBy(*by).agg((F.sum(F.col("delayed") * known) / F.sum(known)).alias("delay_rate"))
     keyed = valid.select(
         *[departure_hour().alias("hour") if c == "hour" else F.col(c) for c in by],
         delayed_flag(minutes).alias("delayed"),
@@ -160,15 +189,15 @@ def carrier_delay_by_month(valid: DataFrame) -> DataFrame:
     )
 
 
-def route_frequency(valid: DataFrame) -> DataFrame:
+def route_frequency(valid: DataFrame, n: str | None = None) -> DataFrame:
     """Valid flights per unordered airport pair, most frequent first, no limit."""
     either_null = F.col("origin").isNull() | F.col("dest").isNull()
     a1 = F.when(~either_null, F.least("origin", "dest"))
     a2 = F.when(~either_null, F.greatest("origin", "dest"))
     return (
-        valid.select(a1.alias("airport_1"), a2.alias("airport_2"))
+        valid.select(a1.alias("airport_1"), a2.alias("airport_2"), *([n] if n else []))
         .groupBy("airport_1", "airport_2")
-        .agg(F.count(F.lit(1)).alias("n_flights"))
+        .agg(_number(n).alias("n_flights"))
         .orderBy(
             F.col("n_flights").desc(),
             F.col("airport_1").asc_nulls_last(),

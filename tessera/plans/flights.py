@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import flights as ops
 from tessera.operators import forecast
 from tessera.plans.concurrent import output_row_counts, run_all
-from tessera.session import fresh_path
+from tessera.session import fresh_path, materialize
 from tessera.sources.delimited import delimited_scan, delimited_sink
 from tessera.sources.tables import read_table
 
@@ -222,19 +222,15 @@ def run_flight_report(flights: DataFrame, out_dir: str) -> dict[str, str]:
     """Stores the four flight outputs as headerless tab-separated text under ``out_dir``
     and returns the folder of each by output name.
 
-    The four outputs are submitted together. Each reads the flight table itself: with
-    column pruning a scan reads only the few columns its output needs (for instance
-    ``origin``, ``dest`` and the two flags), which costs less than writing and re-reading
-    a shared copy of the valid flights.
+    The flights are read once, into counts that are stored under the shared folder. The four
+    outputs start from these and are submitted together.
     """
-    valid_rows = ops.valid_flights(flights).select(
-        "year", "month", "day", "dep_time", "carrier", "arr_delay", "origin", "dest"
-    )
+    counts, n = materialize(ops.flight_counts(ops.valid_flights(flights)), "flight-counts"), "n_flights"
     outputs = {
-        "top20_airports": ops.top_airports(valid_rows, 20),
-        "top_routes": ops.route_frequency(valid_rows),
-        "delay_by_hour": ops.delay_rate(valid_rows, ["hour"]),
-        "carrier_log_volume": ops.carrier_year_volume(valid_rows, 0),
+        "top20_airports": ops.top_airports(counts.where("by_route"), 20, n=n),
+        "top_routes": ops.route_frequency(counts.where("by_route"), n=n),
+        "delay_by_hour": ops.delay_rate(counts.where("by_hour"), ["hour"], n=n),
+        "carrier_log_volume": ops.carrier_year_volume(counts.where("by_carrier"), 0, n=n),
     }
     paths = {name: f"{out_dir}/{name}" for name in outputs}
     run_all({name: (lambda df=df, p=paths[name]: delimited_sink(df, p, sep="\t")) for name, df in outputs.items()})

@@ -121,3 +121,37 @@ def test_top_k_breaks_ties_by_code(spark):
     assert by_year == [(2020, "AAA", 1), (2020, "BBB", 2), (2021, "AAA", 1), (2021, "DDD", 2)]
     inbound = [(r.year, r.airport) for r in ops.top_airports_by_period(df, "year", "inbound", 1).orderBy("year").collect()]
     assert inbound == [(2020, "BBB"), (2021, "DDD")]
+
+
+def test_report_reads_each_flight_once(spark, scratch):
+    from tessera.operators import flights as ops
+
+    # Made-up flights: both directions of a route, missing and equal ends, unknown delays,
+    # unreadable and missing times, flights without a carrier or year, and every one of them twice.
+    base = dict.fromkeys(ops.FLIGHT_COLUMNS) | {"cancelled": 0, "diverted": 0}
+    ends = [("AAA", "BBB"), ("BBB", "AAA"), (None, "AAA"), ("AAA", None), (None, None), ("CCC", "CCC")]
+    times = [None, "NA", "5", "2400", " 930 "]
+    rows = [
+        base | {"origin": o, "dest": d, "dep_time": times[k % 5], "arr_delay": [None, 15, 16][k % 3], "carrier": ["XX", None][k % 2], "year": [2020, 2021, None][k % 3]}
+        for k, (o, d) in enumerate(ends * 5)
+    ]
+    rows += [base | {"cancelled": 1, "origin": "ZZZ"}, base | {"diverted": None, "origin": "ZZZ"}]
+    flights = spark.createDataFrame([tuple(r.values()) for r in rows * 2], ops.FLIGHT_SCHEMA)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    paths = plans.run_flight_report(flights.mapInArrow(counted, flights.schema), f"{scratch}/report")
+    assert read.value == len(rows) * 2
+
+    valid = ops.valid_flights(flights)
+    want = {
+        "top20_airports": ops.top_airports(valid), "top_routes": ops.route_frequency(valid),
+        "delay_by_hour": ops.delay_rate(valid, ["hour"]), "carrier_log_volume": ops.carrier_year_volume(valid),
+    }
+    for name, report in want.items():
+        lines = ["\t".join("" if v is None else str(v) for v in r) for r in report.collect()]
+        assert sorted(r.value for r in spark.read.text(paths[name]).collect()) == sorted(lines), name
